@@ -63,6 +63,7 @@ def admit_regular(
             ORDER,
             "seq",
             "cents",
+            F.coalesce(F.col("room_next"), F.lit(0)).alias("room_next"),
             F.when(fits, F.lit("accepted"))
             .when(F.col("cents") > F.coalesce(F.col("room_next"), F.lit(0)), F.lit("refused"))
             .otherwise(F.lit("contested"))
@@ -74,8 +75,12 @@ def admit_regular(
                 KEY, ORDER, "seq", "cents", (F.col("outcome") == "accepted").alias("accepted")
             )
         )
-        state = judged.where(F.col("outcome") == "contested").select(KEY, ORDER, "seq", "cents")
-        room = materialize(room_next.select(KEY, F.col("room_next").alias("room")))
+        contested = judged.where(F.col("outcome") == "contested")
+        state = contested.select(KEY, ORDER, "seq", "cents")
+        # Only accounts that still have contested requests need a room for the next round.
+        room = contested.groupBy(KEY).agg(F.max("room_next").alias("room"))
+        if contested.isEmpty():
+            break
 
     # The few requests still contested: an exact fold per account, in withdraw_order.
     items = state.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("seq", ORDER, "cents"))).alias("items"))

@@ -97,18 +97,27 @@ def walk_account(account: int, lots: pd.DataFrame, requests: pd.DataFrame, exact
     """All ledger rows of one account, plus one 'admit' row per request.
 
     ``lots`` has balance_order, amount, closed (bool); ``requests`` has
-    withdraw_order, amount. Amounts are int cents in exact mode, floats otherwise.
+    withdraw_order, amount and optionally batch. Amounts are int cents in exact
+    mode, floats otherwise.
     """
     rows = _Rows(account, exact)
     lots = lots.sort_values("balance_order", kind="stable")
     keys = ["batch", "withdraw_order"] if "batch" in requests.columns else ["withdraw_order"]
     requests = requests.sort_values(keys, kind="stable")
-    lot_orders = [int(x) for x in lots["balance_order"]]
-    if exact:
-        opening = [int(x) for x in lots["amount"]]
-    else:
-        opening = [float(x) for x in lots["amount"]]
-    closed_in = [bool(x) for x in lots["closed"]]
+    _walk_sorted(
+        rows,
+        [int(x) for x in lots["balance_order"]],
+        [int(x) if exact else float(x) for x in lots["amount"]],
+        [bool(x) for x in lots["closed"]],
+        [int(x) for x in requests["withdraw_order"]],
+        [int(x) if exact else float(x) for x in requests["amount"]],
+        exact,
+    )
+    return rows.frame()
+
+
+def _walk_sorted(rows: "_Rows", lot_orders, opening, closed_in, req_orders, req_amounts, exact: bool) -> None:
+    """The walk of one account over lots and requests already in processing order."""
     current = list(opening)
     open_idx = [i for i, c in enumerate(closed_in) if not c]
     n_open = len(open_idx)
@@ -131,9 +140,7 @@ def walk_account(account: int, lots: pd.DataFrame, requests: pd.DataFrame, exact
         has_negative = any(opening[i] < 0 for i in open_idx)
         capacity = float(sum(opening[i] for i in open_idx))
 
-    for order, w in zip(requests["withdraw_order"], requests["amount"]):
-        order = int(order)
-        w = int(w) if exact else float(w)
+    for order, w in zip(req_orders, req_amounts):
         if front >= n_open:
             accepted = w <= 0
             rows.add(ADMIT, order=order, amount=w, spent=spent, accepted=accepted)
@@ -216,32 +223,87 @@ def walk_account(account: int, lots: pd.DataFrame, requests: pd.DataFrame, exact
         if current[i] == opening[i]:
             rows.add(UNTOUCHED, lot=lot_order, before=opening[i], after=opening[i], amount=opening[i],
                      text=None if exact else "")
+
+
+def _walk_stream(batches, exact: bool):
+    """Fold a partition's rows, sorted by (account, kind, batch, order), account by account.
+
+    Rows of one account are contiguous; the last account of a batch may continue
+    in the next batch, so its rows are carried over until the account changes.
+    """
+    carry = None
+    for pdf in batches:
+        if carry is not None and len(carry):
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if not len(pdf):
+            continue
+        accounts = pdf["account_id"].to_numpy()
+        last = accounts[-1]
+        cut = int(np.searchsorted(accounts, last, side="left")) if accounts[0] <= last else len(pdf)
+        # Rows are sorted by account, so the last account starts at ``cut``.
+        done, carry = pdf.iloc[:cut], pdf.iloc[cut:]
+        if len(done):
+            yield _walk_frame(done, exact)
+    if carry is not None and len(carry):
+        yield _walk_frame(carry, exact)
+
+
+def _walk_frame(pdf: pd.DataFrame, exact: bool) -> pd.DataFrame:
+    rows = _Rows(0, exact)
+    accounts = pdf["account_id"].to_numpy()
+    kinds = pdf["kind"].to_numpy()
+    orders = pdf["order"].to_numpy()
+    amounts = pdf["amount"].to_numpy()
+    closed = pdf["closed"].to_numpy()
+    starts = np.flatnonzero(np.r_[True, accounts[1:] != accounts[:-1]])
+    ends = np.r_[starts[1:], len(pdf)]
+    cast = int if exact else float
+    for a, b in zip(starts, ends):
+        rows.account = int(accounts[a])
+        split = a + int(np.searchsorted(kinds[a:b], 1, side="left"))
+        _walk_sorted(
+            rows,
+            [int(x) for x in orders[a:split]],
+            [cast(x) for x in amounts[a:split]],
+            [bool(x) for x in closed[a:split]],
+            [int(x) for x in orders[split:b]],
+            [cast(x) for x in amounts[split:b]],
+            exact,
+        )
     return rows.frame()
 
 
 def sequential_walk(lots: DataFrame, requests: DataFrame, exact: bool = True) -> DataFrame:
-    """Walk every account of the inputs in its own group, Spark-side.
+    """Walk every account of the inputs, Spark-side.
 
     ``lots``: account_id, balance_order, amount, closed. ``requests``:
-    account_id, withdraw_order, amount, batch (requests run in (batch, withdraw_order) order). Amounts are cents (bigint) when
-    ``exact`` else doubles. Returns ledger rows and 'admit' rows in
-    :func:`walk_schema`.
+    account_id, withdraw_order, amount, batch (requests run in (batch,
+    withdraw_order) order). Amounts are cents (bigint) when ``exact`` else
+    doubles. Lots and requests are unioned, hash-partitioned by account and
+    sorted inside each partition, then folded as one Arrow stream per task, so
+    there is no per-account serialization cost. Returns ledger rows and 'admit'
+    rows in :func:`walk_schema`.
     """
-    schema = walk_schema(exact)
+    from pyspark.sql import functions as F
 
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        source = left if len(left) else right
-        if not len(source):
-            return schema_empty()
-        account = int(source["account_id"].iloc[0])
-        return walk_account(account, left, right, exact)
-
-    def schema_empty() -> pd.DataFrame:
-        return _Rows(0, exact).frame()
-
-    return (
-        lots.select("account_id", "balance_order", "amount", "closed")
-        .groupBy("account_id")
-        .cogroup(requests.select("account_id", "withdraw_order", "amount", "batch").groupBy("account_id"))
-        .applyInPandas(run, schema)
+    schema = walk_schema(exact)
+    num = "long" if exact else "double"
+    rows = lots.select(
+        "account_id",
+        F.lit(0).alias("kind"),
+        F.lit(0).cast("long").alias("batch"),
+        F.col("balance_order").alias("order"),
+        F.col("amount").cast(num).alias("amount"),
+        F.col("closed"),
+    ).unionByName(
+        requests.select(
+            "account_id",
+            F.lit(1).alias("kind"),
+            F.col("batch").cast("long").alias("batch"),
+            F.col("withdraw_order").alias("order"),
+            F.col("amount").cast(num).alias("amount"),
+            F.lit(False).alias("closed"),
+        )
     )
+    ordered = rows.repartition("account_id").sortWithinPartitions("account_id", "kind", "batch", "order")
+    return ordered.mapInPandas(lambda it: _walk_stream(it, exact), schema)

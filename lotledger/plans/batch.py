@@ -87,38 +87,46 @@ class Allocation:
 
     @cached_property
     def lots(self) -> DataFrame:
-        """Clean lots: account_id, balance_order, available_balance, status, amount_c, closed."""
-        lots = clean_rows(self.raw_lots, self.quarantine)
-        return lots.select(
+        """Clean lots: account_id, balance_order, available_balance, status, amount_c, closed, irregular."""
+        return self._inputs[0]
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        """Clean requests: account_id, withdraw_order, withdraw_amount, amount_c, irregular (plus extra columns)."""
+        return self._inputs[1]
+
+    @cached_property
+    def _inputs(self) -> tuple[DataFrame, DataFrame]:
+        # Quarantine and routing are computed once and checkpointed; every later
+        # step reads these two tables instead of re-deriving them from the sources.
+        lots = clean_rows(self.raw_lots, self.quarantine).select(
             "*",
             (to_cents(F.col("available_balance")) if self.exact else F.lit(None).cast("long")).alias("amount_c"),
             is_closed_text(F.col("status")).alias("closed"),
         )
-
-    @cached_property
-    def requests(self) -> DataFrame:
-        """Clean requests: account_id, withdraw_order, withdraw_amount, amount_c (plus extra columns)."""
         reqs = clean_rows(self.raw_requests.withColumn(KEY, F.col(KEY).cast("long")), self.quarantine)
-        return reqs.withColumn(
+        reqs = reqs.withColumn(
             "amount_c", to_cents(F.col("withdraw_amount")) if self.exact else F.lit(None).cast("long")
         )
-
-    @cached_property
-    def irregular_accounts(self) -> DataFrame:
-        """Clean accounts with an open lot or a request of zero or below."""
-        lots = self.lots.where(~F.col("closed") & (F.col("available_balance") <= 0)).select(KEY)
-        reqs = self.requests.where(F.col("withdraw_amount") <= 0).select(KEY)
-        return lots.unionByName(reqs).distinct()
+        irregular = (
+            lots.where(~F.col("closed") & (F.col("available_balance") <= 0)).select(KEY)
+            .unionByName(reqs.where(F.col("withdraw_amount") <= 0).select(KEY))
+            .distinct()
+            .withColumn("irregular", F.lit(True))
+        )
+        flag = F.coalesce(F.col("irregular"), F.lit(not self.exact))
+        lots = lots.join(irregular, KEY, "left").withColumn("irregular", flag)
+        reqs = reqs.join(irregular, KEY, "left").withColumn("irregular", flag)
+        return materialize(lots), materialize(reqs)
 
     # ---- the two paths ------------------------------------------------------------------------
     @cached_property
     def _walk(self) -> DataFrame:
+        lots = self.lots.where(F.col("irregular"))
+        reqs = self.requests.where(F.col("irregular"))
         if self.exact:
-            lots = self.lots.join(self.irregular_accounts, KEY, "left_semi")
-            reqs = self.requests.join(self.irregular_accounts, KEY, "left_semi")
             amount_l, amount_r = F.col("amount_c"), F.col("amount_c")
         else:
-            lots, reqs = self.lots, self.requests
             amount_l, amount_r = F.col("available_balance"), F.col("withdraw_amount")
         batch = F.col("batch_id").cast("long") if self.by_batch else F.lit(0).cast("long")
         walked = sequential_walk(
@@ -130,12 +138,12 @@ class Allocation:
 
     @cached_property
     def _regular_lots(self) -> DataFrame:
-        return self.lots.join(self.irregular_accounts, KEY, "left_anti")
+        return self.lots.where(~F.col("irregular"))
 
     @cached_property
     def _regular_admission(self) -> DataFrame:
         seq, block = self._seq_and_block()
-        reqs = self.requests.join(self.irregular_accounts, KEY, "left_anti").select(
+        reqs = self.requests.where(~F.col("irregular")).select(
             KEY, "withdraw_order", seq.alias("seq"), F.col("amount_c").alias("cents"),
             *(["batch_id"] if self.by_batch else []),
         )
