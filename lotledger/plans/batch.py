@@ -164,10 +164,19 @@ class Allocation:
         return F.col("seq.batch_id").cast("long") * F.lit(span) + inner
 
     @cached_property
-    def _regular_legs(self) -> DataFrame:
+    def lot_positions(self) -> DataFrame:
+        """Open lots of regular accounts on the money line: balance_order, cents, lot_rank, lo, hi."""
         open_lots = self._regular_lots.where(~F.col("closed")).select(KEY, "balance_order", F.col("amount_c").alias("cents"))
-        lots = lot_positions(open_lots, self.tuning.order_block)
-        return materialize(allocate_legs(lots, self._regular_admission, self.tuning.money_block))
+        return lot_positions(open_lots, self.tuning.order_block)
+
+    @property
+    def request_positions(self) -> DataFrame:
+        """Requests of regular accounts: accepted, spent_before and, if accepted, req_rank, lo, hi."""
+        return self._regular_admission
+
+    @cached_property
+    def _regular_legs(self) -> DataFrame:
+        return materialize(allocate_legs(self.lot_positions, self._regular_admission, self.tuning.money_block))
 
     # ---- outputs (cents in exact mode, doubles in double mode) ------------------------------
     @cached_property
