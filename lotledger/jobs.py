@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.operators import conform, reports, validation
+from lotledger.plans import intake
 from lotledger.plans.batch import LEDGER_COLUMNS, Allocation, ordered
+from lotledger.plans.incremental import IncrementalLedger
+from lotledger.session import materialize
 from lotledger.sources.tables import read_lots, read_requests, scratch_folder, write_ledger
 
 
@@ -195,3 +198,105 @@ def arithmetic_drift_report(spark, tables_dir) -> DataFrame:
         read_lots(spark, tables_dir), read_requests(spark, tables_dir), exact=False, quarantine=exact.quarantine
     )
     return reports.arithmetic_drift_report(exact, double)
+
+
+# ---- arrival order: intake, batches, restart -----------------------------------------------------
+# Results do not depend on how many batches one commit covers; a larger value
+# means fewer commits (and fewer allocation passes) for a long history.
+BATCHES_PER_COMMIT = 240
+
+
+def _lot_quarantine(spark, tables_dir) -> DataFrame:
+    return validation.account_quarantine(conform.select_lots(read_lots(spark, tables_dir)), None)
+
+
+def rejected_requests(spark, tables_dir) -> DataFrame:
+    return intake.rejected_requests(read_requests(spark, tables_dir), _lot_quarantine(spark, tables_dir))
+
+
+def request_intake_merge(spark, tables_dir, groups: int = 4) -> DataFrame:
+    """Upsert the request batches into the request table group by group, first arrival winning."""
+    requests = intake.typed_requests(read_requests(spark, tables_dir))
+    top = requests.agg(F.max("batch_id")).first()[0]
+    state = spark.createDataFrame([], requests.schema)
+    if top is not None:
+        step = top // groups + 1
+        for lo in range(0, top + 1, step):
+            batch = requests.where(F.col("batch_id").between(lo, lo + step - 1))
+            state = materialize(intake.merge_batch(state, batch))
+    return intake.accepted_from_state(state, _lot_quarantine(spark, tables_dir))
+
+
+def _incremental(spark, tables_dir) -> IncrementalLedger:
+    job = IncrementalLedger(
+        spark, read_lots(spark, tables_dir), read_requests(spark, tables_dir),
+        scratch_folder(spark, "incremental"), batches_per_commit=BATCHES_PER_COMMIT,
+    )
+    job.run()
+    return job
+
+
+def withdrawal_ledger_incremental(spark, tables_dir) -> DataFrame:
+    return _incremental(spark, tables_dir).ledger()
+
+
+def balance_history(spark, tables_dir) -> DataFrame:
+    return _incremental(spark, tables_dir).history()
+
+
+def refusals_by_batch(spark, tables_dir) -> DataFrame:
+    """Per intake batch: rows received and rejected, requests processed and refused, money refused and paid."""
+    job = _incremental(spark, tables_dir)
+    classified = intake.classify(job.requests, job.lot_quarantine)
+    intake_counts = classified.groupBy("batch_id").agg(
+        F.sum("copies").alias("received"),
+        F.coalesce(F.sum(F.when(F.col("reason").isNotNull(), F.col("copies"))), F.lit(0)).alias("rejected"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("processed"),
+        F.coalesce(F.sum(F.when(F.col("reason").isNull(), F.round(F.col("withdraw_amount") * 100))), F.lit(0)).alias("_all_c"),
+    )
+    refusals = job.ledger().where(F.col("validation_result").endswith("failed, insufficient balance"))
+    refused = refusals.join(job.processed.select("account_id", "withdraw_order", "withdraw_amount"), ["account_id", "withdraw_order"])
+    refused_counts = refused.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("refused"), F.sum(F.round(F.col("withdraw_amount") * 100)).alias("_ref_c")
+    )
+    out = intake_counts.join(refused_counts, "batch_id", "left")
+    ref_c = F.coalesce(F.col("_ref_c"), F.lit(0))
+    return out.select(
+        F.col("batch_id").cast("long"),
+        F.col("received").cast("long"),
+        F.col("rejected").cast("long"),
+        F.col("processed").cast("long"),
+        F.coalesce(F.col("refused"), F.lit(0)).cast("long").alias("refused"),
+        (ref_c / F.lit(100.0)).alias("refused_amount"),
+        ((F.col("_all_c") - ref_c) / F.lit(100.0)).alias("paid"),
+    )
+
+
+def late_request_impact(spark, tables_dir) -> DataFrame:
+    """Requests of clean accounts whose outcome differs between withdraw_order and arrival-batch processing."""
+    in_order = _run(spark, tables_dir)
+    job = _incremental(spark, tables_dir)
+    by_arrival = job.processed.join(
+        job.ledger().where(F.col("validation_result").endswith("failed, insufficient balance"))
+        .select("account_id", "withdraw_order", F.lit(True).alias("_refused")),
+        ["account_id", "withdraw_order"], "left",
+    ).select("account_id", "withdraw_order", "batch_id", F.col("_refused").isNull().alias("accepted_by_arrival"))
+    first = in_order.admission.select("account_id", "withdraw_order", F.col("accepted").alias("accepted_in_order"))
+    differ = first.join(by_arrival, ["account_id", "withdraw_order"]).where(
+        F.col("accepted_in_order") != F.col("accepted_by_arrival")
+    )
+    # late: a request of the same account with a higher withdraw_order arrived in an earlier batch.
+    later = in_order.requests.select(
+        "account_id", F.col("withdraw_order").alias("_o"), F.col("batch_id").alias("_b")
+    )
+    flags = (
+        differ.join(later, "account_id")
+        .where((F.col("_o") > F.col("withdraw_order")) & (F.col("_b") < F.col("batch_id")))
+        .select("account_id", "withdraw_order")
+        .distinct()
+        .withColumn("late", F.lit(True))
+    )
+    return differ.join(flags, ["account_id", "withdraw_order"], "left").select(
+        "account_id", "withdraw_order", "batch_id", F.coalesce(F.col("late"), F.lit(False)).alias("late"),
+        "accepted_in_order", "accepted_by_arrival",
+    )

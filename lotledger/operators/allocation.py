@@ -92,7 +92,7 @@ def allocate_legs(lots: DataFrame, requests: DataFrame, money_block: int = 1 <<
         (F.col("req_cnt") - F.col("req_end") + 1).alias("req_rank"),
     )
     req_side = accepted.select(
-        KEY, "req_rank", "withdraw_order", F.col("lo").alias("w_lo"), F.col("hi").alias("w_hi"), F.col("cents").alias("amount")
+        KEY, "req_rank", "withdraw_order", "seq", F.col("lo").alias("w_lo"), F.col("hi").alias("w_hi"), F.col("cents").alias("amount")
     )
     lot_side = lots.select(KEY, "lot_rank", "balance_order", F.col("lo").alias("l_lo"), F.col("hi").alias("l_hi"))
     legs = segments.join(req_side, [KEY, "req_rank"]).join(lot_side, [KEY, "lot_rank"])
@@ -107,4 +107,5 @@ def allocate_legs(lots: DataFrame, requests: DataFrame, money_block: int = 1 <<
         (F.col("w_hi") - F.col("p")).alias("owed"),
         (F.col("p") == F.col("w_hi")).alias("is_final"),
         "amount",
+        "seq",
     )

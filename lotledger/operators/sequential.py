@@ -15,8 +15,9 @@ double mode a refusal is decided from the running capacity when it is clear by
 a wide margin and by the literal walk otherwise. Either way the work per
 request is proportional to its legs, not to the account's lots.
 
-Runs inside ``groupBy('account_id').cogroup(...).applyInPandas``: Spark
-shuffles and groups the rows, this module only folds one account's sorted rows.
+Runs inside ``mapInPandas`` over rows hash-partitioned by account and sorted
+within each partition: Spark shuffles and sorts, this module only folds each
+account's contiguous rows as they stream past.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ _KEY_FIELDS = [
     T.StructField("account_id", T.LongType(), False),
     T.StructField("withdraw_order", T.LongType(), True),
     T.StructField("balance_order", T.LongType(), True),
+    T.StructField("batch", T.LongType(), True),
 ]
 
 
@@ -57,6 +59,7 @@ def _num_text(x: float) -> str:
 class _Rows:
     def __init__(self, account: int, exact: bool):
         self.account = account
+        self.batch = 0
         self.exact = exact
         self.cols: dict[str, list] = {f.name: [] for f in walk_schema(exact).fields}
 
@@ -67,6 +70,7 @@ class _Rows:
         c["account_id"].append(self.account)
         c["withdraw_order"].append(order)
         c["balance_order"].append(lot)
+        c["batch"].append(self.batch)
         c["before"].append(before)
         c["drawn"].append(drawn)
         c["after"].append(after)
@@ -112,11 +116,13 @@ def walk_account(account: int, lots: pd.DataFrame, requests: pd.DataFrame, exact
         [int(x) for x in requests["withdraw_order"]],
         [int(x) if exact else float(x) for x in requests["amount"]],
         exact,
+        [int(x) for x in requests["batch"]] if "batch" in requests.columns else None,
     )
     return rows.frame()
 
 
-def _walk_sorted(rows: "_Rows", lot_orders, opening, closed_in, req_orders, req_amounts, exact: bool) -> None:
+def _walk_sorted(rows: "_Rows", lot_orders, opening, closed_in, req_orders, req_amounts, exact: bool,
+                 req_batches=None) -> None:
     """The walk of one account over lots and requests already in processing order."""
     current = list(opening)
     open_idx = [i for i, c in enumerate(closed_in) if not c]
@@ -140,7 +146,8 @@ def _walk_sorted(rows: "_Rows", lot_orders, opening, closed_in, req_orders, req_
         has_negative = any(opening[i] < 0 for i in open_idx)
         capacity = float(sum(opening[i] for i in open_idx))
 
-    for order, w in zip(req_orders, req_amounts):
+    for i, (order, w) in enumerate(zip(req_orders, req_amounts)):
+        rows.batch = req_batches[i] if req_batches is not None else 0
         if front >= n_open:
             accepted = w <= 0
             rows.add(ADMIT, order=order, amount=w, spent=spent, accepted=accepted)
@@ -255,6 +262,7 @@ def _walk_frame(pdf: pd.DataFrame, exact: bool) -> pd.DataFrame:
     orders = pdf["order"].to_numpy()
     amounts = pdf["amount"].to_numpy()
     closed = pdf["closed"].to_numpy()
+    batches = pdf["batch"].to_numpy()
     starts = np.flatnonzero(np.r_[True, accounts[1:] != accounts[:-1]])
     ends = np.r_[starts[1:], len(pdf)]
     cast = int if exact else float
@@ -269,6 +277,7 @@ def _walk_frame(pdf: pd.DataFrame, exact: bool) -> pd.DataFrame:
             [int(x) for x in orders[split:b]],
             [cast(x) for x in amounts[split:b]],
             exact,
+            [int(x) for x in batches[split:b]],
         )
     return rows.frame()
 

@@ -194,14 +194,20 @@ class Allocation:
 
     @cached_property
     def legs(self) -> DataFrame:
-        """account_id, withdraw_order, balance_order, before, drawn, after, owed, is_final, amount."""
-        cols = [KEY, "withdraw_order", "balance_order", "before", "drawn", "after", "owed", "is_final", "amount"]
+        """account_id, withdraw_order, balance_order, before, drawn, after, owed, is_final, amount, batch.
+
+        ``batch`` is the request's batch_id when requests run in arrival batches, else 0;
+        (batch, withdraw_order) is the processing order of the legs on a lot.
+        """
+        cols = [KEY, "withdraw_order", "balance_order", "before", "drawn", "after", "owed", "is_final", "amount", "batch"]
         walk = self._walk.where(F.col("row_kind").isin(FINAL, PARTIAL)).withColumn(
             "is_final", F.col("row_kind") == FINAL
         )
         if not self.exact:
             return walk.select(*cols, "validation_result")
-        return self._regular_legs.select(*cols).unionByName(walk.select(*cols))
+        batch = F.col("seq.batch_id").cast("long") if self.by_batch else F.lit(0).cast("long")
+        regular = self._regular_legs.withColumn("batch", batch)
+        return regular.select(*cols).unionByName(walk.select(*cols))
 
     @cached_property
     def refusals(self) -> DataFrame:
@@ -286,7 +292,7 @@ class Allocation:
     def closing(self) -> DataFrame:
         """Per clean lot: opening, closing, drawn_total, leg_count, status (money in output units)."""
         per_lot = self.legs.groupBy(KEY, "balance_order").agg(
-            F.max_by("after", "withdraw_order").alias("closing_raw"),
+            F.max_by("after", F.struct("batch", "withdraw_order")).alias("closing_raw"),
             F.count(F.lit(1)).alias("leg_count"),
         )
         opening = F.col("amount_c") if self.exact else F.col("available_balance")
