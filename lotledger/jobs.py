@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.operators import conform, reports, validation
-from lotledger.plans import intake
+from lotledger.plans import csv_job, intake
 from lotledger.plans.batch import LEDGER_COLUMNS, Allocation, ordered
 from lotledger.plans.incremental import IncrementalLedger
 from lotledger.session import materialize
-from lotledger.sources.tables import read_lots, read_requests, scratch_folder, write_ledger
+from lotledger.sources import uploads
+from lotledger.sources.tables import UPLOADS, read_lots, read_requests, read_table, scratch_folder, write_ledger
 
 
 def _run(spark: SparkSession, tables_dir: str, exact: bool = True) -> Allocation:
@@ -300,3 +301,24 @@ def late_request_impact(spark, tables_dir) -> DataFrame:
         "account_id", "withdraw_order", "batch_id", F.coalesce(F.col("late"), F.lit(False)).alias("late"),
         "accepted_in_order", "accepted_by_arrival",
     )
+
+
+# ---- CSV uploads -------------------------------------------------------------------------------
+def _uploads(spark, tables_dir) -> DataFrame:
+    return read_table(spark, tables_dir, UPLOADS)
+
+
+def upload_outcomes(spark, tables_dir) -> DataFrame:
+    return uploads.upload_outcomes(_uploads(spark, tables_dir))
+
+
+def scan_balances_csv(spark, tables_dir) -> DataFrame:
+    return uploads.scan_balances_csv(_uploads(spark, tables_dir))
+
+
+def scan_withdrawals_csv(spark, tables_dir) -> DataFrame:
+    return uploads.scan_withdrawals_csv(_uploads(spark, tables_dir))
+
+
+def withdrawal_ledger_csv(spark, tables_dir) -> DataFrame:
+    return csv_job.withdrawal_ledger_csv(_uploads(spark, tables_dir), scratch_folder(spark, "upload_ledger"))
