@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,4 +31,10 @@ def materialize(df: DataFrame) -> DataFrame:
             "spark.checkpoint.dir is not set: give the session a shared checkpoint folder "
             "(for example --conf spark.checkpoint.dir=hdfs:///checkpoints/lotledger)"
         )
-    return df.checkpoint(eager=True)
+    # Without a cache the checkpoint write would compute the plan a second time
+    # after the counting job; the cache is dropped once the files are written.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
