@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lotledger.operators import conform, reports, validation
 from lotledger.plans import csv_job, intake
-from lotledger.plans.batch import LEDGER_COLUMNS, Allocation, ordered
+from lotledger.plans.batch import LEDGER_COLUMNS, Allocation, audit_ordered
 from lotledger.plans.incremental import IncrementalLedger
 from lotledger.session import materialize
 from lotledger.sources import uploads
@@ -81,14 +81,7 @@ def outcome_messages(spark, tables_dir) -> DataFrame:
 
 
 def ordered_ledger(spark, tables_dir) -> DataFrame:
-    rows = _run(spark, tables_dir).assembled
-    keys = [
-        (F.col("row_kind") == "untouched").asc(),
-        F.col("account_id").asc(),
-        F.col("withdraw_order").asc_nulls_first(),
-        F.col("balance_order").asc_nulls_first(),
-    ]
-    return ordered(rows, keys).select("seq", *LEDGER_COLUMNS)
+    return audit_ordered(_run(spark, tables_dir).assembled)
 
 
 def leg_rows(spark, tables_dir) -> DataFrame:

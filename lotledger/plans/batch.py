@@ -334,3 +334,14 @@ def ordered(df: DataFrame, keys: list, seq: str = "seq") -> DataFrame:
     out = sorted_df.join(F.broadcast(offsets), "_pid")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return out.withColumn(seq, (F.col("_off") + local + 1).cast("long")).drop("_pid", "_mid", "_off")
+
+
+def audit_ordered(assembled: DataFrame) -> DataFrame:
+    """The ledger with ``seq``: legs and refusals by (account, request, lot), then untouched lots by (account, lot)."""
+    keys = [
+        (F.col("row_kind") == UNTOUCHED).asc(),
+        F.col("account_id").asc(),
+        F.col("withdraw_order").asc_nulls_first(),
+        F.col("balance_order").asc_nulls_first(),
+    ]
+    return ordered(assembled, keys).select("seq", *LEDGER_COLUMNS)
