@@ -34,7 +34,8 @@ def _fields(line: Column) -> Column:
 
 def _truncated_key(text: Column) -> Column:
     """Integer part of a decimal text, i.e. the value truncated toward zero."""
-    return F.regexp_extract(text, r"^(-?[0-9]+)", 1).cast("long")
+    # try_cast: the optimizer may evaluate this before failed uploads are filtered out.
+    return F.regexp_extract(text, r"^(-?[0-9]+)", 1).try_cast("long")
 
 
 def _excess_decimals(text: Column) -> Column:
@@ -43,7 +44,7 @@ def _excess_decimals(text: Column) -> Column:
 
 
 def _cents(text: Column) -> Column:
-    return (text.cast("decimal(38,10)") * F.lit(100)).cast("long")
+    return (text.try_cast("decimal(38,10)") * F.lit(100)).try_cast("long")
 
 
 def parsed_files(lines: DataFrame, kind: str) -> DataFrame:
