@@ -31,8 +31,11 @@ def has_excess_decimals(amount: Column) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """Exact cents of an amount with at most two decimals (0.29 gives 29, not 28)."""
-    return F.round(amount * F.lit(100)).cast("long")
+    """Exact cents of an amount with at most two decimals (0.29 gives 29, not 28).
+
+    Null for NaN or out-of-range amounts; those rows never pass the input rules.
+    """
+    return F.round(amount * F.lit(100)).try_cast("long")
 
 
 def cents_to_amount(cents: Column) -> Column:

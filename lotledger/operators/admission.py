@@ -35,6 +35,7 @@ def admit_regular(
     capacity: DataFrame,
     rounds: int = 3,
     block: Column | None = None,
+    levels: int = 2,
 ) -> DataFrame:
     """Decide each request of regular accounts.
 
@@ -51,7 +52,7 @@ def admit_regular(
     decided: list[DataFrame] = []
     for _ in range(rounds):
         ranked, blocks = running_sums(
-            state, KEY, ["seq"], {"rs": F.col("cents")}, block, attach=room
+            state, KEY, ["seq"], {"rs": F.col("cents")}, block, attach=room, levels=levels
         )
         ranked = ranked.withColumn("room", F.coalesce(F.col("room"), F.lit(0)))
         fits = F.col("rs") <= F.col("room")

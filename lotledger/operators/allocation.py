@@ -26,7 +26,7 @@ from lotledger.operators.running import order_block, running_sums
 KEY = "account_id"
 
 
-def lot_positions(open_lots: DataFrame, block_width: int = 1 << 14) -> DataFrame:
+def lot_positions(open_lots: DataFrame, block_width: int = 1 << 14, levels: int = 2) -> DataFrame:
     """account_id, balance_order, cents, lot_rank, lo, hi for open lots of regular accounts."""
     ranked, _ = running_sums(
         open_lots.select(KEY, "balance_order", "cents"),
@@ -34,11 +34,12 @@ def lot_positions(open_lots: DataFrame, block_width: int = 1 << 14) -> DataFrame
         ["balance_order"],
         {"hi": F.col("cents"), "lot_rank": F.lit(1).cast("long")},
         order_block(F.col("balance_order"), block_width),
+        levels=levels,
     )
     return ranked.select(KEY, "balance_order", "cents", "lot_rank", (F.col("hi") - F.col("cents")).alias("lo"), "hi")
 
 
-def request_positions(admission: DataFrame, block: Column) -> DataFrame:
+def request_positions(admission: DataFrame, block: Column, levels: int = 2) -> DataFrame:
     """Adds spent_before to every request and, for accepted ones, rank, lo and hi.
 
     ``admission``: account_id, withdraw_order, seq, cents, accepted, where seq
@@ -51,6 +52,7 @@ def request_positions(admission: DataFrame, block: Column) -> DataFrame:
         ["seq"],
         {"hi": paid, "req_rank": F.when(F.col("accepted"), F.lit(1)).otherwise(F.lit(0)).cast("long")},
         block,
+        levels=levels,
     )
     return ranked.select(
         KEY,
@@ -65,7 +67,7 @@ def request_positions(admission: DataFrame, block: Column) -> DataFrame:
     )
 
 
-def allocate_legs(lots: DataFrame, requests: DataFrame, money_block: int = 1 << 24) -> DataFrame:
+def allocate_legs(lots: DataFrame, requests: DataFrame, money_block: int = 1 << 24, levels: int = 2) -> DataFrame:
     """Legs from lot positions and accepted request positions.
 
     Returns account_id, withdraw_order, balance_order, before, drawn, after, owed,
@@ -84,6 +86,7 @@ def allocate_legs(lots: DataFrame, requests: DataFrame, money_block: int = 1 <<
         ["p"],
         {"lot_cnt": F.col("lot_end"), "req_cnt": F.col("req_end")},
         F.floor(F.col("p").cast("double") / F.lit(float(money_block))).cast("long"),
+        levels=levels,
     )
     segments = counted.select(
         KEY,

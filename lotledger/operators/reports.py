@@ -92,6 +92,7 @@ def processing_order(alloc: Allocation) -> DataFrame:
             ["position"],
             {"rank": F.lit(1).cast("long")},
             order_block(F.col("position"), width),
+            levels=alloc.levels,
         )
         parts.append(ranked.select(KEY, F.lit(kind).alias("kind"), "position", "rank"))
     return parts[0].unionByName(parts[1])
@@ -147,13 +148,15 @@ def accepted_after_refusal(alloc: Allocation) -> DataFrame:
     adm = alloc.admission.select(KEY, "withdraw_order", "accepted")
     refused = F.when(~F.col("accepted"), F.lit(1)).otherwise(F.lit(0)).cast("long")
     ranked, _ = running_sums(
-        adm, KEY, ["withdraw_order"], {"_refusals": refused}, order_block(F.col("withdraw_order"), alloc.tuning.order_block)
+        adm, KEY, ["withdraw_order"], {"_refusals": refused}, order_block(F.col("withdraw_order"), alloc.tuning.order_block),
+        levels=alloc.levels,
     )
     hits = ranked.where(F.col("accepted") & (F.col("_refusals") > 0))
     # The last refused order before an accepted request: the nearest refusal below it.
     refusals = adm.where(~F.col("accepted")).select(KEY, F.col("withdraw_order").alias("_ro"))
     ranked_ref, _ = running_sums(
-        refusals, KEY, ["_ro"], {"_n": F.lit(1).cast("long")}, order_block(F.col("_ro"), alloc.tuning.order_block)
+        refusals, KEY, ["_ro"], {"_n": F.lit(1).cast("long")}, order_block(F.col("_ro"), alloc.tuning.order_block),
+        levels=alloc.levels,
     )
     nearest = hits.join(
         ranked_ref.select(KEY, F.col("_n").alias("_refusals"), F.col("_ro").alias("last_refused_order")),

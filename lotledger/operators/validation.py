@@ -72,23 +72,27 @@ def validate_withdrawal_requests(requests: DataFrame, check_decimals: bool = Tru
     return _validate(requests, "withdraw_order", "withdraw_amount", check_decimals)
 
 
-def _account_faults(df: DataFrame, order: str, amount: str, check_decimals: bool, prefix: str) -> DataFrame:
+def _account_faults(df: DataFrame, order: str, amount: str, check_decimals: bool, prefix: str,
+                    irregular: Column | None = None) -> DataFrame:
+    """Per account: bad rows, repeated keys and (optionally) whether any row is irregular.
+
+    Two map-side-combined aggregates: per (account, order), then per account.
+    """
     key = "account_id"
-    has_key = F.col(key).isNotNull()
-    bad = (
-        df.where(has_key & row_is_bad(order, amount, check_decimals))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias(f"bad_{prefix}_rows"))
-    )
-    repeated = (
-        df.where(has_key & F.col(order).isNotNull())
+    per_key = (
+        df.where(F.col(key).isNotNull())
         .groupBy(key, order)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= 2)
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias(f"repeated_{prefix}_keys"))
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(row_is_bad(order, amount, check_decimals).cast("long")).alias("_bad"),
+            F.max((irregular if irregular is not None else F.lit(False)).cast("int")).alias("_irr"),
+        )
+    )
+    return per_key.groupBy(key).agg(
+        F.sum("_bad").alias(f"bad_{prefix}_rows"),
+        F.count(F.when(F.col(order).isNotNull() & (F.col("_n") >= 2), 1)).alias(f"repeated_{prefix}_keys"),
+        F.max("_irr").alias(f"_irregular_{prefix}"),
     )
-    return bad.join(repeated, key, "full")
 
 
 def account_quarantine(
@@ -112,7 +116,33 @@ def account_quarantine(
             "repeated_request_keys", F.lit(0).cast("long")
         )
     counts = ["bad_lot_rows", "bad_request_rows", "repeated_lot_keys", "repeated_request_keys"]
-    return faults.select(key, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+    faults = faults.select(key, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+    return faults.where(sum((F.col(c) for c in counts[1:]), F.col(counts[0])) > 0)
+
+
+def account_summary(lots: DataFrame, requests: DataFrame, check_decimals: bool = True) -> DataFrame:
+    """Every non-null account of either table with its fault counts, ``quarantined`` and ``irregular``.
+
+    ``irregular``: an open lot or a request of zero or below (such accounts take
+    the per-account walk). Built from one two-step aggregate per table.
+    """
+    from lotledger.functions.status import is_closed_text
+
+    key = "account_id"
+    lot_irregular = ~is_closed_text(F.col("status")) & (F.col("available_balance") <= 0)
+    lots_f = _account_faults(lots, "balance_order", "available_balance", check_decimals, "lot", lot_irregular)
+    reqs_f = _account_faults(requests, "withdraw_order", "withdraw_amount", check_decimals, "request",
+                             F.col("withdraw_amount") <= 0)
+    both = lots_f.join(reqs_f, key, "full")
+    counts = ["bad_lot_rows", "bad_request_rows", "repeated_lot_keys", "repeated_request_keys"]
+    cols = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
+    out = both.select(
+        key,
+        *cols,
+        (F.coalesce(F.col("_irregular_lot"), F.lit(0)) + F.coalesce(F.col("_irregular_request"), F.lit(0)) > 0)
+        .alias("irregular"),
+    )
+    return out.withColumn("quarantined", sum((F.col(c) for c in counts[1:]), F.col(counts[0])) > 0)
 
 
 def clean_rows(df: DataFrame, quarantine: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from lotledger.operators.allocation import allocate_legs, lot_positions, request
 from lotledger.operators.running import order_block
 from lotledger.operators.conform import select_lots, select_requests
 from lotledger.operators.sequential import ADMIT, sequential_walk
-from lotledger.operators.validation import account_quarantine, clean_rows
+from lotledger.operators.validation import account_summary, clean_rows
 from lotledger.session import materialize
 
 KEY = "account_id"
@@ -44,11 +44,14 @@ class Tuning:
       the rows one window task holds for one account).
     money_block: cents per block of the money-line sweep.
     rounds: set-based admission rounds before the per-account fold of the rest.
+    upper_width: most blocks of one account that a single window over block
+      totals may hold; past it the block totals are blocked again.
     """
 
     order_block: int = 1 << 14
     money_block: int = 1 << 24
     rounds: int = 3
+    upper_width: int = 4096
 
 
 class Allocation:
@@ -83,7 +86,13 @@ class Allocation:
     def quarantine(self) -> DataFrame:
         if self._quarantine is not None:
             return self._quarantine
-        return account_quarantine(self.raw_lots, select_requests(self.raw_requests), check_decimals=self.exact)
+        return self._summary.where(F.col("quarantined")).select(
+            KEY, "bad_lot_rows", "bad_request_rows", "repeated_lot_keys", "repeated_request_keys"
+        )
+
+    @cached_property
+    def _summary(self) -> DataFrame:
+        return account_summary(self.raw_lots, select_requests(self.raw_requests), check_decimals=self.exact)
 
     @cached_property
     def lots(self) -> DataFrame:
@@ -99,24 +108,34 @@ class Allocation:
     def _inputs(self) -> tuple[DataFrame, DataFrame]:
         # Quarantine and routing are computed once and checkpointed; every later
         # step reads these two tables instead of re-deriving them from the sources.
-        lots = clean_rows(self.raw_lots, self.quarantine).select(
+        lots = self.raw_lots.where(F.col(KEY).isNotNull()).select(
             "*",
             (to_cents(F.col("available_balance")) if self.exact else F.lit(None).cast("long")).alias("amount_c"),
             is_closed_text(F.col("status")).alias("closed"),
         )
-        reqs = clean_rows(self.raw_requests.withColumn(KEY, F.col(KEY).cast("long")), self.quarantine)
+        reqs = self.raw_requests.withColumn(KEY, F.col(KEY).cast("long")).where(F.col(KEY).isNotNull())
         reqs = reqs.withColumn(
             "amount_c", to_cents(F.col("withdraw_amount")) if self.exact else F.lit(None).cast("long")
         )
-        irregular = (
-            lots.where(~F.col("closed") & (F.col("available_balance") <= 0)).select(KEY)
-            .unionByName(reqs.where(F.col("withdraw_amount") <= 0).select(KEY))
-            .distinct()
-            .withColumn("irregular", F.lit(True))
-        )
-        flag = F.coalesce(F.col("irregular"), F.lit(not self.exact))
-        lots = lots.join(irregular, KEY, "left").withColumn("irregular", flag)
-        reqs = reqs.join(irregular, KEY, "left").withColumn("irregular", flag)
+        if self._quarantine is None:
+            # One per-account table carries both the quarantine and the routing flag.
+            flags = self._summary.where(~F.col("quarantined")).select(
+                KEY, (F.col("irregular") | F.lit(not self.exact)).alias("irregular")
+            )
+            lots = lots.join(flags, KEY)
+            reqs = reqs.join(flags, KEY)
+        else:
+            lots = clean_rows(lots, self._quarantine)
+            reqs = clean_rows(reqs, self._quarantine)
+            irregular = (
+                lots.where(~F.col("closed") & (F.col("available_balance") <= 0)).select(KEY)
+                .unionByName(reqs.where(F.col("withdraw_amount") <= 0).select(KEY))
+                .distinct()
+                .withColumn("irregular", F.lit(True))
+            )
+            flag = F.coalesce(F.col("irregular"), F.lit(not self.exact))
+            lots = lots.join(irregular, KEY, "left").withColumn("irregular", flag)
+            reqs = reqs.join(irregular, KEY, "left").withColumn("irregular", flag)
         return materialize(lots), materialize(reqs)
 
     # ---- the two paths ------------------------------------------------------------------------
@@ -152,8 +171,34 @@ class Allocation:
             .groupBy(KEY)
             .agg(F.sum("amount_c").alias("capacity"))
         )
-        admitted = admit_regular(reqs, capacity, rounds=self.tuning.rounds, block=self._block_of_seq())
-        return materialize(request_positions(admitted, self._block_of_seq()))
+        admitted = admit_regular(reqs, capacity, rounds=self.tuning.rounds, block=self._block_of_seq(),
+                                 levels=self.levels)
+        return materialize(request_positions(admitted, self._block_of_seq(), self.levels))
+
+    @cached_property
+    def levels(self) -> int:
+        """Levels of block totals the running totals need: 1 unless some account may have
+        more than ``upper_width`` blocks in one of them (then 2, which covers any size).
+
+        Blocks per account are at most its rows and at most its order span (or money)
+        over the block width; one small aggregate over the checkpointed inputs bounds them.
+        """
+        t = self.tuning
+        lots = self.lots.groupBy(KEY).agg(
+            F.least(
+                F.count(F.lit(1)),
+                (F.max("balance_order") - F.min("balance_order")) / F.lit(t.order_block) + 1,
+            ).alias("lot_blocks"),
+            (F.coalesce(F.sum(F.when(~F.col("closed") & (F.col("amount_c") > 0), F.col("amount_c"))), F.lit(0))
+             / F.lit(t.money_block) + 1).alias("money_blocks"),
+        ).agg(F.max("lot_blocks").alias("lot_blocks"), F.max("money_blocks").alias("money_blocks"))
+        span = (F.max("withdraw_order") - F.min("withdraw_order")) / F.lit(t.order_block) + 1
+        reqs = self.requests.groupBy(KEY).agg(
+            (F.count(F.lit(1)) if self.by_batch else F.least(F.count(F.lit(1)), span)).alias("req_blocks")
+        ).agg(F.max("req_blocks").alias("req_blocks"))
+        row = lots.crossJoin(reqs).first()
+        worst = max(float(v or 0) for v in row)
+        return 1 if worst <= t.upper_width else 2
 
     def _block_of_seq(self):
         width = self.tuning.order_block
@@ -167,7 +212,7 @@ class Allocation:
     def lot_positions(self) -> DataFrame:
         """Open lots of regular accounts on the money line: balance_order, cents, lot_rank, lo, hi."""
         open_lots = self._regular_lots.where(~F.col("closed")).select(KEY, "balance_order", F.col("amount_c").alias("cents"))
-        return lot_positions(open_lots, self.tuning.order_block)
+        return lot_positions(open_lots, self.tuning.order_block, self.levels)
 
     @property
     def request_positions(self) -> DataFrame:
@@ -176,7 +221,9 @@ class Allocation:
 
     @cached_property
     def _regular_legs(self) -> DataFrame:
-        return materialize(allocate_legs(self.lot_positions, self._regular_admission, self.tuning.money_block))
+        return materialize(
+            allocate_legs(self.lot_positions, self._regular_admission, self.tuning.money_block, self.levels)
+        )
 
     # ---- outputs (cents in exact mode, doubles in double mode) ------------------------------
     @cached_property
