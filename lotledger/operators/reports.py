@@ -357,3 +357,23 @@ def arithmetic_drift_report(exact: Allocation, double: Allocation) -> DataFrame:
     return joined.where(differs).select(
         *[F.coalesce(F.col(k), F.col(f"_d_{k}")).alias(k) for k in keys], "exact_result", "double_result"
     )
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names; tests compare the jobs with it.
+STATUS_TEXT_PROFILE_SQL = r"""
+SELECT status, count(*) AS lots, count(DISTINCT account_id) AS accounts,
+  coalesce(status = 'BALANCE WITHDREW', false) AS closes,
+  coalesce(lower(trim(regexp_replace(status, '\s+', ' ', 'g'))) = 'balance withdrew'
+           AND status <> 'BALANCE WITHDREW', false) AS looks_closed
+FROM balance_lots GROUP BY status
+"""
+
+BUSIEST_ACCOUNTS_TOPK_SQL = """
+WITH counts AS (
+  SELECT account_id, count(*) AS request_rows FROM withdrawal_requests WHERE account_id IS NOT NULL GROUP BY 1
+), ranked AS (
+  SELECT *, rank() OVER (ORDER BY request_rows DESC) AS rank FROM counts
+)
+SELECT account_id, request_rows, rank, request_rows / (SELECT sum(request_rows) FROM counts) AS share
+FROM ranked WHERE rank <= 20
+"""

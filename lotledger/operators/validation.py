@@ -153,3 +153,68 @@ def clean_rows(df: DataFrame, quarantine: DataFrame) -> DataFrame:
     otherwise.
     """
     return df.where(F.col("account_id").isNotNull()).join(quarantine.select("account_id"), "account_id", "left_anti")
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names; tests compare the jobs with it.
+_BAD_AMOUNT_SQL = "({a} IS NOT NULL AND NOT isnan({a}) AND NOT isinf({a}) AND round({a}, 2) <> {a})"
+
+VALIDATE_BALANCE_LOTS_SQL = """
+WITH problems AS (
+  SELECT account_id, balance_order, 'null_account' AS problem FROM balance_lots WHERE account_id IS NULL
+  UNION ALL SELECT account_id, balance_order, 'null_order' FROM balance_lots WHERE balance_order IS NULL
+  UNION ALL SELECT account_id, balance_order, 'null_amount' FROM balance_lots WHERE available_balance IS NULL
+  UNION ALL SELECT account_id, balance_order, 'non_finite_amount' FROM balance_lots
+    WHERE isnan(available_balance) OR isinf(available_balance)
+  UNION ALL SELECT account_id, balance_order, 'excess_decimals' FROM balance_lots
+    WHERE """ + _BAD_AMOUNT_SQL.format(a="available_balance") + """
+)
+SELECT account_id, balance_order, problem, count(*) AS n_rows FROM problems GROUP BY ALL
+UNION ALL
+SELECT account_id, balance_order, 'repeated_key', count(*) FROM balance_lots
+WHERE account_id IS NOT NULL AND balance_order IS NOT NULL GROUP BY ALL HAVING count(*) >= 2
+"""
+
+VALIDATE_WITHDRAWAL_REQUESTS_SQL = """
+WITH problems AS (
+  SELECT account_id, withdraw_order, 'null_account' AS problem FROM withdrawal_requests WHERE account_id IS NULL
+  UNION ALL SELECT account_id, withdraw_order, 'null_order' FROM withdrawal_requests WHERE withdraw_order IS NULL
+  UNION ALL SELECT account_id, withdraw_order, 'null_amount' FROM withdrawal_requests WHERE withdraw_amount IS NULL
+  UNION ALL SELECT account_id, withdraw_order, 'non_finite_amount' FROM withdrawal_requests
+    WHERE isnan(withdraw_amount) OR isinf(withdraw_amount)
+  UNION ALL SELECT account_id, withdraw_order, 'excess_decimals' FROM withdrawal_requests
+    WHERE """ + _BAD_AMOUNT_SQL.format(a="withdraw_amount") + """
+)
+SELECT account_id, withdraw_order, problem, count(*) AS n_rows FROM problems GROUP BY ALL
+UNION ALL
+SELECT account_id, withdraw_order, 'repeated_key', count(*) FROM withdrawal_requests
+WHERE account_id IS NOT NULL AND withdraw_order IS NOT NULL GROUP BY ALL HAVING count(*) >= 2
+"""
+
+ACCOUNT_QUARANTINE_SQL = """
+WITH lot_bad AS (
+  SELECT account_id, count(*) AS n FROM balance_lots WHERE account_id IS NOT NULL AND (
+    balance_order IS NULL OR available_balance IS NULL OR isnan(available_balance) OR isinf(available_balance)
+    OR """ + _BAD_AMOUNT_SQL.format(a="available_balance") + """) GROUP BY 1
+), req_bad AS (
+  SELECT account_id, count(*) AS n FROM withdrawal_requests WHERE account_id IS NOT NULL AND (
+    withdraw_order IS NULL OR withdraw_amount IS NULL OR isnan(withdraw_amount) OR isinf(withdraw_amount)
+    OR """ + _BAD_AMOUNT_SQL.format(a="withdraw_amount") + """) GROUP BY 1
+), lot_rep AS (
+  SELECT account_id, count(*) AS n FROM (
+    SELECT account_id, balance_order FROM balance_lots WHERE account_id IS NOT NULL AND balance_order IS NOT NULL
+    GROUP BY ALL HAVING count(*) >= 2) GROUP BY 1
+), req_rep AS (
+  SELECT account_id, count(*) AS n FROM (
+    SELECT account_id, withdraw_order FROM withdrawal_requests
+    WHERE account_id IS NOT NULL AND withdraw_order IS NOT NULL GROUP BY ALL HAVING count(*) >= 2) GROUP BY 1
+), accounts AS (
+  SELECT account_id FROM lot_bad UNION SELECT account_id FROM req_bad
+  UNION SELECT account_id FROM lot_rep UNION SELECT account_id FROM req_rep
+)
+SELECT a.account_id,
+  coalesce(lb.n, 0) AS bad_lot_rows, coalesce(rb.n, 0) AS bad_request_rows,
+  coalesce(lr.n, 0) AS repeated_lot_keys, coalesce(rr.n, 0) AS repeated_request_keys
+FROM accounts a
+LEFT JOIN lot_bad lb USING (account_id) LEFT JOIN req_bad rb USING (account_id)
+LEFT JOIN lot_rep lr USING (account_id) LEFT JOIN req_rep rr USING (account_id)
+"""
