@@ -56,8 +56,10 @@ def admit_regular(
         )
         ranked = ranked.withColumn("room", F.coalesce(F.col("room"), F.lit(0)))
         fits = F.col("rs") <= F.col("room")
+        # The windowed rows feed both the per-account room and the decisions: compute them once.
+        ranked = materialize(ranked.select(KEY, ORDER, "seq", "cents", BLOCK, "rs", "room", fits.alias("fits")))
         room_next = ranked.groupBy(KEY).agg(
-            (F.max("room") - F.coalesce(F.max(F.when(fits, F.col("rs"))), F.lit(0))).alias("room_next")
+            (F.max("room") - F.coalesce(F.max(F.when(F.col("fits"), F.col("rs"))), F.lit(0))).alias("room_next")
         )
         judged = ranked.join(blocks.join(room_next, KEY, "left"), [KEY, BLOCK], "left").select(
             KEY,
@@ -65,7 +67,7 @@ def admit_regular(
             "seq",
             "cents",
             F.coalesce(F.col("room_next"), F.lit(0)).alias("room_next"),
-            F.when(fits, F.lit("accepted"))
+            F.when(F.col("fits"), F.lit("accepted"))
             .when(F.col("cents") > F.coalesce(F.col("room_next"), F.lit(0)), F.lit("refused"))
             .otherwise(F.lit("contested"))
             .alias("outcome"),
