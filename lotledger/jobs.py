@@ -14,6 +14,7 @@ from lotledger.operators import conform, reports, validation
 from lotledger.plans import csv_job, intake
 from lotledger.plans.batch import LEDGER_COLUMNS, Allocation, audit_ordered
 from lotledger.plans.incremental import IncrementalLedger
+from lotledger.operators.running import running_min_before
 from lotledger.session import materialize
 from lotledger.sources import uploads
 from lotledger.sources.tables import UPLOADS, read_lots, read_requests, read_table, scratch_folder, write_ledger
@@ -279,20 +280,24 @@ def late_request_impact(spark, tables_dir) -> DataFrame:
     differ = first.join(by_arrival, ["account_id", "withdraw_order"]).where(
         F.col("accepted_in_order") != F.col("accepted_by_arrival")
     )
-    # late: a request of the same account with a higher withdraw_order arrived in an earlier batch.
-    later = in_order.requests.select(
-        "account_id", F.col("withdraw_order").alias("_o"), F.col("batch_id").alias("_b")
+    # late: a request of the same account with a higher withdraw_order arrived in an earlier batch,
+    # i.e. the least batch_id over higher orders is below this one (a blocked running minimum).
+    width = in_order.tuning.order_block
+    later = running_min_before(
+        in_order.requests.select("account_id", "withdraw_order", "batch_id"),
+        "account_id",
+        [F.col("withdraw_order").desc()],
+        F.col("batch_id"),
+        F.floor(-F.col("withdraw_order").cast("double") / F.lit(float(width))).cast("long"),
+        "_later_min_batch",
+        levels=in_order.levels,
     )
-    flags = (
-        differ.join(later, "account_id")
-        .where((F.col("_o") > F.col("withdraw_order")) & (F.col("_b") < F.col("batch_id")))
-        .select("account_id", "withdraw_order")
-        .distinct()
-        .withColumn("late", F.lit(True))
+    flags = later.select(
+        "account_id", "withdraw_order",
+        F.coalesce(F.col("_later_min_batch") < F.col("batch_id"), F.lit(False)).alias("late"),
     )
-    return differ.join(flags, ["account_id", "withdraw_order"], "left").select(
-        "account_id", "withdraw_order", "batch_id", F.coalesce(F.col("late"), F.lit(False)).alias("late"),
-        "accepted_in_order", "accepted_by_arrival",
+    return differ.join(flags, ["account_id", "withdraw_order"]).select(
+        "account_id", "withdraw_order", "batch_id", "late", "accepted_in_order", "accepted_by_arrival",
     )
 
 

@@ -92,3 +92,38 @@ def running_sums(
         out = out.withColumn(n, F.col(n) + F.coalesce(F.col(off[n]), F.lit(0)))
     out = out.drop(*tmp.values(), *off.values())
     return out, offsets.select(key, BLOCK)
+
+
+def running_min_before(
+    df: DataFrame,
+    key: str,
+    order: list,
+    value: Column,
+    block: Column,
+    name: str,
+    upper_width: int = 4096,
+    levels: int = 2,
+) -> DataFrame:
+    """Add ``name``: the minimum of ``value`` over the rows of the same key strictly before this one.
+
+    Blocked like :func:`running_sums` (the minimum is associative, so block
+    minima combine the same way); null when no row comes before.
+    """
+    tag = next(_counter)
+    v, t, o = f"_mv{tag}", f"_mt{tag}", f"_mo{tag}"
+    rows = df.withColumn(BLOCK, block).withColumn(v, value)
+    w = Window.partitionBy(key, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.withColumn(name, F.min(F.col(v)).over(w))
+    totals = rows.groupBy(key, BLOCK).agg(F.min(F.col(v)).alias(t))
+    if levels > 1:
+        inner = totals.withColumnRenamed(BLOCK, f"_b{tag}")
+        upper = running_min_before(
+            inner, key, [f"_b{tag}"], F.col(t), F.floor(F.col(f"_b{tag}") / F.lit(float(upper_width))).cast("long"),
+            o, upper_width=upper_width, levels=levels - 1,
+        )
+        offsets = upper.select(key, F.col(f"_b{tag}").alias(BLOCK), o)
+    else:
+        wb = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(key, BLOCK, F.min(F.col(t)).over(wb).alias(o))
+    out = local.join(offsets, [key, BLOCK], "left")
+    return out.withColumn(name, F.least(F.col(name), F.col(o))).drop(v, o, BLOCK)
