@@ -20,8 +20,8 @@ from lotledger.sources import uploads
 from lotledger.sources.tables import UPLOADS, read_lots, read_requests, read_table, scratch_folder, write_ledger
 
 
-def _run(spark: SparkSession, tables_dir: str, exact: bool = True) -> Allocation:
-    return Allocation(read_lots(spark, tables_dir), read_requests(spark, tables_dir), exact=exact)
+def _run(spark: SparkSession, tables_dir: str, exact: bool = True, keep: tuple[str, ...] = ()) -> Allocation:
+    return Allocation(read_lots(spark, tables_dir), read_requests(spark, tables_dir), exact=exact, keep=keep)
 
 
 # ---- input rules -----------------------------------------------------------------------------
@@ -168,7 +168,7 @@ def lot_exhaustion(spark, tables_dir) -> DataFrame:
 
 
 def request_outcomes(spark, tables_dir) -> DataFrame:
-    return reports.request_outcomes(_run(spark, tables_dir))
+    return reports.request_outcomes(_run(spark, tables_dir, keep=("batch_id", "received_at")))
 
 
 def accounts_without_open_lots(spark, tables_dir) -> DataFrame:
@@ -269,7 +269,7 @@ def refusals_by_batch(spark, tables_dir) -> DataFrame:
 
 def late_request_impact(spark, tables_dir) -> DataFrame:
     """Requests of clean accounts whose outcome differs between withdraw_order and arrival-batch processing."""
-    in_order = _run(spark, tables_dir)
+    in_order = _run(spark, tables_dir, keep=("batch_id",))
     job = _incremental(spark, tables_dir)
     by_arrival = job.processed.join(
         job.ledger().where(F.col("validation_result").endswith("failed, insufficient balance"))

@@ -63,13 +63,15 @@ class Allocation:
     """
 
     def __init__(self, lots: DataFrame, requests: DataFrame, exact: bool = True, tuning: Tuning | None = None,
-                 by_batch: bool = False, quarantine: DataFrame | None = None):
+                 by_batch: bool = False, quarantine: DataFrame | None = None, keep: tuple[str, ...] = ()):
         """``by_batch`` runs requests in (batch_id, withdraw_order) order instead of
-        withdraw_order; ``quarantine`` replaces the default account quarantine."""
+        withdraw_order; ``quarantine`` replaces the default account quarantine;
+        ``keep`` names further request columns to carry (e.g. received_at)."""
         self.exact = exact
         self.tuning = tuning or Tuning()
         self.raw_lots = select_lots(lots)
-        self.raw_requests = requests
+        extra = tuple(dict.fromkeys((("batch_id",) if by_batch else ()) + tuple(keep)))
+        self.raw_requests = select_requests(requests, keep=extra)
         self.by_batch = by_batch
         self._quarantine = quarantine
 
@@ -92,7 +94,7 @@ class Allocation:
 
     @cached_property
     def _summary(self) -> DataFrame:
-        return account_summary(self.raw_lots, select_requests(self.raw_requests), check_decimals=self.exact)
+        return account_summary(self.raw_lots, self.raw_requests, check_decimals=self.exact)
 
     @cached_property
     def lots(self) -> DataFrame:
