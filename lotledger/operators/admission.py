@@ -36,6 +36,7 @@ def admit_regular(
     rounds: int = 3,
     block: Column | None = None,
     levels: int = 2,
+    fold_limit: int = 4096,
 ) -> DataFrame:
     """Decide each request of regular accounts.
 
@@ -44,13 +45,19 @@ def admit_regular(
     e.g. (batch_id, withdraw_order)) and ``block`` a block number non-decreasing
     in it. ``capacity``: account_id, capacity (cents; accounts without open lots
     may be absent). Returns account_id, withdraw_order, seq, cents, accepted.
+
+    At least ``rounds`` rounds run; more run while some account still has more
+    than ``fold_limit`` contested requests, so the final per-account fold never
+    holds more than ``fold_limit`` of them. Every round settles at least the
+    first contested request of each account, so this ends.
     """
     if block is None:
         block = order_block(F.col(ORDER), 1 << 14)
     state = requests.select(KEY, ORDER, "seq", "cents")
     room = capacity.select(KEY, F.col("capacity").alias("room"))
     decided: list[DataFrame] = []
-    for _ in range(rounds):
+    done_rounds = 0
+    while True:
         ranked, blocks = running_sums(
             state, KEY, ["seq"], {"rs": F.col("cents")}, block, attach=room, levels=levels
         )
@@ -81,13 +88,19 @@ def admit_regular(
         contested = judged.where(F.col("outcome") == "contested")
         state = contested.select(KEY, ORDER, "seq", "cents")
         # Only accounts that still have contested requests need a room for the next round.
-        room = contested.groupBy(KEY).agg(F.max("room_next").alias("room"))
-        if contested.isEmpty():
+        room = contested.groupBy(KEY).agg(F.max("room_next").alias("room"), F.count(F.lit(1)).alias("_left"))
+        done_rounds += 1
+        if done_rounds >= rounds:
+            # One small aggregate over the checkpointed rows decides whether another round is needed.
+            most = room.agg(F.max("_left")).first()[0]
+            if most is None or most <= fold_limit:
+                break
+        elif contested.isEmpty():
             break
 
     # The few requests still contested: an exact fold per account, in withdraw_order.
     items = state.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("seq", ORDER, "cents"))).alias("items"))
-    folded = items.join(room, KEY, "left").select(
+    folded = items.join(room.select(KEY, "room"), KEY, "left").select(
         KEY,
         F.explode(
             F.aggregate(

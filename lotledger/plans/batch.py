@@ -46,12 +46,15 @@ class Tuning:
     rounds: set-based admission rounds before the per-account fold of the rest.
     upper_width: most blocks of one account that a single window over block
       totals may hold; past it the block totals are blocked again.
+    fold_limit: most contested requests of one account left to the final fold;
+      more admission rounds run until no account has more.
     """
 
     order_block: int = 1 << 14
     money_block: int = 1 << 24
     rounds: int = 3
     upper_width: int = 4096
+    fold_limit: int = 4096
 
 
 class Allocation:
@@ -174,7 +177,7 @@ class Allocation:
             .agg(F.sum("amount_c").alias("capacity"))
         )
         admitted = admit_regular(reqs, capacity, rounds=self.tuning.rounds, block=self._block_of_seq(),
-                                 levels=self.levels)
+                                 levels=self.levels, fold_limit=self.tuning.fold_limit)
         return materialize(request_positions(admitted, self._block_of_seq(), self.levels))
 
     @cached_property
