@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.operators import conform, reports, validation
-from lotledger.plans import csv_job, intake
+from lotledger.plans import balance_table, csv_job, intake
 from lotledger.plans.batch import LEDGER_COLUMNS, Allocation, audit_ordered
 from lotledger.plans.incremental import IncrementalLedger
 from lotledger.operators.running import running_min_before
@@ -146,8 +146,9 @@ def lot_status(spark, tables_dir) -> DataFrame:
 
 
 def closing_balances_upsert(spark, tables_dir) -> DataFrame:
-    run = _run(spark, tables_dir)
-    return reports.closing_balances_upsert(read_lots(spark, tables_dir), run)
+    """The balance table after merging one run's closing balances (written as a new table version)."""
+    folder = scratch_folder(spark, "balance_table")
+    return balance_table.merge_run(read_lots(spark, tables_dir), read_requests(spark, tables_dir), folder, "run-1")
 
 
 # ---- reports -------------------------------------------------------------------------------------

@@ -115,3 +115,18 @@ def test_status_text_profile(spark):
         (None, 2, 1, False, False),
         ("AVAILABLE ", 1, 1, False, False),
     ])
+
+
+def test_balance_table_merge_is_applied_once(spark, tmp_path):
+    from lotledger.plans import balance_table
+
+    lots = lots_df(spark, [(1, 1, 10.0, "available "), (1, 2, 5.0, "AVAILABLE"), (2, 1, 1.005, "AVAILABLE"),
+                           (None, 1, 3.0, None), (3, 1, 4.0, "AVAILABLE"), (3, 1, 4.0, "AVAILABLE")])
+    reqs = requests_df(spark, [(1, 1, 12.0), (2, 1, 1.0)])
+    folder = str(tmp_path / "balances")
+    first = bag(balance_table.merge_run(lots, reqs, folder, "r1").collect())
+    again = bag(balance_table.merge_run(lots, reqs, folder, "r1").collect())
+    assert first == again == bag([
+        (1, 1, 0.0, "BALANCE WITHDREW"), (1, 2, 3.0, "AVAILABLE"), (2, 1, 1.005, "AVAILABLE"),
+        (None, 1, 3.0, None), (3, 1, 4.0, "AVAILABLE"), (3, 1, 4.0, "AVAILABLE"),
+    ])
