@@ -68,7 +68,7 @@ def admit_regular(
         room_next = ranked.groupBy(KEY).agg(
             (F.max("room") - F.coalesce(F.max(F.when(F.col("fits"), F.col("rs"))), F.lit(0))).alias("room_next")
         )
-        judged = ranked.join(blocks.join(room_next, KEY, "left"), [KEY, BLOCK], "left").select(
+        decisions = ranked.join(blocks.join(room_next, KEY, "left"), [KEY, BLOCK], "left").select(
             KEY,
             ORDER,
             "seq",
@@ -79,13 +79,13 @@ def admit_regular(
             .otherwise(F.lit("contested"))
             .alias("outcome"),
         )
-        judged = materialize(judged)
+        decisions = materialize(decisions)
         decided.append(
-            judged.where(F.col("outcome") != "contested").select(
+            decisions.where(F.col("outcome") != "contested").select(
                 KEY, ORDER, "seq", "cents", (F.col("outcome") == "accepted").alias("accepted")
             )
         )
-        contested = judged.where(F.col("outcome") == "contested")
+        contested = decisions.where(F.col("outcome") == "contested")
         state = contested.select(KEY, ORDER, "seq", "cents")
         # Only accounts that still have contested requests need a room for the next round.
         room = contested.groupBy(KEY).agg(F.max("room_next").alias("room"), F.count(F.lit(1)).alias("_left"))

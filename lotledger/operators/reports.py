@@ -359,7 +359,7 @@ def arithmetic_drift_report(exact: Allocation, double: Allocation) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over tables registered under their names; tests compare the jobs with it.
+# SQL stating what these jobs return (DuckDB dialect, tables registered under their names); tests compare the jobs with it.
 STATUS_TEXT_PROFILE_SQL = r"""
 SELECT status, count(*) AS lots, count(DISTINCT account_id) AS accounts,
   coalesce(status = 'BALANCE WITHDREW', false) AS closes,

@@ -155,7 +155,7 @@ def clean_rows(df: DataFrame, quarantine: DataFrame) -> DataFrame:
     return df.where(F.col("account_id").isNotNull()).join(quarantine.select("account_id"), "account_id", "left_anti")
 
 
-# Reference SQL (DuckDB dialect) over tables registered under their names; tests compare the jobs with it.
+# SQL stating what these jobs return (DuckDB dialect, tables registered under their names); tests compare the jobs with it.
 _BAD_AMOUNT_SQL = "({a} IS NOT NULL AND NOT isnan({a}) AND NOT isinf({a}) AND round({a}, 2) <> {a})"
 
 VALIDATE_BALANCE_LOTS_SQL = """
