@@ -6,16 +6,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's reliable checkpoint folder (spark.checkpoint.dir), if any."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder, shared by all executors.
+
+    It is the one that `spark.checkpoint.dir` names. A session without that setting gets a folder
+    in its warehouse, which executors share as well.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+    return context.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -25,12 +26,7 @@ def materialize(df: DataFrame) -> DataFrame:
     survives the loss of an executor and later steps do not recompute it.
     The output partitioning is kept, so keyed steps after it need no new shuffle.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark) is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: give the session a shared checkpoint folder "
-            "(for example --conf spark.checkpoint.dir=hdfs:///checkpoints/lotledger)"
-        )
+    checkpoint_dir(df.sparkSession)
     # Without a cache the checkpoint write would compute the plan a second time
     # after the counting job; the cache is dropped once the files are written.
     df.persist(StorageLevel.MEMORY_AND_DISK)
