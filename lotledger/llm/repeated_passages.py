@@ -126,29 +126,66 @@ def _ranges(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
     return _per_row(rows[order], np.stack([starts, ends], 1)[order], "removed", lambda x: x.astype(np.int64).tobytes())
 
 
+def _squeezed(x: np.ndarray) -> bytes:
+    return len(x).to_bytes(8, "little") + pa.compress(x.tobytes(), "zstd", asbytes=True)
+
+
+def _column(table: pa.Table, name: str, kind) -> np.ndarray:
+    """All rows' arrays of one squeezed column, end to end."""
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(pa.decompress(x[8:], size * int.from_bytes(x[:8], "little"), "zstd", asbytes=True), kind) for x in table.column(name).to_pylist()]
+    return np.concatenate([np.empty(0, kind), *parts])
+
+
+RUNS = {"rows": np.int64, "docs": np.int64, "starts": np.int64, "lengths": np.int32, "bytes": np.uint8, "done_rows": np.int64, "done_starts": np.int64, "done_ends": np.int64}
+
+
 def _emit_runs(buckets: int):
-    """Send the text of each run with a shared key to the key's bucket, equal runs of a batch once."""
+    """Send the text of each run with a shared key to the key's bucket.
+
+    Equal runs of one batch are sent once, for the smallest document. The others are known to be
+    repeated and only pass through, so a passage that a third of all documents hold stays small.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, docs, shared = batch.column("row").to_numpy(), batch.column("order").to_numpy(), batch.column("shared").to_pylist()
-            for row, data, offsets in byte_blocks(batch.column("text"), 2 << 20):
+            ids, shared = batch.column("row").to_numpy(), batch.column("shared").to_pylist()
+            docs = batch.column("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()
+            texts, found = [], []
+            before = 0
+            for row, data, offsets in byte_blocks(batch.column("text")):
                 text, starts, counts, keys = key_runs(data, offsets)
                 lists = [_unpacked(s) for s in shared[row : row + len(offsets) - 1]]
                 wanted = np.concatenate([mixed(k + (U64(i) << U64(48))) for i, k in enumerate(lists)])
                 hit = np.isin(mixed(keys + (text.astype(U64) << U64(48))), wanted)
-                text, starts, counts, keys = text[hit], starts[hit], counts[hit], keys[hit]
-                bucket = (keys % U64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                lengths = counts + WIDTH - 1
-                for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                    if not len(part):
-                        continue
-                    ends = np.cumsum(lengths[part])
-                    at = np.arange(ends[-1]) + np.repeat(starts[part] - np.append(0, ends[:-1]), lengths[part])
-                    columns = [np.array([bucket[part[0]]], np.int32), ids[row + text[part]], docs[row + text[part]], starts[part] - offsets[text[part]], lengths[part].astype(np.int32), data[at]]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(columns[0]), *(pa.array([c.tobytes()], pa.binary()) for c in columns[1:])], ["bucket", "rows", "docs", "starts", "lengths", "bytes"])
+                found.append((row + text[hit], starts[hit] + before, starts[hit] - offsets[text[hit]], counts[hit] + WIDTH - 1, keys[hit]))
+                texts.append(data)
+                before += len(data)
+            if not found:
+                continue
+            data = np.concatenate(texts)
+            text, places, starts, lengths, keys = (np.concatenate(x) for x in zip(*found, strict=True))
+            raw = data.tobytes()
+            order = np.argsort(docs[text], kind="stable")
+            first: dict[bytes, int] = {}
+            own = docs[text].tolist()
+            sent, done = [], []
+            for i, a, n in zip(order.tolist(), places[order].tolist(), lengths[order].tolist(), strict=True):
+                known = first.setdefault(raw[a : a + n], i)
+                (done if own[known] < own[i] else sent).append(i)
+            sent, done = np.array(sent, np.int64), np.array(done, np.int64)
+            bucket = np.concatenate([keys[sent] % U64(buckets), ids[text[done]].view(U64) % U64(buckets)]).astype(np.int64)
+            index, passes = np.concatenate([sent, done]), np.arange(len(bucket)) >= len(sent)
+            order = np.lexsort((starts[index], text[index], passes, bucket))
+            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                if not len(part):
+                    continue
+                one, rest = index[part[~passes[part]]], index[part[passes[part]]]
+                ends = np.cumsum(lengths[one])
+                at = np.arange(ends[-1] if len(one) else 0) + np.repeat(places[one] - (ends - lengths[one]), lengths[one])
+                columns = [ids[text[one]], docs[text[one]], starts[one], lengths[one], data[at], ids[text[rest]], starts[rest], starts[rest] + lengths[rest]]
+                arrays = [pa.array([_squeezed(c.astype(k))], pa.binary()) for c, k in zip(columns, RUNS.values(), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array([int(bucket[part[0]])], pa.int32()), *arrays], ["bucket", *RUNS])
 
     return emit
 
@@ -205,8 +242,10 @@ def equal_strings(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
 
 def _repeated(table: pa.Table) -> pa.Table:
     """Byte ranges of a bucket's runs that documents with a smaller order hold as well."""
-    read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    rows, docs, starts, lengths, data = read("rows", np.int64), read("docs", np.int64), read("starts", np.int64), read("lengths", np.int32).astype(np.int64), read("bytes", np.uint8)
+    rows, docs, starts, lengths, data, done_rows, done_starts, done_ends = (_column(table, k, kind) for k, kind in RUNS.items())
+    if not len(rows):
+        return _ranges(done_rows, done_starts, done_ends)
+    lengths = lengths.astype(np.int64)
     begins = np.cumsum(lengths) - lengths
     # Equal runs need sorting once, under their smallest document.
     raw = data.tobytes()
@@ -232,7 +271,8 @@ def _repeated(table: pa.Table) -> pa.Table:
     gone = earliest[edge][stretch] < docs[owner]
     owner, stretch = owner[gone], stretch[gone]
     start = starts[owner] + at[edge][stretch]
-    return _ranges(rows[owner], start, start + sizes[stretch] + WIDTH - 1)
+    end = start + sizes[stretch] + WIDTH - 1
+    return _ranges(*(np.concatenate(x) for x in ((rows[owner], done_rows), (start, done_starts), (end, done_ends))))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,7 +307,8 @@ def without_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame
     as the largest. Exactly repeated rows get equal results. rest is a struct of the columns `carried`.
     """
     rest = F.struct(*(carried or [F.lit(None).cast("int").alias("none")])).alias("rest")
-    text = docs.select("doc_id", "text", rest, F.xxhash64("doc_id", "text").alias("row"), F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("order"))
+    # Both joins below read the same columns, so Spark shuffles the texts once for the two of them.
+    text = docs.select("doc_id", "text", rest, F.xxhash64("doc_id", "text").alias("row"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // BUCKET_BYTES + 1
     shared = (
@@ -276,10 +317,10 @@ def without_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame
         .groupBy("row").agg(F.collect_list("shared").alias("shared"))
     )
     removed = (
-        text.join(shared, "row").select("row", "order", "text", "shared")
-        .mapInArrow(_emit_runs(4 * buckets), "bucket int, rows binary, docs binary, starts binary, lengths binary, bytes binary")
+        text.join(shared, "row")
+        .mapInArrow(_emit_runs(4 * buckets), "bucket int, " + ", ".join(f"{k} binary" for k in RUNS))
         .groupBy("bucket").applyInArrow(_repeated, "row long, removed binary")
         .groupBy("row").agg(F.collect_list("removed").alias("removed"))
     )
-    return text.join(removed, "row", "left").select("doc_id", "text", "removed", "rest").mapInArrow(
+    return text.join(removed, "row", "left").mapInArrow(
         _cut, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, rest {text.schema['rest'].dataType.simpleString()}")
