@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import bisect
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,36 +16,45 @@ from pyspark.sql import functions as F
 from lotledger.llm.numbering import numbered
 from lotledger.llm.storage import written
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_500_000  # the cache of a worker is emptied beyond that
 _tokenizers: dict[str, tuple] = {}
 
 
 def _word_ids(path: str):
-    """A tokenizer and its cache of words seen by this worker; the cache is emptied when full."""
+    """A tokenizer and the ids of words that this worker has seen."""
     if path not in _tokenizers:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = True  # in texts their strings are ordinary text
         _tokenizers[path] = (tokenizer, {})
     return _tokenizers[path]
 
 
+def _stem(word: bytes) -> bytes:
+    """The word without a full stop or comma after its last letter, which is a token of its own."""
+    return word[:-1] if word[-1:] in (b".", b",") and word[-2:-1].isalpha() else word
+
+
 def encode_texts(texts: list[str], path: str) -> list[bytes]:
     """Each text's ids as little-endian unsigned 32-bit numbers.
 
-    The tokenizer drops white space and never joins what it separates, so a text's ids are those
-    of its words one after another, and a word is encoded once for many texts.
+    The tokenizer drops case and white space and never joins what white space separates, so a
+    text's ids are those of its words one after another, and a word is encoded once for many texts.
     """
     tokenizer, known = _word_ids(path)
-    split = [re.split("[ \n]", t) for t in texts]
+    split = [t.encode().lower().split() for t in texts]
     if len(known) > CACHED_WORDS:
         known.clear()
-    new = list({w for words in split for w in words if w not in known})
-    for at in range(0, len(new), 20_000):
-        part = new[at : at + 20_000]
-        for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+    new = {w for words in split for w in words if w not in known}
+    stems = [w for w in {*map(_stem, new), b".", b","} if w not in known]
+    for at in range(0, len(stems), 20_000):
+        part = stems[at : at + 20_000]
+        for stem, found in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False), strict=True):
+            known[stem] = array("I", found.ids).tobytes()
+    for word in new:
+        if word not in known:
+            known[word] = known[_stem(word)] + known[word[-1:]]
     return [b"".join([known[w] for w in words]) for words in split]
 
 
