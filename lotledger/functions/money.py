@@ -33,9 +33,12 @@ def has_excess_decimals(amount: Column) -> Column:
 def to_cents(amount: Column) -> Column:
     """Exact cents of an amount with at most two decimals (0.29 gives 29, not 28).
 
-    Null for NaN or out-of-range amounts; those rows never pass the input rules.
+    Null for null, NaN and infinite amounts, which never pass the input rules. A finite amount whose
+    cents don't fit a BIGINT (from about 9.2e16) ends the job with an error.
     """
-    return F.round(amount * F.lit(100)).try_cast("long")
+    too_large = is_finite(amount) & (F.abs(amount) >= F.lit(9.2e16))
+    error = F.raise_error(F.concat(F.lit("amount too large for exact cents: "), amount.cast("string"))).cast("long")
+    return F.when(too_large, error).otherwise(F.round(amount * F.lit(100)).try_cast("long"))
 
 
 def cents_to_amount(cents: Column) -> Column:

@@ -213,11 +213,11 @@ def rejected_requests(spark, tables_dir) -> DataFrame:
 def request_intake_merge(spark, tables_dir, groups: int = 4) -> DataFrame:
     """Upsert the request batches into the request table group by group, first arrival winning."""
     requests = intake.typed_requests(read_requests(spark, tables_dir))
-    top = requests.agg(F.max("batch_id")).first()[0]
+    first, top = requests.agg(F.min("batch_id"), F.max("batch_id")).first()
     state = spark.createDataFrame([], requests.schema)
     if top is not None:
-        step = top // groups + 1
-        for lo in range(0, top + 1, step):
+        step = (top - first) // groups + 1
+        for lo in range(first, top + 1, step):
             batch = requests.where(F.col("batch_id").between(lo, lo + step - 1))
             state = materialize(intake.merge_batch(state, batch))
     return intake.accepted_from_state(state, _lot_quarantine(spark, tables_dir))

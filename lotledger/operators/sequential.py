@@ -145,6 +145,8 @@ def _walk_sorted(rows: "_Rows", lot_orders, opening, closed_in, req_orders, req_
     else:
         has_negative = any(opening[i] < 0 for i in open_idx)
         capacity = float(sum(opening[i] for i in open_idx))
+        moved = capacity  # all money that entered the sums so far, which bounds their rounding errors
+        steps = 2 * n_open
 
     for i, (order, w) in enumerate(zip(req_orders, req_amounts)):
         rows.batch = req_batches[i] if req_batches is not None else 0
@@ -186,8 +188,9 @@ def _walk_sorted(rows: "_Rows", lot_orders, opening, closed_in, req_orders, req_
             spent += w
             continue
 
-        # Double mode: the literal walk, with a shortcut for refusals clear by a wide margin.
-        if not has_negative and w > 0 and w - capacity > 1e-9 * max(1.0, abs(w), abs(capacity)):
+        # Double mode: the literal walk, with a shortcut for refusals that no rounding could turn around.
+        # Each addition or subtraction so far, and each one of this walk, errs by 2^-52 of the sums at most.
+        if not has_negative and w > 0 and w - capacity > (steps + 2 * n_open + 2) * 2.0**-52 * (moved + w):
             rows.add(ADMIT, order=order, amount=w, spent=spent, accepted=False)
             rows.add(REFUSAL, order=order, amount=w, text=f"Withdraw {_num_text(w)} failed, insufficient balance")
             continue
@@ -219,7 +222,9 @@ def _walk_sorted(rows: "_Rows", lot_orders, opening, closed_in, req_orders, req_
             rows.add(kind, order=order, lot=lot_orders[lot], before=before, drawn=drawn, after=after, owed=left,
                      amount=w, text=text)
             capacity -= before - after
+            steps += 2
             current[lot] = after
+        moved += max(0.0, -w)
         if legs:
             # The walk stopped at a final leg on open lot k.
             front = k if legs[-1][4] > 0 else k + 1

@@ -15,21 +15,27 @@ or a truncated key repeats within its file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Columns each file must name in its header, in the typed output order.
 BALANCE_COLUMNS = ["account_id", "balance_order", "available_balance", "status"]
 WITHDRAW_COLUMNS = ["account_id", "withdraw_order", "withdraw_amount"]
-MAX_FIELDS = 32
 NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-_FIELDS = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
+# RFC 4180: a quote inside a quoted field is doubled, and a backslash is an ordinary character.
+CSV_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
-def _fields(line: Column) -> Column:
-    parsed = F.from_csv(line, _FIELDS, {"mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
-                                        "ignoreTrailingWhiteSpace": "false"})
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+def _header_width(lines: DataFrame) -> int:
+    """Upper bound of the number of columns that any header names."""
+    commas = F.length("line") - F.length(F.replace(F.col("line"), F.lit(","), F.lit("")))
+    return (lines.where(F.col("line_no") == 1).agg(F.max(commas)).first()[0] or 0) + 1
+
+
+def _fields(line: Column, width: int) -> Column:
+    parsed = F.from_csv(line, ", ".join(f"f{i} string" for i in range(width)), CSV_OPTIONS)
+    return F.array(*[parsed[f"f{i}"] for i in range(width)])
 
 
 def _truncated_key(text: Column) -> Column:
@@ -50,9 +56,8 @@ def _cents(text: Column) -> Column:
 def parsed_files(lines: DataFrame, kind: str) -> DataFrame:
     """Data rows of every ``kind`` file with the wanted columns as raw text (null when absent)."""
     wanted = BALANCE_COLUMNS if kind == "balance" else WITHDRAW_COLUMNS
-    rows = lines.where(F.col("file_kind") == kind).select(
-        "upload_id", "line_no", _fields(F.col("line")).alias("fields")
-    )
+    own = lines.where(F.col("file_kind") == kind)
+    rows = own.select("upload_id", "line_no", _fields(F.col("line"), _header_width(own)).alias("fields"))
     header = rows.where(F.col("line_no") == 1).select(
         "upload_id",
         *[(F.array_position(F.col("fields"), name)).alias(f"_pos_{name}") for name in wanted],
@@ -68,9 +73,8 @@ def parsed_files(lines: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _file_checks(lines: DataFrame, kind: str) -> DataFrame:
-    """Per upload: data rows of the file and its first failure reason flags."""
-    data = parsed_files(lines, kind)
+def _file_checks(data: DataFrame, kind: str) -> DataFrame:
+    """Per upload: rows of its parsed file and the flags of its failure reasons."""
     keys = ["account_id", "balance_order"] if kind == "balance" else ["account_id", "withdraw_order"]
     amount = "available_balance" if kind == "balance" else "withdraw_amount"
     unparseable = F.lit(False)
@@ -102,8 +106,8 @@ def _file_checks(lines: DataFrame, kind: str) -> DataFrame:
 def upload_outcomes(lines: DataFrame) -> DataFrame:
     """One row per upload: 'ok' or 'failed' with the first reason, and its data row counts."""
     uploads = lines.select("upload_id").distinct()
-    bal = _file_checks(lines, "balance")
-    wd = _file_checks(lines, "withdraw")
+    bal = _file_checks(parsed_files(lines, "balance"), "balance")
+    wd = _file_checks(parsed_files(lines, "withdraw"), "withdraw")
     joined = uploads.join(bal.alias("b"), "upload_id", "left").join(wd.alias("w"), "upload_id", "left")
 
     def flag(name: str) -> Column:
@@ -123,28 +127,55 @@ def upload_outcomes(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_balances_csv(lines: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
-    """Typed balance rows of uploads that do not fail, with upload_id."""
-    outcomes = upload_outcomes(lines) if outcomes is None else outcomes
-    ok = outcomes.where(F.col("outcome") == "ok").select("upload_id")
-    data = parsed_files(lines, "balance").join(ok, "upload_id", "left_semi")
+def _typed(data: DataFrame, kind: str) -> DataFrame:
+    """Parsed rows with keys as integers and amounts as exact numbers; an empty status becomes null."""
+    keys = [F.col("upload_id").cast("long"), _truncated_key(F.col("account_id")).alias("account_id")]
+    if kind == "balance":
+        return data.select(
+            *keys,
+            _truncated_key(F.col("balance_order")).alias("balance_order"),
+            (_cents(F.col("available_balance")) / F.lit(100.0)).alias("available_balance"),
+            F.when(F.col("status") != "", F.col("status")).alias("status"),
+        )
     return data.select(
-        F.col("upload_id").cast("long"),
-        _truncated_key(F.col("account_id")).alias("account_id"),
-        _truncated_key(F.col("balance_order")).alias("balance_order"),
-        (_cents(F.col("available_balance")) / F.lit(100.0)).alias("available_balance"),
-        F.when(F.col("status") != "", F.col("status")).alias("status"),
+        *keys,
+        _truncated_key(F.col("withdraw_order")).alias("withdraw_order"),
+        (_cents(F.col("withdraw_amount")) / F.lit(100.0)).alias("withdraw_amount"),
     )
 
 
-def scan_withdrawals_csv(lines: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
-    """Typed withdraw rows of uploads that do not fail, with upload_id."""
+def _scan(lines: DataFrame, outcomes: DataFrame | None, kind: str) -> DataFrame:
     outcomes = upload_outcomes(lines) if outcomes is None else outcomes
     ok = outcomes.where(F.col("outcome") == "ok").select("upload_id")
-    data = parsed_files(lines, "withdraw").join(ok, "upload_id", "left_semi")
-    return data.select(
-        F.col("upload_id").cast("long"),
-        _truncated_key(F.col("account_id")).alias("account_id"),
-        _truncated_key(F.col("withdraw_order")).alias("withdraw_order"),
-        (_cents(F.col("withdraw_amount")) / F.lit(100.0)).alias("withdraw_amount"),
-    )
+    return _typed(parsed_files(lines, kind).join(ok, "upload_id", "left_semi"), kind)
+
+
+def scan_balances_csv(lines: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
+    """Typed balance rows of uploads that do not fail, with upload_id."""
+    return _scan(lines, outcomes, "balance")
+
+
+def scan_withdrawals_csv(lines: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
+    """Typed withdraw rows of uploads that do not fail, with upload_id."""
+    return _scan(lines, outcomes, "withdraw")
+
+
+def _read_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    wanted = BALANCE_COLUMNS if kind == "balance" else WITHDRAW_COLUMNS
+    data = spark.read.csv(path, header=True, multiLine=True, **CSV_OPTIONS).select(F.lit(0).alias("upload_id"), *wanted)
+    found = _file_checks(data, kind).first()
+    reasons = {"_unparseable": "a key or amount is no number", "_excess": "an amount has more than two decimals", "_repeated": "a key is repeated"}
+    for flag, reason in reasons.items():
+        if found and found[flag]:
+            raise ValueError(f"{path}: {reason}")
+    return _typed(data, kind).drop("upload_id")
+
+
+def read_balances_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Lots from a headed CSV file or folder, columns bound by name; a file that breaks the rules above is an error."""
+    return _read_csv(spark, path, "balance")
+
+
+def read_withdrawals_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Requests from a headed CSV file or folder, read as read_balances_csv does."""
+    return _read_csv(spark, path, "withdraw")

@@ -103,3 +103,20 @@ def test_money_is_conserved(spark):
     )
     assert check.count() == 0
     assert no_leg.where(F.col("_vanished") > 0).count() == 0
+
+
+def test_double_mode_pays_cents_beside_tens_of_millions(spark):
+    rng = random.Random(7)
+    lots, reqs = [(1, 1, 70982406.6, None), (1, 2, 0.07, None)], [(1, 1, 70982406.6), (1, 2, 0.07)]
+    for acct in range(2, 400):
+        sizes = [rng.choice([rng.randint(1, 9), rng.randint(10**9, 10**10)]) / 100 for _ in range(rng.randint(1, 5))]
+        lots += [(acct, b, x, None) for b, x in enumerate(sizes)]
+        reqs += [(acct, o, rng.choice([*sizes, 0.01, 0.05])) for o in range(8)]
+    alloc = Allocation(lots_df(spark, lots), requests_df(spark, reqs), exact=False)
+    assert _engine_rows(alloc) == Counter(model.walk(lots, reqs, text=lambda x: repr(float(x)), to_out=float))
+
+
+def test_amounts_beyond_exact_cents_are_an_error(spark):
+    alloc = Allocation(lots_df(spark, [(1, 1, 1e17, "AVAILABLE")]), requests_df(spark, [(1, 1, 5.0)]))
+    with pytest.raises(Exception, match="too large for exact cents"):
+        alloc.assembled.collect()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,3 +131,34 @@ def test_balance_table_merge_is_applied_once(spark, tmp_path):
         (1, 1, 0.0, "BALANCE WITHDREW"), (1, 2, 3.0, "AVAILABLE"), (2, 1, 1.005, "AVAILABLE"),
         (None, 1, 3.0, None), (3, 1, 4.0, "AVAILABLE"), (3, 1, 4.0, "AVAILABLE"),
     ])
+
+
+def test_rfc_4180_quotes_and_many_columns(spark):
+    wide = ",".join(f"extra{i}" for i in range(40))
+    blank = "," * 39
+    statuses = ['"say ""hi"", ok"', "ends in \\", '"a,b"']  # made up to try the quoting rules
+    lines = _upload(1, [f"{wide},account_id,balance_order,available_balance,status", *(f"{blank},1,{i},5,{s}" for i, s in enumerate(statuses))],
+                    ["account_id,withdraw_order,withdraw_amount"])
+    df = spark.createDataFrame(lines, LINE_SCHEMA)
+    assert [r.outcome for r in uploads.upload_outcomes(df).collect()] == ["ok"]
+    assert {r.balance_order: r.status for r in uploads.scan_balances_csv(df).collect()} == {0: 'say "hi", ok', 1: "ends in \\", 2: "a,b"}
+
+
+def test_csv_files_are_read_from_a_path(spark, tmp_path):
+    (tmp_path / "lots.csv").write_text('note,status,available_balance,balance_order,account_id\nx,"FROZEN, ""so""",80.5,2.9,1\ny,,19,1,1\n')
+    (tmp_path / "requests.csv").write_text("account_id,withdraw_order,withdraw_amount\n1,1,20.25\n")
+    (tmp_path / "broken.csv").write_text("account_id,withdraw_order,withdraw_amount\n1,1,n/a\n")
+    assert bag(uploads.read_balances_csv(spark, str(tmp_path / "lots.csv")).collect()) == bag([(1, 2, 80.5, 'FROZEN, "so"'), (1, 1, 19.0, None)])
+    assert bag(uploads.read_withdrawals_csv(spark, str(tmp_path / "requests.csv")).collect()) == bag([(1, 1, 20.25)])
+    with pytest.raises(ValueError, match="no number"):
+        uploads.read_withdrawals_csv(spark, str(tmp_path / "broken.csv"))
+
+
+def test_balance_table_recovers_from_a_stopped_write(spark, tmp_path):
+    from lotledger.plans import balance_table
+
+    (tmp_path / "version=r1" / "attempt=old" / "_temporary").mkdir(parents=True)
+    (tmp_path / "commits" / "run=r1" / "_temporary").mkdir(parents=True)
+    lots, reqs = lots_df(spark, [(1, 1, 10.0, "AVAILABLE")]), requests_df(spark, [(1, 1, 4.0)])
+    for _ in range(2):
+        assert bag(balance_table.merge_run(lots, reqs, str(tmp_path), "r1").collect()) == bag([(1, 1, 6.0, "AVAILABLE")])
