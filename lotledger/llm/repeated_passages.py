@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.text_hashes import U64, byte_blocks, mixed, window_hashes
+from lotledger.llm.text_hashes import U64, byte_blocks, in_stretches, mixed, window_hashes
 
 WIDTH = 50
 SEED = 20
 SHALLOW = 24  # bytes sorted by multikey quicksort; a multiple of 8
 BUCKET_BYTES = 40 << 20  # text behind one bucket of keys
+STRETCH = 12 << 20  # text that a task looks at together
 KEY = U64((1 << 48) - 1)
 
 
@@ -76,7 +77,7 @@ def _emit_keys(buckets: int):
     """Each batch names a key once: with the row that has it, or, if several have it, as known to be shared."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_stretches(batches, STRETCH):
             ids = batch.column("row").to_numpy()
             found = [(ids[row + text], keys) for row, data, offsets in byte_blocks(batch.column("text")) for text, _, _, keys in [key_runs(data, offsets)]]
             rows, keys = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, np.int64), np.empty(0, U64))
@@ -148,7 +149,7 @@ def _emit_runs(buckets: int):
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_stretches(batches, STRETCH):
             ids, shared = batch.column("row").to_numpy(), batch.column("shared").to_pylist()
             docs = batch.column("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()
             texts, found = [], []

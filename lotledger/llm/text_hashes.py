@@ -51,6 +51,13 @@ def byte_blocks(column: pa.Array, most: int = 1 << 17) -> Iterator[tuple[int, np
         row = end
 
 
+def in_stretches(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most `most` bytes of text, or with one longer text."""
+    for batch in batches:
+        for row, _, offsets in byte_blocks(batch.column("text"), most):
+            yield batch.slice(row, len(offsets) - 1)
+
+
 def _sums(data: np.ndarray) -> np.ndarray:
     out = np.zeros(len(data) + 1, U64)
     np.cumsum((data.astype(U64) + U64(1)) * _grown(len(data))[0][: len(data)], out=out[1:])

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.storage import written
+from lotledger.llm.text_hashes import in_stretches
 
 FIT_ROWS = 20_000  # labelled documents that the model learns from, at most
 LEXICON_SIZE = 1_000
@@ -75,7 +76,7 @@ def _lexicon(sample: DataFrame) -> dict[str, float]:
     """Words and stems that labelled documents tie to toxicity, with their log odds."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_stretches(batches, 1 << 20):  # the words of a stretch are held together
             seen: tuple[Counter, Counter] = (Counter(), Counter())
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
                 words = set((text or "").lower().translate(_PUNCTUATION).split())
