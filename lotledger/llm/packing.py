@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lotledger.llm.numbering import numbered
 from lotledger.llm.storage import written
 
-CACHED_WORDS = 1_500_000  # the cache of a worker is emptied beyond that
+CACHED_WORDS = 600_000  # the cache of a worker is emptied beyond that
 _tokenizers: dict[str, tuple] = {}
 
 

@@ -61,16 +61,46 @@ def _unpacked(blobs: list[bytes]) -> np.ndarray:
     return out.view(U64).ravel()
 
 
+ANSWERS = "part int, rows binary, found binary"
+
+
 def _groups(values: np.ndarray) -> np.ndarray:
     """Where each stretch of equal values starts."""
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.empty(0, np.int64)
 
 
-def _per_row(rows: np.ndarray, values: np.ndarray, name: str, pack) -> pa.Table:
-    """One table row for each of `rows` (sorted), its values packed."""
+def _squeezed(x: np.ndarray) -> bytes:
+    return len(x).to_bytes(8, "little") + pa.compress(x.tobytes(), "zstd", asbytes=True)
+
+
+def _column(table: pa.Table, name: str, kind) -> np.ndarray:
+    """All rows' arrays of one squeezed column, end to end."""
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(pa.decompress(x[8:], size * int.from_bytes(x[:8], "little"), "zstd", asbytes=True), kind) for x in table.column(name).to_pylist()]
+    return np.concatenate([np.empty(0, kind), *parts])
+
+
+def _answers(rows: np.ndarray, values: np.ndarray, parts: int) -> pa.Table:
+    """What a bucket found out about `rows`, in one table row for each of `parts` parts of all documents."""
+    part = (rows.view(U64) % U64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    cuts = [c for c in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(c)]
+    return pa.table({
+        "part": pa.array([int(part[c[0]]) for c in cuts], pa.int32()),
+        "rows": pa.array([_squeezed(rows[c]) for c in cuts], pa.binary()),
+        "found": pa.array([_squeezed(values[c].view(np.uint8).ravel()) for c in cuts], pa.binary()),
+    })
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """All answers about each document of one part, end to end in one table row."""
+    rows = _column(table, "rows", np.int64)
+    values = _column(table, "found", np.uint8).reshape(len(rows), -1)
+    order = np.argsort(rows, kind="stable")
+    rows, values = rows[order], values[order]
     starts = _groups(rows)
     ends = np.append(starts[1:], len(rows)).tolist()
-    return pa.table({"row": pa.array(rows[starts], pa.int64()), name: pa.array([pack(values[a:b]) for a, b in zip(starts.tolist(), ends, strict=True)], pa.binary())})
+    return pa.table({"row": pa.array(rows[starts], pa.int64()), "found": pa.array([values[a:b].tobytes() for a, b in zip(starts.tolist(), ends, strict=True)], pa.binary())})
 
 
 def _emit_keys(buckets: int):
@@ -107,7 +137,8 @@ def _emit_keys(buckets: int):
     return emit
 
 
-def _shared_keys(table: pa.Table) -> pa.Table:
+def _shared_keys(table: pa.Table, parts: int) -> pa.Table:
+    """Which keys of which documents other documents have as well."""
     known = np.array(table.column("known").to_pylist(), bool)
     rows, keys = table.column("rows").to_pylist(), table.column("keys").to_pylist()
     take = lambda x, want: [b for b, k in zip(x, known, strict=True) if k == want]
@@ -118,24 +149,7 @@ def _shared_keys(table: pa.Table) -> pa.Table:
     hit = np.repeat(sizes > 1, sizes) & (asked != 0) if len(own) else np.empty(0, bool)
     asked = np.concatenate([asked[hit], np.frombuffer(b"".join(take(rows, True)), np.int64)])
     own = np.concatenate([own[hit], _unpacked(take(keys, True))])
-    order = np.argsort(asked, kind="stable")
-    return _per_row(asked[order], own[order], "shared", _packed)
-
-
-def _ranges(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
-    order = np.argsort(rows, kind="stable")
-    return _per_row(rows[order], np.stack([starts, ends], 1)[order], "removed", lambda x: x.astype(np.int64).tobytes())
-
-
-def _squeezed(x: np.ndarray) -> bytes:
-    return len(x).to_bytes(8, "little") + pa.compress(x.tobytes(), "zstd", asbytes=True)
-
-
-def _column(table: pa.Table, name: str, kind) -> np.ndarray:
-    """All rows' arrays of one squeezed column, end to end."""
-    size = np.dtype(kind).itemsize
-    parts = [np.frombuffer(pa.decompress(x[8:], size * int.from_bytes(x[:8], "little"), "zstd", asbytes=True), kind) for x in table.column(name).to_pylist()]
-    return np.concatenate([np.empty(0, kind), *parts])
+    return _answers(asked, own, parts)
 
 
 RUNS = {"rows": np.int64, "docs": np.int64, "starts": np.int64, "lengths": np.int32, "bytes": np.uint8, "done_rows": np.int64, "done_starts": np.int64, "done_ends": np.int64}
@@ -156,7 +170,7 @@ def _emit_runs(buckets: int):
             before = 0
             for row, data, offsets in byte_blocks(batch.column("text")):
                 text, starts, counts, keys = key_runs(data, offsets)
-                lists = [_unpacked(s) for s in shared[row : row + len(offsets) - 1]]
+                lists = [np.frombuffer(s, U64) for s in shared[row : row + len(offsets) - 1]]
                 wanted = np.concatenate([mixed(k + (U64(i) << U64(48))) for i, k in enumerate(lists)])
                 hit = np.isin(mixed(keys + (text.astype(U64) << U64(48))), wanted)
                 found.append((row + text[hit], starts[hit] + before, starts[hit] - offsets[text[hit]], counts[hit] + WIDTH - 1, keys[hit]))
@@ -241,11 +255,11 @@ def equal_strings(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     return order, np.flatnonzero(first)
 
 
-def _repeated(table: pa.Table) -> pa.Table:
+def _repeated(table: pa.Table, parts: int) -> pa.Table:
     """Byte ranges of a bucket's runs that documents with a smaller order hold as well."""
     rows, docs, starts, lengths, data, done_rows, done_starts, done_ends = (_column(table, k, kind) for k, kind in RUNS.items())
     if not len(rows):
-        return _ranges(done_rows, done_starts, done_ends)
+        return _answers(done_rows, np.stack([done_starts, done_ends], 1), parts)
     lengths = lengths.astype(np.int64)
     begins = np.cumsum(lengths) - lengths
     # Equal runs need sorting once, under their smallest document.
@@ -273,7 +287,8 @@ def _repeated(table: pa.Table) -> pa.Table:
     owner, stretch = owner[gone], stretch[gone]
     start = starts[owner] + at[edge][stretch]
     end = start + sizes[stretch] + WIDTH - 1
-    return _ranges(*(np.concatenate(x) for x in ((rows[owner], done_rows), (start, done_starts), (end, done_ends))))
+    ranges = np.stack([np.concatenate([start, done_starts]), np.concatenate([end, done_ends])], 1)
+    return _answers(np.concatenate([rows[owner], done_rows]), ranges, parts)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,7 +301,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 runs = 0
                 sizes.append(len(text))
                 if ranges:
-                    found = np.frombuffer(b"".join(ranges), np.int64).reshape(-1, 2)
+                    found = np.frombuffer(ranges, np.int64).reshape(-1, 2)
                     marks = np.bincount(found[:, 0], minlength=len(text) + 1) - np.bincount(found[:, 1], minlength=len(text) + 1)
                     gone = np.cumsum(marks)[:-1] > 0
                     runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
@@ -314,14 +329,14 @@ def without_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame
     buckets = total // BUCKET_BYTES + 1
     shared = (
         text.select("row", "text").mapInArrow(_emit_keys(buckets), "bucket int, known boolean, rows binary, keys binary")
-        .groupBy("bucket").applyInArrow(_shared_keys, "row long, shared binary")
-        .groupBy("row").agg(F.collect_list("shared").alias("shared"))
+        .groupBy("bucket").applyInArrow(lambda table: _shared_keys(table, buckets), ANSWERS)
+        .groupBy("part").applyInArrow(_by_document, "row long, found binary").withColumnRenamed("found", "shared")
     )
     removed = (
         text.join(shared, "row")
         .mapInArrow(_emit_runs(4 * buckets), "bucket int, " + ", ".join(f"{k} binary" for k in RUNS))
-        .groupBy("bucket").applyInArrow(_repeated, "row long, removed binary")
-        .groupBy("row").agg(F.collect_list("removed").alias("removed"))
+        .groupBy("bucket").applyInArrow(lambda table: _repeated(table, buckets), ANSWERS)
+        .groupBy("part").applyInArrow(_by_document, "row long, found binary").withColumnRenamed("found", "removed")
     )
     return text.join(removed, "row", "left").mapInArrow(
         _cut, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, rest {text.schema['rest'].dataType.simpleString()}")
