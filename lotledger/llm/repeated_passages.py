@@ -334,7 +334,7 @@ def without_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame
     )
     removed = (
         text.join(shared, "row")
-        .mapInArrow(_emit_runs(4 * buckets), "bucket int, " + ", ".join(f"{k} binary" for k in RUNS))
+        .mapInArrow(_emit_runs(8 * buckets), "bucket int, " + ", ".join(f"{k} binary" for k in RUNS))
         .groupBy("bucket").applyInArrow(lambda table: _repeated(table, buckets), ANSWERS)
         .groupBy("part").applyInArrow(_by_document, "row long, found binary").withColumnRenamed("found", "removed")
     )
