@@ -27,6 +27,8 @@ class PieceCodec:
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.pieces = {model.id_to_piece(i): (model.get_score(i), i) for i in plain}
+        # Every beginning of a piece, with score and id where it is a piece itself: a search stops at what begins none.
+        self.heads = {p[:n]: None for p in self.pieces for n in range(1, len(p))} | self.pieces
         self.longest = max(map(len, self.pieces))
         self.unknown = min(score for score, _ in self.pieces.values()) - 10
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
@@ -47,17 +49,19 @@ class PieceCodec:
         best paths to all of these share a boundary, everything before it is final and is dropped.
         """
         base, best, back = 0, [0.0], [(0, -1)]  # position of best[0]; best score to each; start and id of its last piece
-        for end in range(1, len(text) + 1):
-            top, last = float("-inf"), (end - 1, -1)
-            for start in range(max(base, end - self.longest), end):
-                if found := self.pieces.get(text[start:end]):
-                    score = best[start - base] + found[0]
-                    if score > top:
-                        top, last = score, (start, found[1])
-            if text[end - 1] not in self.pieces and (score := best[end - 1 - base] + self.unknown) > top:
-                top, last = score, (end - 1, -1)
-            best.append(top)
-            back.append(last)
+        for start in range(len(text)):
+            end, here = start + 1, best[start - base]
+            for stop in range(end, min(start + self.longest, len(text)) + 1):
+                if stop - base == len(best):
+                    best.append(float("-inf"))
+                    back.append((start, -1))
+                part = text[start:stop]
+                if part not in self.heads:
+                    break
+                if (found := self.heads[part]) and here + found[0] > best[stop - base]:
+                    best[stop - base], back[stop - base] = here + found[0], (start, found[1])
+            if text[start] not in self.pieces and here + self.unknown > best[end - base]:
+                best[end - base], back[end - base] = here + self.unknown, (start, -1)
             if end - base >= 4 * self.longest or end == len(text):
                 alive = {end} if end == len(text) else set(range(end - self.longest + 1, end + 1))
                 while len(alive) > 1:
