@@ -40,11 +40,15 @@ def good_turing(counts: np.ndarray) -> np.ndarray:
 
 
 def _packed(x: np.ndarray) -> bytes:
-    return pa.compress(x.tobytes(), "zstd", asbytes=True) if len(x) else b""
+    """Compressed numbers, all their first bytes before all second ones: the high bytes of small numbers take no room then."""
+    return pa.compress(x.view(np.uint8).reshape(len(x), -1).T.tobytes(), "zstd", asbytes=True) if len(x) else b""
 
 
 def _unpacked(data: bytes, kind, n: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, n * np.dtype(kind).itemsize, "zstd", asbytes=True) if n else b"", kind)
+    if not n:
+        return np.empty(0, kind)
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(pa.decompress(data, n * size, "zstd"), np.uint8).reshape(size, n).T.copy().view(kind)[:, 0]
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 CACHED_WORDS = 400_000
+NEVER = float("-inf")
 
 
 class PieceCodec:
@@ -27,8 +28,13 @@ class PieceCodec:
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.pieces = {model.id_to_piece(i): (model.get_score(i), i) for i in plain}
-        # Every beginning of a piece, with score and id where it is a piece itself: a search stops at what begins none.
-        self.heads = {p[:n]: None for p in self.pieces for n in range(1, len(p))} | self.pieces
+        # A tree of characters: each leads to (the characters that may follow, score, id), with a score of -inf where no piece ends.
+        self.tree: dict[str, tuple] = {}
+        for piece, (score, i) in sorted(self.pieces.items()):
+            node = self.tree
+            for char in piece[:-1]:
+                node = node.setdefault(char, ({}, NEVER, -1))[0]
+            node[piece[-1]] = ({}, score, i)
         self.longest = max(map(len, self.pieces))
         self.unknown = min(score for score, _ in self.pieces.values()) - 10
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
@@ -48,38 +54,42 @@ class PieceCodec:
         Only positions within the longest piece of the current one can still be continued. When the
         best paths to all of these share a boundary, everything before it is final and is dropped.
         """
-        base, best, back = 0, [0.0], [(0, -1)]  # position of best[0]; best score to each; start and id of its last piece
-        for start in range(len(text)):
-            end, here = start + 1, best[start - base]
-            for stop in range(end, min(start + self.longest, len(text)) + 1):
-                if stop - base == len(best):
-                    best.append(float("-inf"))
-                    back.append((start, -1))
-                part = text[start:stop]
-                if part not in self.heads:
+        size, longest, window = len(text), self.longest, 4 * self.longest
+        base, at = 0, 0  # position of best[0], and the current one counted from there
+        best, back = [0.0] + [NEVER] * longest, [(0, -1)] * (longest + 1)  # best score to each position; start and id of its last piece
+        for start in range(size):
+            here, stop, follow = best[at], at, self.tree
+            for char in text[start : start + longest]:
+                if (step := follow.get(char)) is None:
                     break
-                if (found := self.heads[part]) and here + found[0] > best[stop - base]:
-                    best[stop - base], back[stop - base] = here + found[0], (start, found[1])
-            if text[start] not in self.pieces and here + self.unknown > best[end - base]:
-                best[end - base], back[end - base] = here + self.unknown, (start, -1)
-            if end - base >= 4 * self.longest or end == len(text):
-                alive = {end} if end == len(text) else set(range(end - self.longest + 1, end + 1))
+                follow, score, piece = step
+                stop += 1
+                if here + score > best[stop]:
+                    best[stop], back[stop] = here + score, (at, piece)
+            if text[start] not in self.pieces and here + self.unknown > best[at + 1]:
+                best[at + 1], back[at + 1] = here + self.unknown, (at, -1)
+            at += 1
+            best.append(NEVER)
+            back.append((0, -1))
+            if start + 1 == size:
+                yield self._walk(text, back, base, at)
+            elif at >= window:
+                alive = {at, *(i for i in range(at + 1, at + longest) if best[i] > NEVER)}
                 while len(alive) > 1:
                     late = max(alive)
                     alive.remove(late)
-                    alive.add(max(base, back[late - base][0]))
-                    if base in alive and len(alive) > 1 and max(alive) == base:
-                        break
-                sure = alive.pop()
-                if sure > base:
+                    alive.add(back[late][0])
+                if sure := alive.pop():
                     yield self._walk(text, back, base, sure)
-                    best, back, base = best[sure - base :], back[sure - base :], sure
+                    best, back = best[sure:], [(max(i - sure, 0), piece) for i, piece in back[sure:]]
+                    base, at = base + sure, at - sure
 
     def _walk(self, text: str, back: list[tuple[int, int]], base: int, end: int) -> list[int]:
+        """The ids of the best path from `base` to `end` positions after it."""
         parts = []
-        while end > base:
-            start, piece = back[end - base]
-            parts.append([piece] if piece >= 0 else [self.byte_ids[b] for b in text[start:end].encode()])
+        while end:
+            start, piece = back[end]
+            parts.append([piece] if piece >= 0 else [self.byte_ids[b] for b in text[base + start : base + end].encode()])
             end = start
         return [i for part in reversed(parts) for i in part]
 
