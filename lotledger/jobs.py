@@ -168,6 +168,10 @@ def lot_exhaustion(spark, tables_dir) -> DataFrame:
     return reports.lot_exhaustion(_run(spark, tables_dir))
 
 
+def refusal_shortfalls(spark, tables_dir) -> DataFrame:
+    return reports.refusal_shortfalls(_run(spark, tables_dir))
+
+
 def request_outcomes(spark, tables_dir) -> DataFrame:
     return reports.request_outcomes(_run(spark, tables_dir, keep=("batch_id", "received_at")))
 

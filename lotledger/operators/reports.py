@@ -238,6 +238,29 @@ def request_outcomes(alloc: Allocation) -> DataFrame:
     )
 
 
+def refusal_shortfalls(alloc: Allocation) -> DataFrame:
+    """Each refused request with the money its account had at that moment and what was missing.
+
+    at_hand is the account's open capacity less what earlier accepted requests took. A credit that
+    found no open lot reached none: every lot is closed from then on, so at_hand is 0 after it.
+    """
+    capacity = alloc.lots.where(~F.col("closed")).groupBy(KEY).agg(F.sum("amount_c").alias("_capacity"))
+    lost_credits = alloc.admission.where(F.col("accepted") & (F.col("amount") < 0)).join(
+        alloc.legs.select(KEY, "withdraw_order"), [KEY, "withdraw_order"], "left_anti"
+    )
+    emptied = lost_credits.groupBy(KEY).agg(F.min("withdraw_order").alias("_emptied"))
+    left = F.coalesce(F.col("_capacity"), F.lit(0)) - F.col("spent_before")
+    at_hand = F.when(F.col("withdraw_order") > F.col("_emptied"), F.lit(0)).otherwise(left)
+    refused = alloc.admission.where(~F.col("accepted")).join(capacity, KEY, "left").join(emptied, KEY, "left")
+    return refused.withColumn("_at_hand", at_hand.cast("long")).select(
+        KEY,
+        "withdraw_order",
+        cents_to_amount(F.col("amount")).alias("withdraw_amount"),
+        cents_to_amount(F.col("_at_hand")).alias("at_hand"),
+        cents_to_amount(F.col("amount") - F.col("_at_hand")).alias("shortfall"),
+    )
+
+
 def accounts_without_open_lots(alloc: Allocation) -> DataFrame:
     per_account = alloc.lots.groupBy(KEY).agg(F.count(F.when(~F.col("closed"), 1)).alias("_open"))
     reqs = alloc.requests.join(per_account, KEY, "left")

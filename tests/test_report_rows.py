@@ -26,12 +26,12 @@ def _accounts(seed: int = 11):
 
 @pytest.fixture(scope="module")
 def walked():
-    """Lots, requests, admission and legs in cents, found by walking every request through its account's lots."""
+    """Lots, requests, admission, legs, lots after the run and refusals, found by walking every request through its account's lots."""
     lots, requests = _accounts()
     own = defaultdict(list)
     for a, b, amount, status in lots:
         own[a].append({"order": b, "opening": amount, "now": amount, "status": status, "legs": []})
-    spent, admitted, legs = Counter(), [], []
+    spent, admitted, legs, refused = Counter(), [], [], []
     for a, o, wanted in requests:
         owed, steps = wanted, []
         for lot in own[a]:
@@ -45,14 +45,16 @@ def walked():
                 break
         accepted = owed <= 0
         admitted.append((a, o, wanted / 100, accepted, spent[a] / 100))
-        if accepted:
+        if not accepted:
+            refused.append((a, o, wanted / 100, (wanted - owed) / 100, owed / 100))
+        else:
             spent[a] += wanted
             for lot, before, drawn, left, final in steps:
                 lot["now"] = before - drawn if final else 0
                 lot["status"] = "AVAILABLE" if lot["now"] > 0 else CLOSED
                 lot["legs"].append(before - lot["now"])
                 legs.append((a, o, lot["order"], before / 100, drawn / 100, lot["now"] / 100, left / 100, final))
-    return lots, requests, admitted, legs, own
+    return lots, requests, admitted, legs, own, refused
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +69,10 @@ def test_admission(run, walked):
     assert bag(reports.admit_withdrawals(run).collect()) == bag(walked[2])
 
 
+def test_shortfalls(run, walked):
+    assert bag(reports.refusal_shortfalls(run).collect()) == bag(walked[5])
+
+
 def test_legs(run, walked):
     assert bag(reports.allocate_fifo(run).collect()) == bag(walked[3])
 
@@ -104,7 +110,7 @@ def test_closing_balances_and_status(run, walked):
 
 
 def test_account_statement(run, walked):
-    lots, requests, admitted, _, own = walked
+    lots, requests, admitted, _, own = walked[:5]
     want = {a: [0] * 8 for a in {r[0] for r in [*lots, *requests]}}
     for a, _, amount, status in lots:
         want[a][0] += amount * (status != CLOSED)
