@@ -15,7 +15,8 @@ from lotledger.llm.pair_blocks import pair_blocks
 from lotledger.llm.storage import written
 from lotledger.llm.text_hashes import U64, byte_blocks, mixed, shingle_sets
 
-REGISTERS, BAND = 200, 8  # 25 bands: two sets that share 85 % agree in one with probability 0.9996
+REGISTERS = 200
+MISSED = 0.0005  # share of pairs just at the threshold that may agree in no band
 RATIO = 1.001  # base of the exponential spacing
 TOP = (1 << 16) - 2
 MARGIN = 0.12  # pairs estimated this far below the threshold, over four standard errors, aren't verified
@@ -24,7 +25,7 @@ BLOCK = 2_000_000  # shingles that one side of a comparison holds
 _odd = mixed(np.arange(1, REGISTERS + 1, dtype=U64))
 _FACTORS = ((_odd >> U64(32)).astype(np.uint32) | np.uint32(1))[:, None]
 _SHIFTS = (_odd & U64(0xFFFFFFFF)).astype(np.uint32)[:, None]
-_MIX = (mixed(np.arange(REGISTERS, dtype=U64) + U64(77)) | U64(1)).reshape(-1, BAND)
+_MIX = mixed(np.arange(REGISTERS, dtype=U64) + U64(77)) | U64(1)
 #: Smallest hash (of 32 bits) at which a register still has its value: registers by bisection.
 _EDGES = -np.expm1(-(RATIO ** -np.arange(0.0, 40_000.0)))[::-1] * 2.0**32
 
@@ -58,7 +59,20 @@ def estimate(one: np.ndarray, n_one: int, others: np.ndarray, n_others: np.ndarr
     return grid[likely.argmax(0), np.arange(len(u))]
 
 
-def _sketches(words: int):
+def band_width(percent: int) -> int:
+    """Registers a band: the most with which sets that share `percent` per cent agree in one, but for MISSED of them.
+
+    Below 4 % even single registers miss more.
+    """
+    missed = lambda width: (1 - (percent / 100) ** width) ** (REGISTERS // width)
+    return max((width for width in range(1, REGISTERS + 1) if missed(width) <= MISSED), default=1)
+
+
+def _sketches(words: int, percent: int):
+    width = band_width(percent)
+    count = REGISTERS // width
+    mix = _MIX[: count * width].reshape(count, width)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id")
@@ -67,8 +81,9 @@ def _sketches(words: int):
                 sizes = [len(own) for own in sets]
                 keys = [(int(own.sum()) ^ (len(own) << 40)) - (1 << 63) if len(own) else None for own in sets]
                 some = [registers(own) for own in sets if len(own)]
-                bands = mixed((np.array(some, U64).reshape(-1, REGISTERS // BAND, BAND) * _MIX).sum(2)).view(np.int64)
-                ends = np.cumsum([0] + [REGISTERS // BAND * (n > 0) for n in sizes], dtype=np.int32)
+                bands = np.array(some, U64).reshape(-1, REGISTERS)[:, : count * width].reshape(-1, count, width)
+                bands = mixed((bands * mix).sum(2)).view(np.int64)
+                ends = np.cumsum([0] + [count * (n > 0) for n in sizes], dtype=np.int32)
                 bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel()))
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(row, len(sizes)), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), bands],
@@ -124,7 +139,7 @@ def near_documents(docs: DataFrame, percent: int = 85, words: int = 5) -> DataFr
     same documents count once, and a bucket with over BLOCK shingles is compared in pairs of blocks.
     """
     text = docs.select("doc_id", "text")
-    sketched = written(text.mapInArrow(_sketches(words), "doc_id long, n_shingles long, set_key long, bands array<long>"))
+    sketched = written(text.mapInArrow(_sketches(words, percent), "doc_id long, n_shingles long, set_key long, bands array<long>"))
     alike = sketched.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("a"), F.first("bands").alias("bands"), F.count("*").alias("n"))
     alike = written(alike)
     members = alike.select(F.col("a").alias("doc_id"), "n_shingles", F.xxhash64("a").alias("spread"), F.posexplode("bands").alias("band", "key")).withColumn(

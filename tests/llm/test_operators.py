@@ -103,6 +103,18 @@ def test_near_documents(docs, nothing, texts):
     assert near_documents.near_documents(nothing).count() == 0
 
 
+def test_near_documents_just_at_a_lower_threshold(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(0, 3_000, 2):
+        own = [str(rng.randrange(10**9)) for _ in range(54)]
+        # 45 shingles each, of which 40 are shared: 80 % of the union.
+        rows += [(i, " ".join(own[:49])), (i + 1, " ".join(own[:44] + own[49:]))]
+    found = near_documents.near_documents(spark.createDataFrame(rows, "doc_id long, text string"), percent=80).collect()
+    assert sum(r.component_id != r.doc_id // 2 * 2 for r in found) <= 1
+    assert near_documents.band_width(85) == 8
+
+
 def test_register_estimate_follows_similarity():
     rng = np.random.default_rng(1)
     pool = np.sort(rng.integers(0, 1 << 63, 3_000).astype(np.uint64))
