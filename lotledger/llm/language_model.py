@@ -8,6 +8,7 @@ word, and chunks exchange packed columns with the buckets, so nothing holds the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ DISCOUNTED = 5  # counts up to this one are discounted
 CHUNK_BYTES = 24 << 20
 BUCKET_BYTES = 32 << 20
 PARTS = 64  # parts that the successors of a very frequent word are dealt out to
-FREQUENT = 500_000  # occurrences from which a word is very frequent
+FREQUENT = 500_000  # occurrences from which a word is very frequent; this decides where its pairs lie, not what they score
 ADDED = 0.1
 
 
@@ -108,9 +109,8 @@ def _count_words(table: pa.Table) -> pa.Table:
     distinct, number = np.unique(words, return_inverse=True)
     counts = np.bincount(number, learned, len(distinct)).astype(np.int64)
     often = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-    # What each part of the vocabulary holds of every low count, and of all others together.
-    low = np.minimum(counts, DISCOUNTED + 1)
-    mass = np.bincount(_part_of(distinct, counts) * (DISCOUNTED + 2) + low, counts, PARTS * (DISCOUNTED + 2)).astype(np.int64)
+    # Occurrences of the words of every low count, and of all others together.
+    mass = np.bincount(np.minimum(counts, DISCOUNTED + 1), counts, DISCOUNTED + 2).astype(np.int64)
     ends = np.cumsum([r["n"] for r in rows])
     return pa.table({
         "chunk": pa.array([r["chunk"] for r in rows], pa.int64()), "bucket": pa.array([r["bucket"] for r in rows], pa.int32()),
@@ -128,11 +128,9 @@ class Unigrams:
         self.total, self.known = int(mass.sum()), int(often[1:].sum())
         self.discounts = good_turing(often)
         kept = np.append(self.discounts, 1.0)
-        left = self.total - float((mass.sum(0) * kept).sum())
+        left = self.total - float((mass * kept).sum())
         self.scale = self.total + (left <= 0)  # without any low count, one more occurrence makes room
         self.unknown = max(left, 1.0 if left <= 0 else 0.0) / max(self.scale, 1)
-        self.parts = (mass * kept).sum(1) / max(self.scale, 1)
-        self.parts[0] += self.unknown
 
     def probability(self, counts: np.ndarray) -> np.ndarray:
         kept = np.where(counts <= DISCOUNTED, self.discounts[np.minimum(counts, DISCOUNTED)], 1.0)
@@ -143,7 +141,7 @@ PAIRS = "bucket int, chunk long, n long, n_tokens long, first binary, second bin
 PAIR_KINDS = {"first": U64, "second": U64, "first_count": np.int64, "second_count": np.int64, "learned": np.uint32, "times": np.uint32}
 
 
-def _ask_pairs(buckets: int, unigrams: Unigrams):
+def _ask_pairs(buckets: int, unigrams: Unigrams, frequent: int):
     """With the counts of its words, a chunk scores the base model and sends its distinct word pairs to their buckets."""
 
     def ask(chunks: pa.Table, answers: pa.Table) -> pa.Table:
@@ -167,7 +165,7 @@ def _ask_pairs(buckets: int, unigrams: Unigrams):
             # A very frequent first word is taken apart by the second one.
             part = _part_of(words, counts)
             where = word_bucket[before]
-            hot = counts[before] > FREQUENT
+            hot = counts[before] > frequent
             where[hot] = (where[hot] + part[tokens[hot]]) % buckets
             order = np.lexsort((before * len(words) + tokens, where))
             before, after, doc, where = before[order], tokens[order], doc[order], where[order]
@@ -190,80 +188,154 @@ def _ask_pairs(buckets: int, unigrams: Unigrams):
 PAIR_SCHEMA = pa.schema([(n, {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<double>": pa.list_(pa.float64())}[k]) for n, k in (x.split() for x in PAIRS.split(", "))])
 
 
-def katz(first: np.ndarray, second_probability: np.ndarray, first_count: np.ndarray, share: np.ndarray, pair_count: np.ndarray, split: np.ndarray) -> np.ndarray:
-    """log10 probability of the second word after the first, for distinct pairs sorted by `first`.
+class Successors(NamedTuple):
+    """What is known of the words after some first words: all of it, or what one bucket holds."""
 
-    A pair seen in training has its discounted relative frequency. The others share what that leaves
-    in proportion to their word probabilities, so the probabilities after each word sum to 1.
-    `split` marks firsts whose successors were taken apart: these get the part's relative frequency
-    and word probabilities within the part, whose own probability is `share`.
+    few: np.ndarray  # (first words x DISCOUNTED) successors seen once, twice and so on
+    total: np.ndarray  # occurrences of all successors
+    lower: np.ndarray  # summed word probability of the successors seen
+
+
+def successors(heads: np.ndarray, pair_count: np.ndarray, second_probability: np.ndarray) -> Successors:
+    """Sums over distinct pairs sorted by first word; `heads` is where each first word begins."""
+    few = [np.add.reduceat((pair_count == r).astype(np.int64), heads) for r in range(1, DISCOUNTED + 1)]
+    return Successors(np.array(few).T, np.add.reduceat(pair_count, heads), np.add.reduceat(np.where(pair_count > 0, second_probability, 0.0), heads))
+
+
+def back_off(after: Successors, discounts: np.ndarray) -> np.ndarray:
+    """Katz's weight of each first word: times its own probability, a successor not seen in training gets its share.
+
+    These successors share what the discounts leave, so the probabilities after each word sum to 1.
+    Where nothing was discounted, one more occurrence makes room.
+    """
+    left = after.few @ (np.arange(1, DISCOUNTED + 1) * (1 - discounts[1:]))
+    more = after.few.sum(1) == 0
+    return (left + more) / (after.total + more) / np.maximum(1 - after.lower, 1e-12)
+
+
+def _count_pairs(unigrams: Unigrams, frequent: int):
+    """Add up a bucket's pairs, and score all but what depends on other buckets.
+
+    That is the discounts, the back-off weights and, for a very frequent first word, whether any of
+    its successors was discounted. For these, documents name the first words concerned.
     """
-    heads = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
-    number = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(first))))
-    seen = pair_count > 0
-    discounts = good_turing(np.bincount(np.minimum(pair_count, DISCOUNTED + 2), minlength=DISCOUNTED + 3))
-    kept = pair_count * np.where(pair_count <= DISCOUNTED, discounts[np.minimum(pair_count, DISCOUNTED)], 1.0)
-    total = np.add.reduceat(pair_count, heads).astype(float)
-    part = np.where(split, (total[number] + 1) / (first_count + PARTS), 1.0)
-    left = total - np.add.reduceat(kept, heads)
-    more = (left <= 1e-9).astype(float)  # nothing was discounted: one more occurrence makes room
-    left, total = left + more, total + more
-    lower = second_probability / share
-    rest = 1 - np.add.reduceat(np.where(seen, lower, 0.0), heads)
-    alpha = left / total / np.maximum(rest, 1e-12)
-    value = np.where(seen, kept / total[number], alpha[number] * lower)
-    return np.log10(np.maximum(value * part, 1e-300))
-
-
-def _score_pairs(unigrams: Unigrams):
-    def score(table: pa.Table) -> pa.Table:
+
+    def count(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        done = [r for r in rows if r["doc_ids"] is not None]
+        out = [{k: r[k] for k in ("chunk", "doc_ids", "n_of", "known", "base")} for r in rows if r["doc_ids"] is not None]
         rows = [r for r in rows if r["doc_ids"] is None]
-        out = {k: [] for k in ("chunk", "place", "doc_id", "n_tokens", "n_known", "base_score", "score")}
-        for r in done:
-            n = len(r["doc_ids"])
-            for k, v in {"chunk": [r["chunk"]] * n, "place": range(n), "doc_id": r["doc_ids"], "n_tokens": r["n_of"], "n_known": r["known"], "base_score": r["base"], "score": [0.0] * n}.items():
-                out[k].extend(v)
-        parts = [pa.table({k: pa.array(v, SCORE_SCHEMA.field(k).type) for k, v in out.items()})]
         if rows:
             read = {k: np.concatenate([_unpacked(r[k], kind, r["n"]) for r in rows]) for k, kind in PAIR_KINDS.items()}
-            frequent = read["first_count"] > FREQUENT
-            part = _part_of(read["second"], read["second_count"])
-            first = np.where(frequent, read["first"] + mixed(part.astype(U64) + U64(1)), read["first"])
-            order = np.lexsort((read["second"], first))
-            new = np.flatnonzero(np.append(True, (np.diff(first[order]) != 0) | (np.diff(read["second"][order]) != 0)))
+            order = np.lexsort((read["second"], read["first"]))
+            new = np.flatnonzero(np.append(True, (np.diff(read["first"][order]) != 0) | (np.diff(read["second"][order]) != 0)))
             one = order[new]
-            counts = np.add.reduceat(read["learned"][order].astype(np.int64), new)
-            logs = katz(first[one], unigrams.probability(read["second_count"][one]), read["first_count"][one], np.where(frequent[one], unigrams.parts[part[one]], 1.0), counts, frequent[one])
-            each = np.empty(len(order))
-            each[order] = np.repeat(logs, np.diff(np.append(new, len(order))))
+            first, counts = read["first"][one], np.add.reduceat(read["learned"][order].astype(np.int64), new)
+            heads = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
+            number = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(first))))
+            lower = unigrams.probability(read["second_count"][one])
+            after = successors(heads, counts, lower)
+            apart = read["first_count"][one[heads]] > frequent
+            none_low = after.few.sum(1) == 0
+            # All occurrences of a very frequent word are followed by a word, so its count is their total.
+            total = np.where(apart, read["first_count"][one[heads]], after.total + none_low)
+            seen = counts > 0
+            value = np.log10(np.where(seen, counts / np.maximum(total[number], 1), np.maximum(lower, 1e-300)))
+            spread = lambda x: _spread(x, order, new)
+            each, low, head = spread(value), spread(np.where(counts <= DISCOUNTED, counts, 0)), spread(number)
+            waits = spread(np.where(seen, 2 * (apart & none_low)[number], 1))
             at = 0
             for r in rows:
-                times = read["times"][at : at + r["n"]]
-                docs = _unpacked(r["docs"], np.uint32, r["n_tokens"])
-                sums = np.bincount(docs, np.repeat(each[at : at + r["n"]], times))
-                some = np.unique(docs)
-                parts.append(pa.table({"chunk": pa.array(np.full(len(some), r["chunk"])), "place": pa.array(some.astype(np.int64)), "score": pa.array(sums[some])}))
+                own, times = slice(at, at + r["n"]), _of_tokens(read["times"][at : at + r["n"]])
+                docs = _unpacked(r["docs"], np.uint32, r["n_tokens"]).astype(np.int64)
+                size = int(docs.max()) + 1
+                lows = np.bincount(docs * (DISCOUNTED + 1) + times(low[own]), minlength=size * (DISCOUNTED + 1))
+                kind = times(waits[own])
+                open_ = kind > 0
+                asked, which = np.unique(times(head[own])[open_], return_inverse=True)
+                out.append({
+                    "chunk": r["chunk"], "size": size, "n_open": int(open_.sum()), "n_heads": len(asked),
+                    "sums": _packed(np.bincount(docs, times(each[own]), size)), "lows": _packed(lows.astype(np.uint32)),
+                    "open_docs": _packed(docs[open_].astype(np.uint32)), "open_heads": _packed(which.astype(np.uint32)), "open_kinds": _packed(kind[open_].astype(np.uint8)),
+                    "apart": _packed(np.where(apart, first[heads], U64(0))[asked]), "few": _packed(after.few[asked].astype(np.uint32).ravel()),
+                    "total": _packed(after.total[asked]), "lower": _packed(after.lower[asked]),
+                })
                 at += r["n"]
-        return pa.concat_tables(parts, promote_options="default").select(SCORE_SCHEMA.names).cast(SCORE_SCHEMA)
+            out[-1]["often"] = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3).tolist()
+            out[-1]["frequent"] = [
+                {"word": w, "few": f, "total": t, "lower": p}
+                for w, f, t, p in zip(first[heads][apart].view(np.int64).tolist(), after.few[apart].tolist(), after.total[apart].tolist(), after.lower[apart].tolist(), strict=True)
+            ]
+        return pa.Table.from_pylist([{k: r.get(k) for k in COUNTED.names} for r in out], COUNTED)
+
+    return count
+
 
-    return score
+def _spread(x: np.ndarray, order: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Values of distinct pairs, given back to all rows of `order` that hold them."""
+    out = np.empty(len(order), x.dtype)
+    out[order] = np.repeat(x, np.diff(np.append(new, len(order))))
+    return out
 
 
-SCORE_SCHEMA = pa.schema([(k, pa.int64()) for k in ("chunk", "place", "doc_id", "n_tokens", "n_known")] + [("base_score", pa.float64()), ("score", pa.float64())])
+def _of_tokens(times: np.ndarray):
+    return lambda x: np.repeat(x, times)
 
 
-def katz_scores(docs: DataFrame, trains: Column) -> DataFrame:
+_FREQUENT = "array<struct<word: bigint, few: array<bigint>, total: bigint, lower: double>>"
+_BINARY = ("sums", "lows", "open_docs", "open_heads", "open_kinds", "apart", "few", "total", "lower")
+COUNTED = pa.schema([
+    *((k, pa.int64()) for k in ("chunk", "size", "n_open", "n_heads")), *((k, pa.binary()) for k in _BINARY),
+    *((k, pa.list_(pa.int64())) for k in ("doc_ids", "n_of", "known", "often")), ("base", pa.list_(pa.float64())),
+    ("frequent", pa.list_(pa.struct([("word", pa.int64()), ("few", pa.list_(pa.int64())), ("total", pa.int64()), ("lower", pa.float64())]))),
+])
+COUNTED_DDL = ", ".join([
+    *(f"{k} long" for k in ("chunk", "size", "n_open", "n_heads")), *(f"{k} binary" for k in _BINARY),
+    *(f"{k} array<long>" for k in ("doc_ids", "n_of", "known", "often")), "base array<double>", f"frequent {_FREQUENT}",
+])
+
+
+def _finish(discounts: np.ndarray, words: np.ndarray, whole: Successors):
+    """Scores of a chunk's documents, given the discounts and all successors of the very frequent `words`, which are sorted."""
+
+    def finish(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        docs = next(r for r in rows if r["doc_ids"] is not None)
+        score = np.zeros(len(docs["doc_ids"]))
+        for r in rows:
+            if r["doc_ids"] is not None:
+                continue
+            n, heads = r["size"], r["n_heads"]
+            lows = _unpacked(r["lows"], np.uint32, n * (DISCOUNTED + 1)).reshape(n, -1)
+            score[:n] += _unpacked(r["sums"], np.float64, n) + lows @ np.log10(discounts)
+            if heads:
+                few = _unpacked(r["few"], np.uint32, heads * DISCOUNTED).reshape(heads, -1).astype(np.int64)
+                after = Successors(few, _unpacked(r["total"], np.int64, heads), _unpacked(r["lower"], np.float64, heads))
+                apart = _unpacked(r["apart"], U64, heads)
+                split = np.flatnonzero(apart)
+                at = np.searchsorted(words, apart[split])
+                for own, full in zip(after, whole, strict=True):
+                    own[split] = full[at]
+                more = after.few.sum(1) == 0
+                weights = np.array([np.log10(back_off(after, discounts)), np.log10(np.maximum(after.total, 1) / np.maximum(after.total + more, 1))])
+                kinds, which = _unpacked(r["open_kinds"], np.uint8, r["n_open"]), _unpacked(r["open_heads"], np.uint32, r["n_open"])
+                score[:n] += np.bincount(_unpacked(r["open_docs"], np.uint32, r["n_open"]), weights[kinds - 1, which], n)
+        return pa.table({"doc_id": pa.array(docs["doc_ids"], pa.int64()), "n_tokens": pa.array(docs["n_of"], pa.int64()), "n_known": pa.array(docs["known"], pa.int64()), "base_score": pa.array(docs["base"], pa.float64()), "score": pa.array(score)})
+
+    return finish
+
+
+def katz_scores(docs: DataFrame, trains: Column, bucket_bytes: int = BUCKET_BYTES, frequent: int = FREQUENT) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of (doc_id, text).
 
     The model learns from all rows for which `trains` holds. Tokens are the words between ASCII white
     space, A-Z in lower case, and one end; a null text has the end alone. base_score is the text's
     log10 probability under word frequencies with ADDED added to each count, score that under the
-    back-off model; words that training hasn't seen count as one unknown word in both.
+    back-off model; words that training hasn't seen count as one unknown word in both. Pairs lie in
+    buckets for about `bucket_bytes` of text, those of words with over `frequent` occurrences in
+    several; scores don't depend on either.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = total // BUCKET_BYTES + 1
+    buckets = total // bucket_bytes + 1
     chunks = written(
         docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains")).mapInArrow(_encode, CHUNK)
         .withColumn("chunk", F.monotonically_increasing_id())
@@ -273,12 +345,15 @@ def katz_scores(docs: DataFrame, trains: Column) -> DataFrame:
         .groupBy("bucket").applyInArrow(_count_words, "chunk long, bucket int, n long, counts binary, often array<long>, mass array<long>")
     )
     add = lambda c, n: F.array(*(F.coalesce(F.sum(F.col(c)[i]), F.lit(0)) for i in range(n)))
-    often, mass = counts.where("often is not null").agg(add("often", DISCOUNTED + 3), add("mass", PARTS * (DISCOUNTED + 2))).first()
-    unigrams = Unigrams(np.array(often), np.array(mass).reshape(PARTS, -1))
-    pairs = chunks.groupBy("chunk").cogroup(counts.select("chunk", "bucket", "n", "counts").groupBy("chunk")).applyInArrow(_ask_pairs(buckets, unigrams), PAIRS)
-    scored = pairs.groupBy("bucket").applyInArrow(
-        _score_pairs(unigrams), "chunk long, place long, doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return scored.groupBy("chunk", "place").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.max("n_known").alias("n_known"),
-        F.max("base_score").alias("base_score"), F.sum("score").alias("score"),
-    ).select("doc_id", "n_tokens", "n_known", F.lit(unigrams.total).cast("long").alias("train_tokens"), "base_score", "score")
+    often, mass = counts.where("often is not null").agg(add("often", DISCOUNTED + 3), add("mass", DISCOUNTED + 2)).first()
+    unigrams = Unigrams(np.array(often), np.array(mass))
+    pairs = chunks.groupBy("chunk").cogroup(counts.select("chunk", "bucket", "n", "counts").groupBy("chunk")).applyInArrow(_ask_pairs(buckets, unigrams, frequent), PAIRS)
+    counted = written(pairs.groupBy("bucket").applyInArrow(_count_pairs(unigrams, frequent), COUNTED_DDL))
+    discounts = good_turing(np.array(counted.where("often is not null").agg(add("often", DISCOUNTED + 3)).first()[0]))
+    split = counted.select(F.explode("frequent").alias("f")).groupBy("f.word").agg(add("f.few", DISCOUNTED).alias("few"), F.sum("f.total").alias("total"), F.sum("f.lower").alias("lower")).collect()
+    split.sort(key=lambda r: r.word % (1 << 64))
+    whole = Successors(np.array([r.few for r in split], np.int64).reshape(-1, DISCOUNTED), np.array([r.total for r in split], np.int64), np.array([r.lower for r in split], float))
+    words = np.array([r.word for r in split], np.int64).view(U64)
+    scored = counted.drop("often", "frequent").groupBy("chunk").applyInArrow(
+        _finish(discounts, words, whole), "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(unigrams.total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -264,15 +264,42 @@ def test_language_model(docs, nothing, texts):
     assert language_model.katz_scores(nothing, trains).count() == 0
 
 
-@pytest.mark.parametrize("split_up", [False, True])
-def test_back_off_probabilities_sum_to_one(split_up):
+@pytest.mark.parametrize("layout", [{}, {"frequent": 20, "bucket_bytes": 5_000}, {"frequent": 0, "bucket_bytes": 50_000}])
+def test_back_off_scores_do_not_depend_on_storage(docs, texts, layout):
+    tokens = {i: ["\n", *split(t), "\n"] for i, t in texts.items()}
+    learned = [own for i, own in tokens.items() if i % 2 == 0]
+    words, pairs = Counter(w for own in learned for w in own[1:]), Counter(p for own in learned for p in zip(own, own[1:]))
+    often = lambda counts: np.bincount(np.minimum(list(counts.values()), 7), minlength=8)
+    kept = lambda n, factors: n * (factors[n] if n <= 5 else 1)
+    one, two = (language_model.good_turing(often(c)) for c in (words, pairs))
+    total = sum(words.values())
+    unknown = 1 - sum(kept(n, one) for n in words.values()) / total
+    lower = lambda w: kept(words[w], one) / total if w in words else unknown
+    after: dict[str, dict[str, int]] = {}
+    for (a, b), n in pairs.items():
+        after.setdefault(a, {})[b] = n
+
+    def probability(a: str, b: str) -> float:
+        seen = after.get(a, {})
+        n = sum(seen.values())
+        more = all(c > 5 for c in seen.values())
+        if b in seen:
+            return kept(seen[b], two) / (n + more)
+        left = n + more - sum(kept(c, two) for c in seen.values())
+        return left / (n + more) / (1 - sum(map(lower, seen))) * lower(b)
+
+    for r in language_model.katz_scores(docs, F.col("doc_id") % 2 == 0, **layout).collect():
+        assert r.score == pytest.approx(sum(math.log10(probability(a, b)) for a, b in zip(tokens[r.doc_id], tokens[r.doc_id][1:])))
+
+
+def test_back_off_probabilities_sum_to_one():
     rng = np.random.default_rng(6)
     lower = rng.dirichlet(np.ones(50))
     counts = np.where(rng.random(50) < 0.4, rng.integers(1, 9, 50), 0)
-    same = lambda x: np.full(50, x)
-    logs = language_model.katz(same(3), lower * 0.25, same(counts.sum()), same(0.25) if split_up else same(0.25), counts, same(split_up))
-    part = (counts.sum() + 1) / (counts.sum() + language_model.PARTS) if split_up else 1
-    assert (10**logs).sum() == pytest.approx(part)
+    discounts = language_model.good_turing(np.bincount(np.minimum(counts, 7), minlength=8))
+    weight = language_model.back_off(language_model.successors(np.array([0]), counts, lower), discounts)[0]
+    kept = counts * np.where(counts <= 5, discounts[np.minimum(counts, 5)], 1)
+    assert np.where(counts > 0, kept / counts.sum(), weight * lower).sum() == pytest.approx(1)
 
 
 def test_components_of_a_path_and_a_star(spark):
