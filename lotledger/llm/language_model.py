@@ -332,7 +332,7 @@ def katz_scores(docs: DataFrame, trains: Column, bucket_bytes: int = BUCKET_BYTE
     log10 probability under word frequencies with ADDED added to each count, score that under the
     back-off model; words that training hasn't seen count as one unknown word in both. Pairs lie in
     buckets for about `bucket_bytes` of text, those of words with over `frequent` occurrences in
-    several; scores don't depend on either.
+    several; scores don't depend on either, as discounts are taken from the counts of all buckets.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // bucket_bytes + 1

@@ -264,7 +264,7 @@ def test_language_model(docs, nothing, texts):
     assert language_model.katz_scores(nothing, trains).count() == 0
 
 
-@pytest.mark.parametrize("layout", [{}, {"frequent": 20, "bucket_bytes": 5_000}, {"frequent": 0, "bucket_bytes": 50_000}])
+@pytest.mark.parametrize("layout", [{}, {"bucket_bytes": 5_000}, {"frequent": 20, "bucket_bytes": 5_000}, {"frequent": 0, "bucket_bytes": 50_000}])
 def test_back_off_scores_do_not_depend_on_storage(docs, texts, layout):
     tokens = {i: ["\n", *split(t), "\n"] for i, t in texts.items()}
     learned = [own for i, own in tokens.items() if i % 2 == 0]
