@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FIT_PAGES = 300  # pages whose text the training pages are made of, at most
+FIT_BLOCKS = 200  # blocks of each of them, at most, from all over the page
+FIT_LENGTH = 20_000  # characters at the end of a block; features don't tell longer ones apart
 WIDTH = 1 << 12  # hashed features
 BODY, BOILERPLATE = 1, 0
 
@@ -243,14 +245,34 @@ def extract(html: str, weights: np.ndarray, moves: np.ndarray) -> str:
     return "\n".join(b.text for b, label in zip(blocks, labels, strict=True) if label == BODY)
 
 
+def _some_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of blocks of each page that has any, after reading the whole page."""
+    for batch in batches:
+        for place, html in zip(batch.column("place").to_pylist(), batch.column("html"), strict=True):
+            if blocks := leaf_blocks(html.as_py()):
+                texts = [b.text[-FIT_LENGTH:].strip() for b in blocks[:: -(-len(blocks) // FIT_BLOCKS)]]
+                yield pa.RecordBatch.from_arrays([pa.array([place], pa.int64()), pa.array([texts], pa.list_(pa.string()))], ["place", "texts"])
+
+
+def sample_texts(pages: DataFrame) -> list[str]:
+    """Block texts of at most FIT_PAGES pages; none only if no page holds text."""
+    full = pages.where(F.length("html") > 0).select(F.xxhash64("page_id", F.length("html")).alias("place"), "html")
+    last = full.select("place").orderBy("place").limit(FIT_PAGES).agg(F.max("place")).first()[0]
+    if last is None:
+        return []
+    for some in (full.where(F.col("place") <= last), full.where(F.col("place") > last)):
+        if found := some.mapInArrow(_some_blocks, "place long, texts array<string>").limit(FIT_PAGES).collect():
+            return [text for row in sorted(found) for text in row.texts]
+    return []
+
+
 def main_texts(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of (page_id, url, html).
 
     The model is fitted on training pages in varied layouts, whose texts come from at most FIT_PAGES
     of the given pages. A null or empty page has an empty text, and so has every page if none holds text.
     """
-    sample = pages.where(F.length("html") > 0).orderBy(F.xxhash64("page_id", F.length("html"))).select(F.substring("html", 1, 20_000)).limit(FIT_PAGES).collect()
-    texts = [b.text for r in sample for b in leaf_blocks(r[0])]
+    texts = sample_texts(pages)
     if not texts:
         return pages.select("page_id", "url", F.lit("").alias("text"), F.lit(0).cast("long").alias("n_chars"))
     weights, moves = train(training_pages(texts))

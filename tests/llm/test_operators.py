@@ -248,6 +248,16 @@ def test_main_text_of_pages(spark):
     assert found[3].text == found[4].text == "" and len(found) == 5
 
 
+def test_pages_with_long_scripts_before_their_text(spark):
+    page = f"<html><head><script>{'x = 1; ' * 5_000}</script></head><body><nav><a href='/'>Home</a></nav><article>{{}}</article></body></html>"
+    story = "".join(f"<p>Sentence number {i} of the story is long enough to read.</p>" for i in range(4))
+    frame = spark.createDataFrame([(i, "a", page.format(story)) for i in range(3)], "page_id long, url string, html string")
+    assert all("Sentence number 2" in r.text for r in html_extraction.main_texts(frame).collect())
+    # More pages without text than are sampled, and one with text.
+    rows = [(i, "a", "<p></p>") for i in range(html_extraction.FIT_PAGES + 50)]
+    assert html_extraction.sample_texts(spark.createDataFrame([*rows, (999, "a", "<p>Some text</p>")], frame.schema)) == ["Some text"]
+
+
 def test_language_model(docs, nothing, texts):
     trains = F.col("doc_id") % 2 == 0
     tokens = {i: [*split(t), "\n"] for i, t in texts.items()}
