@@ -28,13 +28,12 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
         "vec_id", F.transform("v", lambda x: x / F.col("norm")).alias("v"))
 
 
-def learn_codes(sample: np.ndarray, rotations: int, steps: int = 30) -> np.ndarray:
+def learn_codes(sample: np.ndarray, rotations: int, rng: np.random.Generator, steps: int = 30) -> np.ndarray:
     """Projections (dimensions x bits) whose signs are balanced binary codes.
 
     Each rotation R starts at random and then alternates between the codes B = sign(XR) and the R
     that brings XR closest to B, which is the orthogonal Procrustes solution.
     """
-    rng = np.random.default_rng(0)
     dims = sample.shape[1]
     parts = []
     for _ in range(rotations):
@@ -46,17 +45,44 @@ def learn_codes(sample: np.ndarray, rotations: int, steps: int = 30) -> np.ndarr
     return np.hstack(parts)
 
 
-def plan_tables(rows: int, dims: int, threshold: float) -> tuple[int, int, int]:
-    """(bits a table key, tables, rotations) for `rows` vectors.
+def threshold_pairs(sample: np.ndarray, threshold: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of unit vectors with a cosine of `threshold`: sampled ones, turned towards one another or in any direction."""
+    pairs = []
+    for towards in (np.roll(sample, 1, 0), np.random.default_rng(1).standard_normal(sample.shape)):
+        across = towards - (towards * sample).sum(1, keepdims=True) * sample
+        length = np.linalg.norm(across, axis=1, keepdims=True)
+        some = length[:, 0] > 1e-6
+        if some.any():
+            pairs.append((sample[some], threshold * sample[some] + math.sqrt(1 - threshold**2) * across[some] / length[some]))
+    return pairs
+
+
+def fit_tables(sample: np.ndarray, rows: int, threshold: float) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """(centre, projections, bits a table key, tables) for `rows` vectors like those of the sample.
 
     Keys grow with the logarithm of the rows, so buckets of unrelated vectors keep their size. Two
-    vectors at the threshold differ in a bit with probability angle/pi, which gives the number of
-    tables that misses no more than MISSED of such pairs.
+    vectors at the threshold differ in a bit with probability angle/pi, which gives the least number
+    of tables. Centring widens the angle if all vectors share a direction, so tables are added until
+    the codes miss no more than MISSED of pairs built at the threshold. If that takes over twice as
+    many, keys get shorter; without any bits, all vectors are compared.
     """
-    bits = max(8, math.ceil(math.log2(max(rows, 1) / 16)))
-    match = (1 - math.acos(threshold) / math.pi) ** bits
-    tables = math.ceil(math.log(MISSED) / math.log(1 - match))
-    return bits, tables, math.ceil(tables * bits / dims)
+    centre, rng, dims = sample.mean(0), np.random.default_rng(0), sample.shape[1]
+    pairs = threshold_pairs(sample[:4_000], threshold)
+    codes, longest = np.empty((dims, 0)), max(8, math.ceil(math.log2(max(rows, 1) / 16)))
+    least = lambda bits: math.ceil(math.log(MISSED) / math.log(1 - (1 - math.acos(threshold) / math.pi) ** bits))
+    for bits in range(longest, 0, -1):
+        tables = least(bits)
+        while tables <= 2 * least(longest):
+            if lacking := max(0, math.ceil(tables * bits / dims) - codes.shape[1] // dims):
+                codes = np.hstack([codes, learn_codes(sample - centre, lacking, rng)])
+            signs = lambda x: ((x - centre) @ codes[:, : tables * bits] > 0).reshape(len(x), tables, bits)
+            missed = max((1 - (signs(a) == signs(b)).all(2).any(1).mean() for a, b in pairs), default=0.0)
+            if missed <= MISSED:
+                return centre, codes, bits, tables
+            if missed == 1:
+                break
+            tables = max(tables + 1, math.ceil(tables * math.log(MISSED) / math.log(missed)))
+    return centre, np.empty((dims, 0)), 0, 1
 
 
 def link_block(ids: np.ndarray, keys: np.ndarray, vectors: np.ndarray, own: np.ndarray, left: int, right: int, table: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -95,9 +121,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     if not total:
         return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sample = np.array([r.v for r in units.orderBy(F.xxhash64("vec_id")).limit(FIT_SAMPLE).collect()])
-    centre = sample.mean(0)
-    bits, tables, rotations = plan_tables(total, sample.shape[1], threshold)
-    codes = learn_codes(sample - centre, rotations)
+    centre, codes, bits, tables = fit_tables(sample, total, threshold)
     weights = 1 << np.arange(bits, dtype=np.int64)
 
     def index(batches):

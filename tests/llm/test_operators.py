@@ -142,6 +142,18 @@ def test_near_vectors(spark):
     assert near_vectors.near_vectors(frame.where("false")).count() == 0
 
 
+def test_near_vectors_that_share_a_direction(spark):
+    rng = np.random.default_rng(7)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one = unit(unit(rng.standard_normal((2_000, 64))) + np.eye(64)[0])
+    across = rng.standard_normal(one.shape)
+    across = unit(across - (across * one).sum(1, keepdims=True) * one)
+    both = np.hstack([one, 0.905 * one + math.sqrt(1 - 0.905**2) * across]).reshape(-1, 64)
+    frame = spark.createDataFrame(list(enumerate(both.tolist())), "vec_id long, embedding array<double>")
+    links = (both @ both.T >= 0.9).sum() - len(both)
+    assert near_vectors.near_vectors(frame).agg(F.sum("n_links")).first()[0] >= 0.965 * links >= 3_800
+
+
 def test_pieces_match_exhaustive_search_and_round_trip(docs, texts):
     codec = piece_codec.PieceCodec(piece_codec.default_model())
     rng = random.Random(3)
