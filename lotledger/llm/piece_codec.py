@@ -1,4 +1,4 @@
-"""SentencePiece ids for whole texts by a streaming Viterbi search, and back."""
+"""Ids of a SentencePiece vocabulary for whole texts by a streaming Viterbi search, and back."""
 
 from __future__ import annotations
 
@@ -17,6 +17,9 @@ NEVER = float("-inf")
 class PieceCodec:
     """Segments text into the vocabulary's pieces with the highest total score.
 
+    That is how a unigram model encodes. A merge (BPE) model's own encoder joins pieces by rank
+    instead, so many words get other ids here than from it; they decode to the same text.
+
     Works on models without text normalisation. A character that no piece has becomes its UTF-8
     byte pieces, at a score ten below that of any piece.
     """

@@ -50,7 +50,7 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's SentencePiece ids, and whether they decode to the same text."""
+    """Every document's ids in a SentencePiece vocabulary, and whether they decode to the same text."""
     return piece_codec.encode_documents(_table(spark, tables_dir, "documents"), piece_codec.default_model())
 
 
