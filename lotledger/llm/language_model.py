@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.llm.number_columns import packed, unpacked
 from lotledger.llm.storage import written
 from lotledger.llm.text_hashes import U64, byte_blocks, mixed, word_hashes
 
@@ -40,18 +41,6 @@ def good_turing(counts: np.ndarray) -> np.ndarray:
     return np.append(1.0, np.where((d > 0.01) & (d < 1), d, (r - 0.5) / r))
 
 
-def _packed(x: np.ndarray) -> bytes:
-    """Compressed numbers, all their first bytes before all second ones: the high bytes of small numbers take no room then."""
-    return pa.compress(x.view(np.uint8).reshape(len(x), -1).T.tobytes(), "zstd", asbytes=True) if len(x) else b""
-
-
-def _unpacked(data: bytes, kind, n: int) -> np.ndarray:
-    if not n:
-        return np.empty(0, kind)
-    size = np.dtype(kind).itemsize
-    return np.frombuffer(pa.decompress(data, n * size, "zstd"), np.uint8).reshape(size, n).T.copy().view(kind)[:, 0]
-
-
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chunks of documents: token numbers, the number of tokens of each document, and the words that the numbers stand for."""
     for batch in batches:
@@ -69,7 +58,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 pa.array([ids.slice(row, docs).to_pylist()], pa.list_(pa.int64())), pa.array([trains[row : row + docs].tolist()], pa.list_(pa.bool_())),
                 pa.array([lengths.tolist()], pa.list_(pa.int64())), pa.array([len(words)], pa.int64()),
-                *(pa.array([_packed(x)], pa.binary()) for x in (numbers.astype(np.uint32), words, learned.astype(np.uint32))),
+                *(pa.array([packed(x)], pa.binary()) for x in (numbers.astype(np.uint32), words, learned.astype(np.uint32))),
             ], ["doc_ids", "trains", "lengths", "n_words", "tokens", "words", "learned"])
 
 
@@ -89,11 +78,11 @@ def _ask_counts(buckets: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                words, learned = _unpacked(row["words"], U64, row["n_words"]), _unpacked(row["learned"], np.uint32, row["n_words"])
+                words, learned = unpacked(row["words"], U64, row["n_words"]), unpacked(row["learned"], np.uint32, row["n_words"])
                 bucket = _bucket_of(words, buckets)
                 for b in np.unique(bucket).tolist():
                     own = bucket == b
-                    yield pa.RecordBatch.from_pydict({"bucket": [b], "chunk": [row["chunk"]], "n": [int(own.sum())], "words": [_packed(words[own])], "learned": [_packed(learned[own])]}, COUNTS)
+                    yield pa.RecordBatch.from_pydict({"bucket": [b], "chunk": [row["chunk"]], "n": [int(own.sum())], "words": [packed(words[own])], "learned": [packed(learned[own])]}, COUNTS)
 
     return ask
 
@@ -104,8 +93,8 @@ COUNTS = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("n", pa.int6
 def _count_words(table: pa.Table) -> pa.Table:
     """Answer each chunk with the corpus counts of its words; the first answer also carries the bucket's totals."""
     rows = table.to_pylist()
-    words = np.concatenate([_unpacked(r["words"], U64, r["n"]) for r in rows])
-    learned = np.concatenate([_unpacked(r["learned"], np.uint32, r["n"]) for r in rows])
+    words = np.concatenate([unpacked(r["words"], U64, r["n"]) for r in rows])
+    learned = np.concatenate([unpacked(r["learned"], np.uint32, r["n"]) for r in rows])
     distinct, number = np.unique(words, return_inverse=True)
     counts = np.bincount(number, learned, len(distinct)).astype(np.int64)
     often = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
@@ -115,7 +104,7 @@ def _count_words(table: pa.Table) -> pa.Table:
     return pa.table({
         "chunk": pa.array([r["chunk"] for r in rows], pa.int64()), "bucket": pa.array([r["bucket"] for r in rows], pa.int32()),
         "n": pa.array([r["n"] for r in rows], pa.int64()),
-        "counts": pa.array([_packed(counts[number[e - r["n"] : e]]) for r, e in zip(rows, ends.tolist(), strict=True)], pa.binary()),
+        "counts": pa.array([packed(counts[number[e - r["n"] : e]]) for r, e in zip(rows, ends.tolist(), strict=True)], pa.binary()),
         "often": pa.array([often.tolist()] + [None] * (len(rows) - 1), pa.list_(pa.int64())),
         "mass": pa.array([mass.tolist()] + [None] * (len(rows) - 1), pa.list_(pa.int64())),
     })
@@ -148,11 +137,11 @@ def _ask_pairs(buckets: int, unigrams: Unigrams, frequent: int):
         names = [x.split()[0] for x in PAIRS.split(", ")]
         out: list[dict] = []
         for row in chunks.to_pylist():
-            words = _unpacked(row["words"], U64, row["n_words"])
-            tokens = _unpacked(row["tokens"], np.uint32, sum(row["lengths"])).astype(np.int64)
+            words = unpacked(row["words"], U64, row["n_words"])
+            tokens = unpacked(row["tokens"], np.uint32, sum(row["lengths"])).astype(np.int64)
             counts, word_bucket = np.zeros(len(words), np.int64), _bucket_of(words, buckets)
             for answer in answers.to_pylist():
-                counts[word_bucket == answer["bucket"]] = _unpacked(answer["counts"], np.int64, answer["n"])
+                counts[word_bucket == answer["bucket"]] = unpacked(answer["counts"], np.int64, answer["n"])
             lengths = np.array(row["lengths"])
             ends = np.cumsum(lengths)
             base = np.log10((counts + ADDED) / (unigrams.total + ADDED * (unigrams.known + 1)))
@@ -178,8 +167,8 @@ def _ask_pairs(buckets: int, unigrams: Unigrams, frequent: int):
             token_cuts = np.append(firsts[cuts], len(order))
             for at, (a, b) in enumerate(zip(cuts.tolist(), np.append(cuts[1:], len(place)).tolist(), strict=True)):
                 columns = {"first": words[h[a:b]], "second": words[w[a:b]], "first_count": counts[h[a:b]], "second_count": counts[w[a:b]], "learned": learned[a:b], "times": times[a:b]}
-                packed = {k: _packed(v.astype(PAIR_KINDS[k])) for k, v in columns.items()}
-                out.append({"bucket": int(place[a]), "chunk": row["chunk"], "n": b - a, "n_tokens": int(token_cuts[at + 1] - token_cuts[at]), "docs": _packed(doc[token_cuts[at] : token_cuts[at + 1]]), **packed})
+                small = {k: packed(v.astype(PAIR_KINDS[k])) for k, v in columns.items()}
+                out.append({"bucket": int(place[a]), "chunk": row["chunk"], "n": b - a, "n_tokens": int(token_cuts[at + 1] - token_cuts[at]), "docs": packed(doc[token_cuts[at] : token_cuts[at + 1]]), **small})
         return pa.Table.from_pylist([{k: r.get(k) for k in names} for r in out], PAIR_SCHEMA)
 
     return ask
@@ -225,7 +214,7 @@ def _count_pairs(unigrams: Unigrams, frequent: int):
         out = [{k: r[k] for k in ("chunk", "doc_ids", "n_of", "known", "base")} for r in rows if r["doc_ids"] is not None]
         rows = [r for r in rows if r["doc_ids"] is None]
         if rows:
-            read = {k: np.concatenate([_unpacked(r[k], kind, r["n"]) for r in rows]) for k, kind in PAIR_KINDS.items()}
+            read = {k: np.concatenate([unpacked(r[k], kind, r["n"]) for r in rows]) for k, kind in PAIR_KINDS.items()}
             order = np.lexsort((read["second"], read["first"]))
             new = np.flatnonzero(np.append(True, (np.diff(read["first"][order]) != 0) | (np.diff(read["second"][order]) != 0)))
             one = order[new]
@@ -246,7 +235,7 @@ def _count_pairs(unigrams: Unigrams, frequent: int):
             at = 0
             for r in rows:
                 own, times = slice(at, at + r["n"]), _of_tokens(read["times"][at : at + r["n"]])
-                docs = _unpacked(r["docs"], np.uint32, r["n_tokens"]).astype(np.int64)
+                docs = unpacked(r["docs"], np.uint32, r["n_tokens"]).astype(np.int64)
                 size = int(docs.max()) + 1
                 lows = np.bincount(docs * (DISCOUNTED + 1) + times(low[own]), minlength=size * (DISCOUNTED + 1))
                 kind = times(waits[own])
@@ -254,10 +243,10 @@ def _count_pairs(unigrams: Unigrams, frequent: int):
                 asked, which = np.unique(times(head[own])[open_], return_inverse=True)
                 out.append({
                     "chunk": r["chunk"], "size": size, "n_open": int(open_.sum()), "n_heads": len(asked),
-                    "sums": _packed(np.bincount(docs, times(each[own]), size)), "lows": _packed(lows.astype(np.uint32)),
-                    "open_docs": _packed(docs[open_].astype(np.uint32)), "open_heads": _packed(which.astype(np.uint32)), "open_kinds": _packed(kind[open_].astype(np.uint8)),
-                    "apart": _packed(np.where(apart, first[heads], U64(0))[asked]), "few": _packed(after.few[asked].astype(np.uint32).ravel()),
-                    "total": _packed(after.total[asked]), "lower": _packed(after.lower[asked]),
+                    "sums": packed(np.bincount(docs, times(each[own]), size)), "lows": packed(lows.astype(np.uint32)),
+                    "open_docs": packed(docs[open_].astype(np.uint32)), "open_heads": packed(which.astype(np.uint32)), "open_kinds": packed(kind[open_].astype(np.uint8)),
+                    "apart": packed(np.where(apart, first[heads], U64(0))[asked]), "few": packed(after.few[asked].astype(np.uint32).ravel()),
+                    "total": packed(after.total[asked]), "lower": packed(after.lower[asked]),
                 })
                 at += r["n"]
             out[-1]["often"] = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3).tolist()
@@ -305,20 +294,20 @@ def _finish(discounts: np.ndarray, words: np.ndarray, whole: Successors):
             if r["doc_ids"] is not None:
                 continue
             n, heads = r["size"], r["n_heads"]
-            lows = _unpacked(r["lows"], np.uint32, n * (DISCOUNTED + 1)).reshape(n, -1)
-            score[:n] += _unpacked(r["sums"], np.float64, n) + lows @ np.log10(discounts)
+            lows = unpacked(r["lows"], np.uint32, n * (DISCOUNTED + 1)).reshape(n, -1)
+            score[:n] += unpacked(r["sums"], np.float64, n) + lows @ np.log10(discounts)
             if heads:
-                few = _unpacked(r["few"], np.uint32, heads * DISCOUNTED).reshape(heads, -1).astype(np.int64)
-                after = Successors(few, _unpacked(r["total"], np.int64, heads), _unpacked(r["lower"], np.float64, heads))
-                apart = _unpacked(r["apart"], U64, heads)
+                few = unpacked(r["few"], np.uint32, heads * DISCOUNTED).reshape(heads, -1).astype(np.int64)
+                after = Successors(few, unpacked(r["total"], np.int64, heads), unpacked(r["lower"], np.float64, heads))
+                apart = unpacked(r["apart"], U64, heads)
                 split = np.flatnonzero(apart)
                 at = np.searchsorted(words, apart[split])
                 for own, full in zip(after, whole, strict=True):
                     own[split] = full[at]
                 more = after.few.sum(1) == 0
                 weights = np.array([np.log10(back_off(after, discounts)), np.log10(np.maximum(after.total, 1) / np.maximum(after.total + more, 1))])
-                kinds, which = _unpacked(r["open_kinds"], np.uint8, r["n_open"]), _unpacked(r["open_heads"], np.uint32, r["n_open"])
-                score[:n] += np.bincount(_unpacked(r["open_docs"], np.uint32, r["n_open"]), weights[kinds - 1, which], n)
+                kinds, which = unpacked(r["open_kinds"], np.uint8, r["n_open"]), unpacked(r["open_heads"], np.uint32, r["n_open"])
+                score[:n] += np.bincount(unpacked(r["open_docs"], np.uint32, r["n_open"]), weights[kinds - 1, which], n)
         return pa.table({"doc_id": pa.array(docs["doc_ids"], pa.int64()), "n_tokens": pa.array(docs["n_of"], pa.int64()), "n_known": pa.array(docs["known"], pa.int64()), "base_score": pa.array(docs["base"], pa.float64()), "score": pa.array(score)})
 
     return finish

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import exact_search, html_extraction, language_model, near_documents, near_vectors, packing, piece_codec, repeated_passages, sharding
+from lotledger.llm import (
+    collocations, exact_search, html_extraction, language_model, near_documents, near_vectors, packing, piece_codec, quality_rules, ranked_search,
+    repeated_passages, sharding,
+)
 from lotledger.llm import toxicity as toxicity_model
 
 
@@ -75,3 +78,18 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log probability under a back-off model of nine tenths of them."""
     scored = language_model.katz_scores(_table(spark, tables_dir, "documents"), ~_held_out(10, 0))
     return scored.select("doc_id", _held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best, by weighted terms."""
+    return ranked_search.ranked_search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words stand together most beyond chance."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality measures and whether it passes all quality rules."""
+    return quality_rules.judged(_table(spark, tables_dir, "documents"))

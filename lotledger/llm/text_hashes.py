@@ -72,12 +72,10 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return mixed((sums[width:] - sums[:-width]) * _powers[1][: len(data) - width + 1])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of each word, first word of each text and the number of words): words are what ASCII white space separates, A-Z lower-cased."""
-    if not len(data):
-        return np.empty(0, U64), np.zeros(len(offsets), np.int64)
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """(start, end) of each word: what lies between the bytes that the table `breaks` marks, within one text."""
     inner = np.zeros(len(data) + 1, bool)
-    inner[:-1] = ~_SPACES[data]
+    inner[:-1] = ~breaks[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inner[:-1]
     before[offsets] = False  # a text's first byte starts a word
@@ -85,10 +83,27 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after = np.ones(len(data) + 1, bool)
     after[:-1] = inner[:-1]
     after[offsets] = False
-    # A word ends where white space or the next text begins.
-    ends = np.flatnonzero(np.concatenate([[False], inner[:-1] & ~(inner[1:] & after[1:])]))
-    sums = _sums(_LOWER[data])
-    return mixed((sums[ends] - sums[starts]) * _powers[1][starts]), np.searchsorted(starts, offsets)
+    # A word ends where a break or the next text begins.
+    return starts, np.flatnonzero(np.concatenate([[False], inner[:-1] & ~(inner[1:] & after[1:])]))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each span."""
+    sums = _sums(data)
+    return mixed((sums[ends] - sums[starts]) * _powers[1][starts])
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z lower-cased."""
+    return _LOWER[data]
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of each word, first word of each text and the number of words): words are what ASCII white space separates, A-Z lower-cased."""
+    if not len(data):
+        return np.empty(0, U64), np.zeros(len(offsets), np.int64)
+    starts, ends = word_spans(data, offsets)
+    return span_hashes(_LOWER[data], starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[np.ndarray]:
