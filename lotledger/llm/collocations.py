@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than their parts would meet by chance.
 
-Frequent words, then frequent phrases of frequent words, are found in two passes each. The first
-keeps Misra-Gries summaries of hashed n-grams, one for each hash partition: as a summary holds more
-entries than its partition's occurrences divided by the threshold, no frequent n-gram can fall out.
-What survives is marked in a table of bits. The last pass counts the marked phrases exactly.
+Words, pairs of frequent words, then longer phrases of frequent pairs go through Misra-Gries summaries
+of hashed n-grams, one for each hash partition: as a summary holds more entries than its partition's
+occurrences divided by the threshold, no frequent n-gram can fall out. What survives is marked in a
+table of bits. A last pass counts the marked phrases exactly.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ LONGEST = 5
 TOP = 2_000
 EVENTS = 3_000_000  # hashed n-grams that a task sorts at a time
 PARTITION_BYTES = 16 << 20  # text for each hash partition of the summaries
+KEY_BITS = 40  # of a hash, in the summaries: two n-grams with the same bits count as one there, which can only let more survive
 MARK_BITS = 27  # the table of survivors has 2^27 bits; a fuller table lets more rare phrases into the exact count, no fewer frequent ones
-HELD_PHRASES = 300_000
+HELD_PHRASES = 150_000
 
 _PIECE_ENDS = np.zeros(256, bool)
 _PIECE_ENDS[list(b".,;:!?\n\v\f\r")] = True
@@ -63,13 +64,14 @@ def words_of(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> Words:
 _FACTORS = mixed(np.arange(1, LONGEST + 1, dtype=U64)) | U64(1)
 
 
-def phrases_of(words: Words, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(number of words, first word, hash) of all phrases of 2 to `longest` words."""
+def phrases_of(words: Words, shortest: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(number of words, first word, hash) of all phrases of `shortest` to `longest` words."""
     joined = words.hashes * _FACTORS[0]
     for n in range(2, longest + 1):
         joined = joined[: max(0, len(words.hashes) - n + 1)] + words.hashes[n - 1 :] * _FACTORS[n - 1]
-        whole = np.flatnonzero(words.pieces[: len(joined)] == words.pieces[n - 1 :]) if len(joined) else np.empty(0, np.int64)
-        yield n, whole, mixed(joined[whole] + U64(n))
+        if n >= shortest:
+            whole = np.flatnonzero(words.pieces[: len(joined)] == words.pieces[n - 1 :]) if len(joined) else np.empty(0, np.int64)
+            yield n, whole, mixed(joined[whole] + U64(n))
 
 
 def _seed(lang: str) -> int:
@@ -92,6 +94,14 @@ def marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (marks[(at >> U64(3)).astype(np.int64)] >> (at & U64(7)).astype(np.uint8)) & 1 == 1
 
 
+def in_marked_pairs(words: Words, marks: np.ndarray) -> Words:
+    """The words, cut into pieces between any two that are no marked pair."""
+    linked = np.zeros(len(words.hashes), bool)
+    for _, first, hashes in phrases_of(words, 2, 2):
+        linked[first[marked(marks, hashes)]] = True
+    return words._replace(pieces=np.cumsum(np.append(False, ~linked[:-1]))) if len(linked) else words
+
+
 def distinct(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys with their summed counts."""
     order = np.argsort(keys, kind="stable")
@@ -113,24 +123,33 @@ def trimmed(keys: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.nda
     return keys[kept], counts[kept] - cut, cut
 
 
-def _survivors(docs: DataFrame, parts: int, least: int, words: np.ndarray | None, longest: int) -> np.ndarray:
-    """A table of bits with every n-gram that occurs `least` times or more.
+def _hashes(words: Words, marks: np.ndarray | None, shortest: int, longest: int) -> list[np.ndarray]:
+    """Hashes of the n-grams whose parts are all marked: single words, pairs, or the phrases beyond them."""
+    if marks is None:
+        return [words.hashes]
+    words = words.where(marked(marks, words.hashes))
+    if shortest > 2:
+        words = in_marked_pairs(words, marks)
+    return [hashes for _, _, hashes in phrases_of(words, shortest, longest)]
+
+
+def _survivors(docs: DataFrame, parts: int, least: int, marks: np.ndarray | None, shortest: int, longest: int) -> np.ndarray:
+    """A table of bits with every n-gram of `shortest` to `longest` words that occurs `least` times or more.
 
-    Without `words` these are single words, else phrases of words that the table `words` holds.
+    `marks` is the table for shorter ones; single words need none.
     """
-    shift = U64(64 - (parts.bit_length() - 1))
+    bits = parts.bit_length() - 1
 
     def sums(hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.unique(np.concatenate(hashes), return_counts=True)
-        part = (keys >> shift).astype(np.int64) if parts > 1 else np.zeros(len(keys), np.int64)
-        cuts = np.searchsorted(part, np.arange(parts + 1)).tolist()
-        rows = [(p, b - a, int(counts[a:b].sum()), packed(keys[a:b]), packed(counts[a:b].astype(np.uint32))) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+        keys, counts = np.unique(np.concatenate(hashes) >> U64(64 - KEY_BITS), return_counts=True)
+        cuts = np.searchsorted(keys >> U64(KEY_BITS - bits), np.arange(parts + 1, dtype=U64)).tolist()
+        rows = [(p, b - a, int(counts[a:b].sum()), packed(np.diff(keys[a:b], prepend=U64(0))), packed(counts[a:b].astype(np.uint32))) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["part", "n", "mass", "keys", "counts"])
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
-        for found, _ in _texts(batches):
-            new = [found.hashes] if words is None else [h for _, _, h in phrases_of(found.where(marked(words, found.hashes)), longest)]
+        for words, _ in _texts(batches):
+            new = _hashes(words, marks, shortest, longest)
             held += new
             n += sum(map(len, new))
             if n >= EVENTS:
@@ -144,62 +163,73 @@ def _survivors(docs: DataFrame, parts: int, least: int, words: np.ndarray | None
         keys, counts, lost = np.empty(0, U64), np.empty(0, np.int64), 0
         for batch in table.to_batches(1):
             row = batch.to_pylist()[0]
-            more = unpacked(row["keys"], U64, row["n"]), unpacked(row["counts"], np.uint32, row["n"]).astype(np.int64)
+            more = np.cumsum(unpacked(row["keys"], U64, row["n"])), unpacked(row["counts"], np.uint32, row["n"]).astype(np.int64)
             keys, counts, cut = trimmed(*distinct(np.append(keys, more[0]), np.append(counts, more[1])), capacity)
             lost += cut
-        at = keys[counts + lost >= least] >> U64(64 - MARK_BITS)
-        part = table.column("part")[0].as_py()
-        size = (1 << MARK_BITS) // parts
-        bits = np.zeros(size, np.uint8)
-        bits[at.astype(np.int64) - part * size] = 1
-        return pa.table({"part": [part], "bits": [pa.compress(np.packbits(bits, bitorder="little").tobytes(), "zstd", asbytes=True)]})
+        part, size = table.column("part")[0].as_py(), (1 << MARK_BITS) // parts
+        found = np.zeros(size, bool)
+        found[(keys[counts + lost >= least] >> U64(KEY_BITS - MARK_BITS)).astype(np.int64) - part * size] = True
+        return pa.table({"part": [part], "bits": [pa.compress(np.packbits(found, bitorder="little").tobytes(), "zstd", asbytes=True)]})
 
     summaries = docs.mapInArrow(summarise, "part long, n long, mass long, keys binary, counts binary")
     size = (1 << MARK_BITS) // 8 // parts
-    marks = np.zeros(parts * size, np.uint8)
+    out = np.zeros(parts * size, np.uint8)
     for row in summaries.groupBy("part").applyInArrow(merge, "part long, bits binary").toLocalIterator():
-        marks[row.part * size : (row.part + 1) * size] = np.frombuffer(pa.decompress(bytes(row.bits), size, "zstd"), np.uint8)
-    return marks
+        out[row.part * size : (row.part + 1) * size] = np.frombuffer(pa.decompress(bytes(row.bits), size, "zstd"), np.uint8)
+    return out if marks is None else out | marks
 
 
-def _counts(docs: DataFrame, words: np.ndarray, phrases: np.ndarray, longest: int) -> DataFrame:
-    """Exact counts (lang, n_words, phrase, f) of the marked words and phrases; n_words 0 counts all words."""
-    context = docs.sparkSession.sparkContext
-    tables = context.broadcast((words, phrases))  # of fixed size
+def _counts(docs: DataFrame, parts: int, least: int, marks: np.ndarray, longest: int) -> DataFrame:
+    """(lang, phrase, f) of the marked words and phrases that occur `least` times or more; the phrase '' counts all words.
+
+    Tasks send their counts packed, a row for each language and hash partition.
+    """
+    bits = parts.bit_length() - 1
+    table = docs.sparkSession.sparkContext.broadcast(marks)  # of fixed size
+
+    def rows(held: dict[int, list]) -> Iterator[pa.RecordBatch]:
+        groups: dict[tuple[str, int], list] = {}
+        for key in sorted(held):
+            groups.setdefault((held[key][0], key >> (64 - bits)), []).append(key)
+        for (lang, part), keys in groups.items():
+            phrases, counts = zip(*(held[key][1:] for key in keys), strict=True)
+            text = b"\n".join(phrases)
+            columns = [lang], [part], [len(keys)], [packed(np.array(keys, U64))], [packed(np.array(counts, np.int64))], [len(text)], [pa.compress(text, "zstd", asbytes=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["lang", "part", "n", "keys", "counts", "size", "phrases"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}  # by hash: language, number of words, phrase, occurrences
-        words, phrases = tables.value
-
-        def rows() -> pa.RecordBatch:
-            columns = zip(*held.values(), strict=True)
-            kinds = [pa.string(), pa.int32(), pa.binary(), pa.int64()]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["lang", "n_words", "phrase", "f"])
-
-        for found, langs in _texts(batches):
-            for text, n in zip(*np.unique(found.texts, return_counts=True), strict=True):
-                held.setdefault(_seed(langs[text]), [langs[text], 0, b"", 0])[3] += int(n)
-            found = found.where(marked(words, found.hashes))
-            groups = [(1, np.arange(len(found.hashes)), found.hashes)]
-            groups += [(n, first[kept], h[kept]) for n, first, h in phrases_of(found, longest) for kept in [marked(phrases, h)]]
-            for n, first, hashes in groups:
-                keys, one, times = np.unique(hashes, return_index=True, return_counts=True)
-                for key, at, f in zip(keys.tolist(), first[one].tolist(), times.tolist(), strict=True):
+        held: dict[int, list] = {}  # by hash: language, phrase, occurrences
+        marks = table.value
+        for words, langs in _texts(batches):
+            for text, n in zip(*np.unique(words.texts, return_counts=True), strict=True):
+                held.setdefault(_seed(langs[text]), [langs[text], b"", 0])[2] += int(n)
+            words = in_marked_pairs(words.where(marked(marks, words.hashes)), marks)
+            for n, first, hashes in [(1, np.arange(len(words.hashes)), words.hashes), *phrases_of(words, 2, longest)]:
+                known = marked(marks, hashes)
+                keys, one, times = np.unique(hashes[known], return_index=True, return_counts=True)
+                for key, at, f in zip(keys.tolist(), first[known][one].tolist(), times.tolist(), strict=True):
                     entry = held.get(key)
                     if entry is None:
-                        spans = zip(found.starts[at : at + n].tolist(), found.ends[at : at + n].tolist(), strict=True)
-                        phrase = b" ".join([found.data[a:b].tobytes() for a, b in spans])
-                        held[key] = [langs[found.texts[at]], n, phrase, f]
+                        spans = zip(words.starts[at : at + n].tolist(), words.ends[at : at + n].tolist(), strict=True)
+                        held[key] = [langs[words.texts[at]], b" ".join([words.data[a:b].tobytes() for a, b in spans]), f]
                     else:
-                        entry[3] += f
+                        entry[2] += f
             if len(held) >= HELD_PHRASES:
-                yield rows()
+                yield from rows(held)
                 held.clear()
-        if held:
-            yield rows()
+        yield from rows(held)
+
+    def add_up(group: pa.Table) -> pa.Table:
+        parts = group.to_pylist()
+        keys, counts = (np.concatenate([unpacked(r[c], kind, r["n"]) for r in parts]) for c, kind in (("keys", U64), ("counts", np.int64)))
+        phrases = [p for r in parts for p in pa.decompress(r["phrases"], r["size"], "zstd", asbytes=True).split(b"\n")]
+        _, first, number = np.unique(keys, return_index=True, return_inverse=True)
+        f = np.bincount(number, counts).astype(np.int64)
+        found = [(parts[0]["lang"], phrases[at], n) for at, n in zip(first.tolist(), f.tolist(), strict=True) if n >= least or not phrases[at]]
+        return pa.table([pa.array([x[c] for x in found], k) for c, k in enumerate((pa.string(), pa.binary(), pa.int64()))], ["lang", "phrase", "f"])
 
-    counted = docs.mapInArrow(count, "lang string, n_words int, phrase binary, f long")
-    return counted.groupBy("lang", "n_words", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("f").alias("f"))
+    sent = docs.mapInArrow(count, "lang string, part long, n long, keys binary, counts binary, size long, phrases binary")
+    return sent.groupBy("lang", "part").applyInArrow(add_up, "lang string, phrase binary, f long").withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, top: int = TOP) -> DataFrame:
@@ -218,10 +248,12 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, to
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 << min(MARK_BITS - 3, (size // PARTITION_BYTES).bit_length())
-    words = _survivors(docs, parts, least, None, 1)
-    phrases = _survivors(docs, parts, least, words, longest)
-    counts = written(_counts(docs, words, phrases, longest).where((F.col("f") >= least) | (F.col("n_words") == 0)))
-    found = counts.where("n_words > 0").select("lang", "phrase", "n_words", "f")
+    marks = _survivors(docs, parts, least, None, 1, 1)
+    for shortest, most in ((2, 2), (3, longest)):
+        if most >= shortest:
+            marks = _survivors(docs, parts, least, marks, shortest, min(most, longest))
+    counts = written(_counts(docs, parts, least, marks, longest))
+    found = counts.where("phrase != ''").withColumn("n_words", F.size(F.split("phrase", " ")))
     phrases = found.where("n_words > 1")
 
     def part(name: str, count: str) -> DataFrame:
@@ -232,7 +264,7 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, to
         .withColumn("head", F.expr("substring_index(phrase, ' ', k)"))
         .withColumn("tail", F.expr("substring(phrase, length(head) + 2)"))
         .join(part("head", "l"), ["lang", "head"]).join(part("tail", "r"), ["lang", "tail"])
-        .join(F.broadcast(counts.where("n_words = 0").select("lang", F.col("f").alias("n"))), "lang")  # a row for each language
+        .join(F.broadcast(counts.where("phrase = ''").select("lang", F.col("f").alias("n"))), "lang")  # a row for each language
     )
     wide = lambda c: f"cast({c} as decimal(19, 0))"
     score = F.expr(f"({wide('f')} * {wide('n')} * 1000) div ({wide('l')} * {wide('r')})")
