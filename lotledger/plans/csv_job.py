@@ -1,5 +1,6 @@
-"""The command-line job: headed balance and withdraw CSV files per upload in, one ledger per upload out.
+"""Ledgers from CSV: two files named by path, or uploads stored as lines with a ledger for each.
 
+For the uploads, headed balance and withdraw files come in and one ledger per upload goes out.
 Account ids are local to an upload, so each (upload_id, account_id) pair gets a
 dense run-wide account key (numbered by a distributed sort), the ordinary
 allocation runs once over all uploads together, and the key is mapped back.
@@ -8,11 +9,11 @@ Uploads that fail a parsing rule yield no rows; :func:`upload_outcomes` says why
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.plans.batch import LEDGER_COLUMNS, Allocation, ordered
-from lotledger.sources import uploads
+from lotledger.sources import csv_files, uploads
 from lotledger.sources.tables import write_ledger
 
 CSV_LEDGER_COLUMNS = ["upload_id"] + LEDGER_COLUMNS
@@ -38,3 +39,12 @@ def upload_ledger(lines: DataFrame) -> DataFrame:
 def withdrawal_ledger_csv(lines: DataFrame, folder: str) -> DataFrame:
     """Run the upload ledgers, write them to ``folder`` as Parquet and return what was written."""
     return write_ledger(upload_ledger(lines), folder)
+
+
+def ledger_from_csv_paths(spark: SparkSession, lots_path: str, requests_path: str, line_breaks: bool = True) -> DataFrame:
+    """The withdrawal ledger of a CSV file (or folder) of balance lots and one of withdrawal requests.
+
+    Values that are no numbers are null, and the input rules leave their accounts out whole.
+    """
+    lots = csv_files.read_balances_csv(spark, lots_path, line_breaks)
+    return Allocation(lots, csv_files.read_withdrawals_csv(spark, requests_path, line_breaks)).ledger()

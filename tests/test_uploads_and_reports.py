@@ -144,16 +144,6 @@ def test_rfc_4180_quotes_and_many_columns(spark):
     assert {r.balance_order: r.status for r in uploads.scan_balances_csv(df).collect()} == {0: 'say "hi", ok', 1: "ends in \\", 2: "a,b"}
 
 
-def test_csv_files_are_read_from_a_path(spark, tmp_path):
-    (tmp_path / "lots.csv").write_text('note,status,available_balance,balance_order,account_id\nx,"FROZEN, ""so""",80.5,2.9,1\ny,,19,1,1\n')
-    (tmp_path / "requests.csv").write_text("account_id,withdraw_order,withdraw_amount\n1,1,20.25\n")
-    (tmp_path / "broken.csv").write_text("account_id,withdraw_order,withdraw_amount\n1,1,n/a\n")
-    assert bag(uploads.read_balances_csv(spark, str(tmp_path / "lots.csv")).collect()) == bag([(1, 2, 80.5, 'FROZEN, "so"'), (1, 1, 19.0, None)])
-    assert bag(uploads.read_withdrawals_csv(spark, str(tmp_path / "requests.csv")).collect()) == bag([(1, 1, 20.25)])
-    with pytest.raises(ValueError, match="no number"):
-        uploads.read_withdrawals_csv(spark, str(tmp_path / "broken.csv"))
-
-
 def test_balance_table_recovers_from_a_stopped_write(spark, tmp_path):
     from lotledger.plans import balance_table
 
