@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.operators import conform, reports, validation
-from lotledger.plans import balance_table, csv_job, intake
+from lotledger.plans import arrival, balance_table, csv_job, daily_changes, intake
 from lotledger.plans.batch import LEDGER_COLUMNS, Allocation, audit_ordered
 from lotledger.plans.incremental import IncrementalLedger
 from lotledger.operators.running import running_min_before
@@ -151,6 +151,11 @@ def closing_balances_upsert(spark, tables_dir) -> DataFrame:
     return balance_table.merge_run(read_lots(spark, tables_dir), read_requests(spark, tables_dir), folder, "run-1")
 
 
+def hot_account_profile(spark, tables_dir) -> DataFrame:
+    """How admission splits and settles each regular account's requests, round by round."""
+    return _run(spark, tables_dir).admission_profile()
+
+
 # ---- reports -------------------------------------------------------------------------------------
 def account_statement(spark, tables_dir) -> DataFrame:
     return reports.account_statement(_run(spark, tables_dir))
@@ -272,6 +277,16 @@ def refusals_by_batch(spark, tables_dir) -> DataFrame:
     )
 
 
+def account_statement_by_batch(spark, tables_dir) -> DataFrame:
+    """Per account and intake batch: requests, money paid and refused, and the open money left."""
+    return arrival.account_statement_by_batch(arrival.arrival_run(read_lots(spark, tables_dir), read_requests(spark, tables_dir)))
+
+
+def ledger_daily_changes(spark, tables_dir) -> DataFrame:
+    """The ledger rows added and removed each day, as more requests arrive."""
+    return daily_changes.ledger_daily_changes(read_lots(spark, tables_dir), read_requests(spark, tables_dir))
+
+
 def late_request_impact(spark, tables_dir) -> DataFrame:
     """Requests of clean accounts whose outcome differs between withdraw_order and arrival-batch processing."""
     in_order = _run(spark, tables_dir, keep=("batch_id",))

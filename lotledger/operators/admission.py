@@ -14,12 +14,15 @@ running total. It is computed in rounds that each handle many requests at once:
 
 Each round is a blocked running total (see :mod:`lotledger.operators.running`)
 plus two small per-account aggregates, and the requests stay hash-partitioned
-on (account, block) across rounds. After ``rounds`` rounds the few requests
-still contested are folded per account with a JVM-side ``aggregate``.
+on (account, block) across rounds. Once no account has many contested requests
+left, these are folded per account with a JVM-side ``aggregate``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,33 +33,16 @@ KEY = "account_id"
 ORDER = "withdraw_order"
 
 
-def admit_regular(
-    requests: DataFrame,
-    capacity: DataFrame,
-    rounds: int = 3,
-    block: Column | None = None,
-    levels: int = 2,
-    fold_limit: int = 4096,
-) -> DataFrame:
-    """Decide each request of regular accounts.
-
-    ``requests``: account_id, withdraw_order, seq, cents (all > 0). ``seq`` is
-    the processing order within the account (unique; withdraw_order itself, or
-    e.g. (batch_id, withdraw_order)) and ``block`` a block number non-decreasing
-    in it. ``capacity``: account_id, capacity (cents; accounts without open lots
-    may be absent). Returns account_id, withdraw_order, seq, cents, accepted.
+def admission_rounds(requests: DataFrame, capacity: DataFrame, block: Column, levels: int = 2) -> Iterator[DataFrame]:
+    """The decisions of one round after another, for as long as the caller asks and requests are contested.
 
-    At least ``rounds`` rounds run; more run while some account still has more
-    than ``fold_limit`` contested requests, so the final per-account fold never
-    holds more than ``fold_limit`` of them. Every round settles at least the
-    first contested request of each account, so this ends.
+    ``requests`` and ``capacity`` are those of :func:`admit_regular`. Each round has a row for every
+    request that was undecided before it: account_id, withdraw_order, seq, cents, outcome ('accepted',
+    'refused' or 'contested') and room_next, what its account has left. Every round settles at least
+    the first contested request of each account, so the rounds end.
     """
-    if block is None:
-        block = order_block(F.col(ORDER), 1 << 14)
     state = requests.select(KEY, ORDER, "seq", "cents")
     room = capacity.select(KEY, F.col("capacity").alias("room"))
-    decided: list[DataFrame] = []
-    done_rounds = 0
     while True:
         ranked, blocks = running_sums(
             state, KEY, ["seq"], {"rs": F.col("cents")}, block, attach=room, levels=levels
@@ -80,6 +66,35 @@ def admit_regular(
             .alias("outcome"),
         )
         decisions = materialize(decisions)
+        yield decisions
+        contested = decisions.where(F.col("outcome") == "contested")
+        state = contested.select(KEY, ORDER, "seq", "cents")
+        # Only accounts that still have contested requests need a room for the next round.
+        room = contested.groupBy(KEY).agg(F.max("room_next").alias("room"))
+
+
+def admit_regular(
+    requests: DataFrame,
+    capacity: DataFrame,
+    block: Column | None = None,
+    levels: int = 2,
+    fold_limit: int = 4096,
+) -> DataFrame:
+    """Decide each request of regular accounts.
+
+    ``requests``: account_id, withdraw_order, seq, cents (all > 0). ``seq`` is
+    the processing order within the account (unique; withdraw_order itself, or
+    e.g. (batch_id, withdraw_order)) and ``block`` a block number non-decreasing
+    in it. ``capacity``: account_id, capacity (cents; accounts without open lots
+    may be absent). Returns account_id, withdraw_order, seq, cents, accepted.
+
+    Rounds run while some account still has more than ``fold_limit`` contested
+    requests, so the final per-account fold never holds more of them.
+    """
+    if block is None:
+        block = order_block(F.col(ORDER), 1 << 14)
+    decided: list[DataFrame] = []
+    for decisions in admission_rounds(requests, capacity, block, levels):
         decided.append(
             decisions.where(F.col("outcome") != "contested").select(
                 KEY, ORDER, "seq", "cents", (F.col("outcome") == "accepted").alias("accepted")
@@ -87,16 +102,13 @@ def admit_regular(
         )
         contested = decisions.where(F.col("outcome") == "contested")
         state = contested.select(KEY, ORDER, "seq", "cents")
-        # Only accounts that still have contested requests need a room for the next round.
         room = contested.groupBy(KEY).agg(F.max("room_next").alias("room"), F.count(F.lit(1)).alias("_left"))
-        done_rounds += 1
-        if done_rounds >= rounds:
-            # One small aggregate over the checkpointed rows decides whether another round is needed.
-            most = room.agg(F.max("_left")).first()[0]
-            if most is None or most <= fold_limit:
-                break
-        elif contested.isEmpty():
+        # One small aggregate over the checkpointed rows decides whether another round is needed.
+        most = room.agg(F.max("_left")).first()[0] or 0
+        if most <= fold_limit:
             break
+    if not most:
+        return reduce(DataFrame.unionByName, decided)
 
     # The few requests still contested: an exact fold per account, in withdraw_order.
     items = state.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("seq", ORDER, "cents"))).alias("items"))
@@ -121,7 +133,17 @@ def admit_regular(
         state.join(folded.withColumn("_paid", F.lit(True)), [KEY, ORDER], "left")
         .select(KEY, ORDER, "seq", "cents", F.coalesce(F.col("_paid"), F.lit(False)).alias("accepted"))
     )
-    out = decided[0]
-    for part in decided[1:] + [last]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, [*decided, last])
+
+
+def admission_profile(requests: DataFrame, capacity: DataFrame, block: Column, levels: int = 2) -> DataFrame:
+    """account_id, round, contested: the requests of each account that each round leaves undecided.
+
+    Inputs are those of :func:`admit_regular`. Rounds run until none is left, without the final fold.
+    """
+    rounds: list[DataFrame] = []
+    for decisions in admission_rounds(requests, capacity, block, levels):
+        left = F.count(F.when(F.col("outcome") == "contested", 1)).alias("contested")
+        rounds.append(decisions.groupBy(KEY).agg(left).withColumn("round", F.lit(len(rounds) + 1).cast("long")))
+        if decisions.where(F.col("outcome") == "contested").isEmpty():
+            return reduce(DataFrame.unionByName, rounds)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.messages import FINAL, PARTIAL, REFUSAL, UNTOUCHED, leg_message, refusal_message
 from lotledger.functions.money import cents_to_amount, to_cents
 from lotledger.functions.status import is_closed_text, lot_status
-from lotledger.operators.admission import admit_regular
+from lotledger.operators.admission import admission_profile, admit_regular
 from lotledger.operators.allocation import allocate_legs, lot_positions, request_positions
 from lotledger.operators.running import order_block
 from lotledger.operators.conform import select_lots, select_requests
@@ -43,7 +43,6 @@ class Tuning:
     order_block: consecutive order values per block of a running total (bounds
       the rows one window task holds for one account).
     money_block: cents per block of the money-line sweep.
-    rounds: set-based admission rounds before the per-account fold of the rest.
     upper_width: most blocks of one account that a single window over block
       totals may hold; past it the block totals are blocked again.
     fold_limit: most contested requests of one account left to the final fold;
@@ -52,7 +51,6 @@ class Tuning:
 
     order_block: int = 1 << 14
     money_block: int = 1 << 24
-    rounds: int = 3
     upper_width: int = 4096
     fold_limit: int = 4096
 
@@ -165,10 +163,10 @@ class Allocation:
         return self.lots.where(~F.col("irregular"))
 
     @cached_property
-    def _regular_admission(self) -> DataFrame:
-        seq, block = self._seq_and_block()
+    def _undecided(self) -> tuple[DataFrame, DataFrame]:
+        """Requests of regular accounts in processing order, and the capacity of each account."""
         reqs = self.requests.where(~F.col("irregular")).select(
-            KEY, "withdraw_order", seq.alias("seq"), F.col("amount_c").alias("cents"),
+            KEY, "withdraw_order", self._seq_and_block()[0].alias("seq"), F.col("amount_c").alias("cents"),
             *(["batch_id"] if self.by_batch else []),
         )
         capacity = (
@@ -176,8 +174,22 @@ class Allocation:
             .groupBy(KEY)
             .agg(F.sum("amount_c").alias("capacity"))
         )
-        admitted = admit_regular(reqs, capacity, rounds=self.tuning.rounds, block=self._block_of_seq(),
-                                 levels=self.levels, fold_limit=self.tuning.fold_limit)
+        return reqs, capacity
+
+    def admission_profile(self) -> DataFrame:
+        """Per regular account with requests and admission round: requests, open lots, blocks of requests, and requests still contested."""
+        reqs, capacity = self._undecided
+        per_account = reqs.groupBy(KEY).agg(F.count(F.lit(1)).alias("request_rows"))
+        blocks = reqs.select(KEY, self._block_of_seq().alias("block")).distinct().groupBy(KEY).agg(F.count(F.lit(1)).alias("blocks"))
+        lots = self._regular_lots.where(~F.col("closed")).groupBy(KEY).agg(F.count(F.lit(1)).alias("lot_rows"))
+        rounds = admission_profile(reqs, capacity, self._block_of_seq(), self.levels)
+        return rounds.join(per_account, KEY).join(blocks, KEY).join(lots, KEY, "left").select(
+            KEY, "round", "request_rows", F.coalesce("lot_rows", F.lit(0)).cast("long").alias("lot_rows"), "blocks", "contested"
+        )
+
+    @cached_property
+    def _regular_admission(self) -> DataFrame:
+        admitted = admit_regular(*self._undecided, block=self._block_of_seq(), levels=self.levels, fold_limit=self.tuning.fold_limit)
         return materialize(request_positions(admitted, self._block_of_seq(), self.levels))
 
     @cached_property
@@ -233,14 +245,15 @@ class Allocation:
     # ---- outputs (cents in exact mode, doubles in double mode) ------------------------------
     @cached_property
     def admission(self) -> DataFrame:
-        """account_id, withdraw_order, amount, accepted, spent_before."""
+        """account_id, withdraw_order, amount, accepted, spent_before, batch (as for legs)."""
         walk = self._walk.where(F.col("row_kind") == ADMIT).select(
-            KEY, "withdraw_order", "amount", "accepted", "spent_before"
+            KEY, "withdraw_order", "amount", "accepted", "spent_before", "batch"
         )
         if not self.exact:
             return walk
+        batch = F.col("seq.batch_id").cast("long") if self.by_batch else F.lit(0).cast("long")
         reg = self._regular_admission.select(
-            KEY, "withdraw_order", F.col("cents").alias("amount"), "accepted", "spent_before"
+            KEY, "withdraw_order", F.col("cents").alias("amount"), "accepted", "spent_before", batch.alias("batch")
         )
         return reg.unionByName(walk)
 

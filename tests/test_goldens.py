@@ -175,7 +175,7 @@ def _combined(spark):
     return lots_df(spark, lots), requests_df(spark, reqs)
 
 
-@pytest.fixture(scope="module", params=[Tuning(), Tuning(order_block=1, money_block=700, rounds=1, fold_limit=1)],
+@pytest.fixture(scope="module", params=[Tuning(), Tuning(order_block=1, money_block=700, fold_limit=1)],
                 ids=["default-blocks", "tiny-blocks"])
 def ordered_rows(spark, request):
     lots, reqs = _combined(spark)

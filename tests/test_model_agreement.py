@@ -58,7 +58,7 @@ def _random_accounts(seed, n_accounts, irregular):
 def test_random_accounts_match_the_walk(spark, seed, irregular):
     lots, reqs = _random_accounts(seed, 120, irregular)
     alloc = Allocation(lots_df(spark, lots), requests_df(spark, reqs),
-                       tuning=Tuning(order_block=4, money_block=900, rounds=1, fold_limit=2))
+                       tuning=Tuning(order_block=4, money_block=900, fold_limit=2))
     L = [(a, b, int(round(x * 100)), s) for a, b, x, s in lots]
     W = [(a, o, int(round(x * 100))) for a, o, x in reqs]
     assert _engine_rows(alloc) == Counter(model.walk(L, W))
