@@ -20,10 +20,6 @@ def is_closed_text(status: Column) -> Column:
     return F.coalesce(status == F.lit(CLOSED), F.lit(False))
 
 
-def is_open_text(status: Column) -> Column:
-    return ~is_closed_text(status)
-
-
 def lot_status(amount: Column) -> Column:
     """'AVAILABLE' above zero, else 'BALANCE WITHDREW' (works on cents or currency units)."""
     return F.when(amount > 0, F.lit(AVAILABLE)).otherwise(F.lit(CLOSED))

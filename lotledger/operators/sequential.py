@@ -17,11 +17,16 @@ request is proportional to its legs, not to the account's lots.
 
 Runs inside ``mapInPandas`` over rows hash-partitioned by account and sorted
 within each partition: Spark shuffles and sorts, this module only folds each
-account's contiguous rows as they stream past.
+account's rows as they stream past. A task holds the lots of one account and
+the ledger rows of a few thousand requests, however many requests there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,6 +35,7 @@ from pyspark.sql import types as T
 from lotledger.functions.messages import FINAL, PARTIAL, REFUSAL, UNTOUCHED
 
 ADMIT = "admit"
+FRAME_ROWS = 50_000  # ledger rows that a task hands back at a time
 
 _KEY_FIELDS = [
     T.StructField("row_kind", T.StringType(), False),
@@ -57,12 +63,15 @@ def _num_text(x: float) -> str:
 
 
 class _Rows:
-    def __init__(self, account: int, exact: bool):
-        self.account = account
+    def __init__(self, exact: bool):
+        self.account = 0
         self.batch = 0
         self.exact = exact
         self.cols: dict[str, list] = {f.name: [] for f in walk_schema(exact).fields}
 
+    def __len__(self) -> int:
+        return len(self.cols["row_kind"])
+
     def add(self, kind, order=None, lot=None, before=None, drawn=None, after=None, owed=None, amount=None,
             spent=None, accepted=None, text=None):
         c = self.cols
@@ -81,7 +90,8 @@ class _Rows:
         if not self.exact:
             c["validation_result"].append(text)
 
-    def frame(self) -> pd.DataFrame:
+    def taken(self) -> pd.DataFrame:
+        """The rows added so far, which are then forgotten."""
         schema = walk_schema(self.exact)
         out = {}
         for f in schema.fields:
@@ -94,36 +104,24 @@ class _Rows:
                 out[f.name] = pd.array(values, dtype="boolean")
             else:
                 out[f.name] = pd.array(values, dtype="object")
+            self.cols[f.name] = []
         return pd.DataFrame(out)
 
 
-def walk_account(account: int, lots: pd.DataFrame, requests: pd.DataFrame, exact: bool) -> pd.DataFrame:
-    """All ledger rows of one account, plus one 'admit' row per request.
+def _walk_account(rows: _Rows, own: Iterator[tuple], exact: bool) -> Iterator[pd.DataFrame]:
+    """Add all ledger rows of one account to ``rows``, plus one 'admit' row per request.
 
-    ``lots`` has balance_order, amount, closed (bool); ``requests`` has
-    withdraw_order, amount and optionally batch. Amounts are int cents in exact
-    mode, floats otherwise.
+    ``own`` has (account, kind, batch, order, amount, closed), lots first, both in processing order.
+    Requests are taken from it one by one. Whenever many rows have gathered, they are handed back.
     """
-    rows = _Rows(account, exact)
-    lots = lots.sort_values("balance_order", kind="stable")
-    keys = ["batch", "withdraw_order"] if "batch" in requests.columns else ["withdraw_order"]
-    requests = requests.sort_values(keys, kind="stable")
-    _walk_sorted(
-        rows,
-        [int(x) for x in lots["balance_order"]],
-        [int(x) if exact else float(x) for x in lots["amount"]],
-        [bool(x) for x in lots["closed"]],
-        [int(x) for x in requests["withdraw_order"]],
-        [int(x) if exact else float(x) for x in requests["amount"]],
-        exact,
-        [int(x) for x in requests["batch"]] if "batch" in requests.columns else None,
-    )
-    return rows.frame()
-
-
-def _walk_sorted(rows: "_Rows", lot_orders, opening, closed_in, req_orders, req_amounts, exact: bool,
-                 req_batches=None) -> None:
-    """The walk of one account over lots and requests already in processing order."""
+    lot_orders, opening, closed_in, requests = [], [], [], iter(())
+    for row in own:
+        if row[1]:
+            requests = chain([row], own)
+            break
+        lot_orders.append(row[3])
+        opening.append(row[4])
+        closed_in.append(row[5])
     current = list(opening)
     open_idx = [i for i, c in enumerate(closed_in) if not c]
     n_open = len(open_idx)
@@ -148,8 +146,9 @@ def _walk_sorted(rows: "_Rows", lot_orders, opening, closed_in, req_orders, req_
         moved = capacity  # all money that entered the sums so far, which bounds their rounding errors
         steps = 2 * n_open
 
-    for i, (order, w) in enumerate(zip(req_orders, req_amounts)):
-        rows.batch = req_batches[i] if req_batches is not None else 0
+    for _, _, rows.batch, order, w, _ in requests:
+        if len(rows) >= FRAME_ROWS:
+            yield rows.taken()
         if front >= n_open:
             accepted = w <= 0
             rows.add(ADMIT, order=order, amount=w, spent=spent, accepted=accepted)
@@ -237,54 +236,17 @@ def _walk_sorted(rows: "_Rows", lot_orders, opening, closed_in, req_orders, req_
                      text=None if exact else "")
 
 
-def _walk_stream(batches, exact: bool):
+def _walk_stream(batches: Iterator[pd.DataFrame], exact: bool) -> Iterator[pd.DataFrame]:
     """Fold a partition's rows, sorted by (account, kind, batch, order), account by account.
 
-    Rows of one account are contiguous; the last account of a batch may continue
-    in the next batch, so its rows are carried over until the account changes.
+    An account may continue over any number of batches; no more than one of them is held.
     """
-    carry = None
-    for pdf in batches:
-        if carry is not None and len(carry):
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if not len(pdf):
-            continue
-        accounts = pdf["account_id"].to_numpy()
-        last = accounts[-1]
-        cut = int(np.searchsorted(accounts, last, side="left")) if accounts[0] <= last else len(pdf)
-        # Rows are sorted by account, so the last account starts at ``cut``.
-        done, carry = pdf.iloc[:cut], pdf.iloc[cut:]
-        if len(done):
-            yield _walk_frame(done, exact)
-    if carry is not None and len(carry):
-        yield _walk_frame(carry, exact)
-
-
-def _walk_frame(pdf: pd.DataFrame, exact: bool) -> pd.DataFrame:
-    rows = _Rows(0, exact)
-    accounts = pdf["account_id"].to_numpy()
-    kinds = pdf["kind"].to_numpy()
-    orders = pdf["order"].to_numpy()
-    amounts = pdf["amount"].to_numpy()
-    closed = pdf["closed"].to_numpy()
-    batches = pdf["batch"].to_numpy()
-    starts = np.flatnonzero(np.r_[True, accounts[1:] != accounts[:-1]])
-    ends = np.r_[starts[1:], len(pdf)]
-    cast = int if exact else float
-    for a, b in zip(starts, ends):
-        rows.account = int(accounts[a])
-        split = a + int(np.searchsorted(kinds[a:b], 1, side="left"))
-        _walk_sorted(
-            rows,
-            [int(x) for x in orders[a:split]],
-            [cast(x) for x in amounts[a:split]],
-            [bool(x) for x in closed[a:split]],
-            [int(x) for x in orders[split:b]],
-            [cast(x) for x in amounts[split:b]],
-            exact,
-            [int(x) for x in batches[split:b]],
-        )
-    return rows.frame()
+    names = ["account_id", "kind", "batch", "order", "amount", "closed"]
+    stream = (row for pdf in batches for row in zip(*(pdf[name].tolist() for name in names), strict=True))
+    rows = _Rows(exact)
+    for rows.account, own in groupby(stream, key=itemgetter(0)):
+        yield from _walk_account(rows, own, exact)
+    yield rows.taken()
 
 
 def sequential_walk(lots: DataFrame, requests: DataFrame, exact: bool = True) -> DataFrame:
