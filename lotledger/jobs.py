@@ -245,6 +245,13 @@ def withdrawal_ledger_incremental(spark, tables_dir) -> DataFrame:
     return _incremental(spark, tables_dir).ledger()
 
 
+def batch_rollback(spark, tables_dir, batch_id: int = 360) -> DataFrame:
+    """The batch job's ledger after one batch, sent in error, has been backed out again."""
+    job = _incremental(spark, tables_dir)
+    job.leave_out(batch_id)
+    return job.ledger()
+
+
 def balance_history(spark, tables_dir) -> DataFrame:
     return _incremental(spark, tables_dir).history()
 

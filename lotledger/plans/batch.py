@@ -276,12 +276,12 @@ class Allocation:
 
     @cached_property
     def refusals(self) -> DataFrame:
-        """account_id, withdraw_order, amount."""
+        """account_id, withdraw_order, amount, batch (as for legs)."""
         if not self.exact:
             return self._walk.where(F.col("row_kind") == REFUSAL).select(
-                KEY, "withdraw_order", "amount", "validation_result"
+                KEY, "withdraw_order", "amount", "batch", "validation_result"
             )
-        return self.admission.where(~F.col("accepted")).select(KEY, "withdraw_order", "amount")
+        return self.admission.where(~F.col("accepted")).select(KEY, "withdraw_order", "amount", "batch")
 
     @cached_property
     def untouched(self) -> DataFrame:
@@ -302,7 +302,7 @@ class Allocation:
 
     @cached_property
     def assembled(self) -> DataFrame:
-        """The ledger rows with row_kind, withdraw_order, drawn and owed kept."""
+        """The ledger rows with row_kind, withdraw_order, drawn, owed and batch kept (no batch for untouched lots)."""
         legs = self.legs
         leg_text = (
             leg_message(F.col("is_final"), F.col("amount"), F.col("drawn"), F.col("owed"))
@@ -320,6 +320,7 @@ class Allocation:
             self._money(F.col("owed")).alias("owed"),
             lot_status(F.col("after")).alias("status"),
             leg_text.alias("validation_result"),
+            "batch",
         )
         refusal_text = refusal_message(F.col("amount")) if self.exact else F.col("validation_result")
         refusal_rows = self.refusals.select(
@@ -333,6 +334,7 @@ class Allocation:
             F.lit(None).cast("double").alias("owed"),
             F.lit(None).cast("string").alias("status"),
             refusal_text.alias("validation_result"),
+            "batch",
         )
         untouched_rows = self.untouched.select(
             F.lit(UNTOUCHED).alias("row_kind"),
@@ -345,6 +347,7 @@ class Allocation:
             F.lit(None).cast("double").alias("owed"),
             lot_status(F.col("amount")).alias("status"),
             F.lit("").alias("validation_result"),
+            F.lit(None).cast("long").alias("batch"),
         )
         return leg_rows.unionByName(refusal_rows).unionByName(untouched_rows)
 
