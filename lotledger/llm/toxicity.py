@@ -21,7 +21,7 @@ from lotledger.llm.text_hashes import in_stretches
 FIT_ROWS = 20_000  # labelled documents that the model learns from, at most
 LEXICON_SIZE = 1_000
 STEM_LENGTHS = (4, 5, 6)
-LEAST_EVIDENCE = 26.0  # log-likelihood ratio from which a word or stem enters the lexicon
+LEAST_EVIDENCE = 26.0  # log-likelihood ratio from which a word or stem enters the lexicon, if there are very many
 NEAR = 5
 
 #: Second-person words of the languages in which texts are expected.
@@ -88,17 +88,19 @@ def _lexicon(sample: DataFrame) -> dict[str, float]:
 
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    if not toxic or not clean:
-        return {}
     share = toxic / (toxic + clean)
-    rows = (
+    keys = written(
         sample.select("text", "toxic").mapInArrow(count, "key string, toxic long, clean long")
         .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= 5) & (F.col("toxic") > 3 * share * (F.col("toxic") + F.col("clean"))))
+    )
+    # The more keys there are, the more evidence one of them finds by chance.
+    least = min(LEAST_EVIDENCE, 2 * math.log(max(keys.count(), 1)))
+    rows = (
+        keys.where((F.col("toxic") >= 5) & (F.col("toxic") > 3 * share * (F.col("toxic") + F.col("clean"))))
         .orderBy(F.desc(F.col("toxic") - 3 * share * (F.col("toxic") + F.col("clean"))), "key").limit(4 * LEXICON_SIZE).collect()
     )
     scored = sorted(((evidence(r.toxic, r.clean, toxic, clean), r.key, r) for r in rows), key=lambda x: (-x[0], x[1]))[:LEXICON_SIZE]
-    return {key: math.log((r.toxic + 0.5) / (toxic + 1)) - math.log((r.clean + 0.5) / (clean + 1)) for found, key, r in scored if found >= LEAST_EVIDENCE}
+    return {key: math.log((r.toxic + 0.5) / (toxic + 1)) - math.log((r.clean + 0.5) / (clean + 1)) for found, key, r in scored if found >= least}
 
 
 def _with_features(docs: DataFrame, lexicon: dict[str, float], keep: list[str]) -> DataFrame:
@@ -120,7 +122,9 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, keep: list[str]) -> Da
 
     `labelled` has doc_id, text and toxic (0 or 1; other values are ignored). The model learns from
     at most FIT_ROWS of its rows, picked by hash, with near copies counted once: three quarters fit
-    the trees, the rest their calibration. Without both classes among them every score is 0.
+    the trees, the rest their calibration; where one of these parts lacks a class, all rows serve for
+    both. Without both classes among them every score is 0. Where no word is tied to toxicity, the other
+    features decide alone. At most LEXICON_SIZE words and stems enter the lexicon, those with most evidence.
     A null text counts as empty. Every row of `docs` is scored over its whole text.
     """
     # One document stands for its near copies: they mostly share the three smallest hashes of their words.
@@ -130,15 +134,17 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, keep: list[str]) -> Da
         labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
         .withColumn("family", family).dropDuplicates(["family", "toxic"])
     )
-    lexicon = _lexicon(sample)
-    if not lexicon:
+    if sample.select("toxic").distinct().count() < 2:
         return docs.select(*keep, F.lit(0.0).alias("score"))
+    lexicon = _lexicon(sample)
     rows = written(_with_features(sample, lexicon, ["doc_id", "toxic"]).drop("features")).coalesce(2)
     rows = rows.withColumn("features", array_to_vector("dense")).withColumn("label", F.col("toxic").cast("double"))
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
-    trees = GBTClassifier(maxDepth=3, maxIter=15, stepSize=0.3, seed=1, cacheNodeIds=False).fit(rows.where(~calibrates))
+    both = rows.groupBy(calibrates, "toxic").count().count() == 4
+    learns, judges = (~calibrates, calibrates) if both else (F.lit(True), F.lit(True))
+    trees = GBTClassifier(maxDepth=3, maxIter=15, stepSize=0.3, seed=1, cacheNodeIds=False).fit(rows.where(learns))
     probability = vector_to_array("probability")[1]
-    judged = trees.transform(rows.where(calibrates)).select("label", probability.alias("raw"))
+    judged = trees.transform(rows.where(judges)).select("label", probability.alias("raw"))
     steps = IsotonicRegression(featuresCol="raw").fit(judged)
     judged = trees.transform(_with_features(docs, lexicon, keep)).select(*keep, probability.alias("raw"))
     scored = steps.transform(judged)

@@ -332,3 +332,16 @@ def test_components_of_a_path_and_a_star(spark):
 
 def test_vocabularies_are_named_by_the_environment():
     assert packing.default_tokenizer().startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_toxicity_learns_from_few_labels(spark):
+    """Nine toxic documents among sixty tie no word to toxicity beyond doubt, but still order the rest."""
+    rng = random.Random(4)
+    words = ["".join(rng.choices("aeioulmnrst", k=6)) for _ in range(80)]
+    # Made-up insults in capitals stand for toxic texts.
+    text = lambda toxic: " ".join(rng.choices(words, k=30) + (["YOU", rng.choice(["BLORK", "SNURF", "GRUMP"]), "!!!"] * 3 if toxic else ["fine", "day", "."]))
+    rows = [(i, text(i % 7 == 0), int(i % 7 == 0)) for i in range(130)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(frame.drop("toxic"), frame.where("doc_id < 63"), ["doc_id"]).collect()}
+    high, low = [scores[i] for i in range(63, 130) if i % 7 == 0], [scores[i] for i in range(63, 130) if i % 7]
+    assert min(high) > max(low)
