@@ -21,8 +21,8 @@ from lotledger.llm.text_hashes import U64, byte_blocks, mixed, word_hashes
 
 END = U64(0x5851F42D4C957F2D)  # ends every document, and stands before its first word
 DISCOUNTED = 5  # counts up to this one are discounted
-CHUNK_BYTES = 24 << 20
-BUCKET_BYTES = 32 << 20
+CHUNK_BYTES = 12 << 20
+BUCKET_BYTES = 12 << 20
 PARTS = 64  # parts that the successors of a very frequent word are dealt out to
 FREQUENT = 500_000  # occurrences from which a word is very frequent; this decides where its pairs lie, not what they score
 ADDED = 0.1
