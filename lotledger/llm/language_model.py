@@ -126,8 +126,8 @@ class Unigrams:
         return np.where(counts > 0, kept * counts / max(self.scale, 1), self.unknown)
 
 
-PAIRS = "bucket int, chunk long, n long, n_tokens long, first binary, second binary, first_count binary, second_count binary, learned binary, times binary, docs binary, doc_ids array<long>, n_of array<long>, known array<long>, base array<double>"
-PAIR_KINDS = {"first": U64, "second": U64, "first_count": np.int64, "second_count": np.int64, "learned": np.uint32, "times": np.uint32}
+PAIRS = "bucket int, chunk long, n long, n_tokens long, n_seconds long, first binary, second binary, first_count binary, seconds binary, second_counts binary, learned binary, times binary, docs binary, doc_ids array<long>, n_of array<long>, known array<long>, base array<double>"
+PAIR_KINDS = {"first": U64, "second": np.uint32, "first_count": np.int64, "learned": np.uint32, "times": np.uint32}  # second: a number in the bucket's list of second words
 
 
 def _ask_pairs(buckets: int, unigrams: Unigrams, frequent: int):
@@ -166,8 +166,11 @@ def _ask_pairs(buckets: int, unigrams: Unigrams, frequent: int):
             cuts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
             token_cuts = np.append(firsts[cuts], len(order))
             for at, (a, b) in enumerate(zip(cuts.tolist(), np.append(cuts[1:], len(place)).tolist(), strict=True)):
-                columns = {"first": words[h[a:b]], "second": words[w[a:b]], "first_count": counts[h[a:b]], "second_count": counts[w[a:b]], "learned": learned[a:b], "times": times[a:b]}
+                seconds, second = np.unique(w[a:b], return_inverse=True)
+                columns = {"first": words[h[a:b]], "second": second, "first_count": counts[h[a:b]], "learned": learned[a:b], "times": times[a:b]}
                 small = {k: packed(v.astype(PAIR_KINDS[k])) for k, v in columns.items()}
+                # Words are sorted, so the gaps between them are smaller numbers.
+                small |= {"n_seconds": len(seconds), "seconds": packed(np.diff(words[seconds], prepend=U64(0))), "second_counts": packed(counts[seconds])}
                 out.append({"bucket": int(place[a]), "chunk": row["chunk"], "n": b - a, "n_tokens": int(token_cuts[at + 1] - token_cuts[at]), "docs": packed(doc[token_cuts[at] : token_cuts[at + 1]]), **small})
         return pa.Table.from_pylist([{k: r.get(k) for k in names} for r in out], PAIR_SCHEMA)
 
@@ -214,7 +217,10 @@ def _count_pairs(unigrams: Unigrams, frequent: int):
         out = [{k: r[k] for k in ("chunk", "doc_ids", "n_of", "known", "base")} for r in rows if r["doc_ids"] is not None]
         rows = [r for r in rows if r["doc_ids"] is None]
         if rows:
-            read = {k: np.concatenate([unpacked(r[k], kind, r["n"]) for r in rows]) for k, kind in PAIR_KINDS.items()}
+            read = {k: np.concatenate([unpacked(r[k], kind, r["n"]) for r in rows]) for k, kind in PAIR_KINDS.items() if k != "second"}
+            places = [unpacked(r["second"], np.uint32, r["n"]) for r in rows]
+            read["second"] = np.concatenate([np.cumsum(unpacked(r["seconds"], U64, r["n_seconds"]))[at] for r, at in zip(rows, places, strict=True)])
+            read["second_count"] = np.concatenate([unpacked(r["second_counts"], np.int64, r["n_seconds"])[at] for r, at in zip(rows, places, strict=True)])
             order = np.lexsort((read["second"], read["first"]))
             new = np.flatnonzero(np.append(True, (np.diff(read["first"][order]) != 0) | (np.diff(read["second"][order]) != 0)))
             one = order[new]
