@@ -55,13 +55,20 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lengths, tokens = np.concatenate(lengths), np.concatenate(tokens)
             words, numbers = np.unique(tokens, return_inverse=True)
             learned = np.bincount(numbers[np.repeat(trains[row : row + docs], lengths)], minlength=len(words))
+            rank = np.empty_like(numbers)
+            rank[_by_frequency(learned)] = np.arange(len(words))
             yield pa.RecordBatch.from_arrays([
                 pa.array([ids.slice(row, docs).to_pylist()], pa.list_(pa.int64())), pa.array([trains[row : row + docs].tolist()], pa.list_(pa.bool_())),
                 pa.array([lengths.tolist()], pa.list_(pa.int64())), pa.array([len(words)], pa.int64()),
-                *(pa.array([packed(x)], pa.binary()) for x in (numbers.astype(np.uint32), words, learned.astype(np.uint32))),
+                *(pa.array([packed(x)], pa.binary()) for x in (rank[numbers].astype(np.uint32), words, learned.astype(np.uint32))),
             ], ["doc_ids", "trains", "lengths", "n_words", "tokens", "words", "learned"])
 
 
+def _by_frequency(learned: np.ndarray) -> np.ndarray:
+    """A chunk's words from the most frequent one on: numbered in this order, tokens take little room."""
+    return np.argsort(-learned.astype(np.int64), kind="stable")
+
+
 CHUNK = "doc_ids array<long>, trains array<boolean>, lengths array<long>, n_words long, tokens binary, words binary, learned binary"
 
 
@@ -138,7 +145,7 @@ def _ask_pairs(buckets: int, unigrams: Unigrams, frequent: int):
         out: list[dict] = []
         for row in chunks.to_pylist():
             words = unpacked(row["words"], U64, row["n_words"])
-            tokens = unpacked(row["tokens"], np.uint32, sum(row["lengths"])).astype(np.int64)
+            tokens = _by_frequency(unpacked(row["learned"], np.uint32, len(words)))[unpacked(row["tokens"], np.uint32, sum(row["lengths"]))]
             counts, word_bucket = np.zeros(len(words), np.int64), _bucket_of(words, buckets)
             for answer in answers.to_pylist():
                 counts[word_bucket == answer["bucket"]] = unpacked(answer["counts"], np.int64, answer["n"])
@@ -167,10 +174,10 @@ def _ask_pairs(buckets: int, unigrams: Unigrams, frequent: int):
             token_cuts = np.append(firsts[cuts], len(order))
             for at, (a, b) in enumerate(zip(cuts.tolist(), np.append(cuts[1:], len(place)).tolist(), strict=True)):
                 seconds, second = np.unique(w[a:b], return_inverse=True)
-                columns = {"first": words[h[a:b]], "second": second, "first_count": counts[h[a:b]], "learned": learned[a:b], "times": times[a:b]}
+                columns = {"first": np.diff(words[h[a:b]], prepend=U64(0)), "second": second, "first_count": counts[h[a:b]], "learned": learned[a:b], "times": times[a:b]}
                 small = {k: packed(v.astype(PAIR_KINDS[k])) for k, v in columns.items()}
-                # Words are sorted, so the gaps between them are smaller numbers.
-                small |= {"n_seconds": len(seconds), "seconds": packed(np.diff(words[seconds], prepend=U64(0))), "second_counts": packed(counts[seconds])}
+                # Words are sorted, so the gaps between them are smaller numbers. 48 bits tell the words after one word apart.
+                small |= {"n_seconds": len(seconds), "seconds": packed(np.diff(words[seconds] >> U64(16), prepend=U64(0))), "second_counts": packed(counts[seconds])}
                 out.append({"bucket": int(place[a]), "chunk": row["chunk"], "n": b - a, "n_tokens": int(token_cuts[at + 1] - token_cuts[at]), "docs": packed(doc[token_cuts[at] : token_cuts[at + 1]]), **small})
         return pa.Table.from_pylist([{k: r.get(k) for k in names} for r in out], PAIR_SCHEMA)
 
@@ -217,7 +224,8 @@ def _count_pairs(unigrams: Unigrams, frequent: int):
         out = [{k: r[k] for k in ("chunk", "doc_ids", "n_of", "known", "base")} for r in rows if r["doc_ids"] is not None]
         rows = [r for r in rows if r["doc_ids"] is None]
         if rows:
-            read = {k: np.concatenate([unpacked(r[k], kind, r["n"]) for r in rows]) for k, kind in PAIR_KINDS.items() if k != "second"}
+            read = {k: np.concatenate([unpacked(r[k], kind, r["n"]) for r in rows]) for k, kind in PAIR_KINDS.items() if k not in ("first", "second")}
+            read["first"] = np.concatenate([np.cumsum(unpacked(r["first"], U64, r["n"])) for r in rows])
             places = [unpacked(r["second"], np.uint32, r["n"]) for r in rows]
             read["second"] = np.concatenate([np.cumsum(unpacked(r["seconds"], U64, r["n_seconds"]))[at] for r, at in zip(rows, places, strict=True)])
             read["second_count"] = np.concatenate([unpacked(r["second_counts"], np.int64, r["n_seconds"])[at] for r, at in zip(rows, places, strict=True)])
