@@ -9,6 +9,7 @@ table of bits. A last pass counts the marked phrases exactly.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -189,13 +190,13 @@ def _counts(docs: DataFrame, parts: int, least: int, marks: np.ndarray, longest:
 
     def rows(held: dict[int, list]) -> Iterator[pa.RecordBatch]:
         groups: dict[tuple[str, int], list] = {}
-        for key in sorted(held):
-            groups.setdefault((held[key][0], key >> (64 - bits)), []).append(key)
-        for (lang, part), keys in groups.items():
-            phrases, counts = zip(*(held[key][1:] for key in keys), strict=True)
+        for key, (lang, phrase, f) in held.items():
+            groups.setdefault((lang, key >> (64 - bits)), []).append((phrase, f))
+        for (lang, part), found in groups.items():
+            phrases, counts = zip(*sorted(found), strict=True)  # neighbours share their first words, which compresses well
             text = b"\n".join(phrases)
-            columns = [lang], [part], [len(keys)], [packed(np.array(keys, U64))], [packed(np.array(counts, np.int64))], [len(text)], [pa.compress(text, "zstd", asbytes=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["lang", "part", "n", "keys", "counts", "size", "phrases"])
+            columns = [lang], [part], [len(found)], [packed(np.array(counts, np.int64))], [len(text)], [pa.compress(text, "zstd", asbytes=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["lang", "part", "n", "counts", "size", "phrases"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}  # by hash: language, phrase, occurrences
@@ -220,15 +221,16 @@ def _counts(docs: DataFrame, parts: int, least: int, marks: np.ndarray, longest:
         yield from rows(held)
 
     def add_up(group: pa.Table) -> pa.Table:
-        parts = group.to_pylist()
-        keys, counts = (np.concatenate([unpacked(r[c], kind, r["n"]) for r in parts]) for c, kind in (("keys", U64), ("counts", np.int64)))
-        phrases = [p for r in parts for p in pa.decompress(r["phrases"], r["size"], "zstd", asbytes=True).split(b"\n")]
-        _, first, number = np.unique(keys, return_index=True, return_inverse=True)
-        f = np.bincount(number, counts).astype(np.int64)
-        found = [(parts[0]["lang"], phrases[at], n) for at, n in zip(first.tolist(), f.tolist(), strict=True) if n >= least or not phrases[at]]
+        total: Counter[bytes] = Counter()
+        for batch in group.to_batches(1):
+            row = batch.to_pylist()[0]
+            phrases = pa.decompress(row["phrases"], row["size"], "zstd", asbytes=True).split(b"\n")
+            for phrase, f in zip(phrases, unpacked(row["counts"], np.int64, row["n"]).tolist(), strict=True):
+                total[phrase] += f
+        found = [(group.column("lang")[0].as_py(), phrase, f) for phrase, f in total.items() if f >= least or not phrase]
         return pa.table([pa.array([x[c] for x in found], k) for c, k in enumerate((pa.string(), pa.binary(), pa.int64()))], ["lang", "phrase", "f"])
 
-    sent = docs.mapInArrow(count, "lang string, part long, n long, keys binary, counts binary, size long, phrases binary")
+    sent = docs.mapInArrow(count, "lang string, part long, n long, counts binary, size long, phrases binary")
     return sent.groupBy("lang", "part").applyInArrow(add_up, "lang string, phrase binary, f long").withColumn("phrase", F.col("phrase").cast("string"))
 
 
