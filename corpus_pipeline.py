@@ -10,10 +10,19 @@ from lotledger.llm.storage import written
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 REJECTED = 0.3
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 4_000
+
+
+def in_smaller_batches(spark: SparkSession) -> None:
+    """Hand Python BATCH_ROWS texts at a time where the session keeps Spark's default of 10,000: both sides hold a batch whole."""
+    if spark.conf.get(BATCH_SETTING) == "10000":
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a toxicity score of REJECTED or more, as the labelled ones teach it."""
+    in_smaller_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     sample = toxicity.labelled_sample(docs, labels, F.lit(True))
     return toxicity.toxicity_scores(docs, sample, COLUMNS).where(F.col("score") < REJECTED).select(*COLUMNS)
