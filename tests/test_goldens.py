@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from lotledger.plans.batch import Allocation, Tuning, audit_ordered
 from tests.helpers import lots_df, requests_df
