@@ -8,48 +8,70 @@ from pyspark.sql import functions as F
 from lotledger.llm.numbering import numbered
 from lotledger.llm.storage import written
 
-ROUNDS = 4
+LARGE = 16  # units above this part of a shard choose their shards first
 
 
-def _room(spark, shards: int, quota: int, loads: DataFrame) -> DataFrame:
-    """(shard, room): what each shard can still take of linked documents; one row a shard."""
-    return (
+def _moves(votes: DataFrame, shards: int, quota: int, turn: int) -> DataFrame:
+    """(unit, to): the split units that move to one shard in this round.
+
+    A unit asks for the shard where most of it lies, among those with room for all of it; if none of
+    these holds a part of it, it asks for any shard with room. A shard takes the largest units first.
+    """
+    spark = votes.sparkSession
+    loads = votes.where("n = size").groupBy("shard").agg(F.sum("n").alias("load"))
+    rooms = (
         spark.range(shards).select(F.col("id").cast("int").alias("shard")).join(loads, "shard", "left")
         .select("shard", (F.lit(quota) - F.coalesce("load", F.lit(0))).alias("room"))
     )
+    one_row = F.broadcast(rooms.agg(F.collect_list(F.struct("shard", "room")).alias("rooms")))
+    parts = votes.where("n < size").groupBy("unit", "size").agg(F.collect_list(F.struct("n", F.xxhash64("unit", "shard"), "shard")).alias("parts"))
+    draw = F.xxhash64("unit", F.lit(turn))
+    asks = written(
+        parts.join(one_row)
+        .withColumn("free", F.transform(F.filter("rooms", lambda r: r.room >= F.col("size")), lambda r: r.shard))
+        .where(F.size("free") > 0)
+        .withColumn("near", F.array_max(F.filter("parts", lambda p: F.array_contains("free", p.shard))).shard)
+        .withColumn("to", F.coalesce("near", F.get("free", F.pmod(draw, F.size("free")).cast("int"))))
+        .select("unit", "size", "to")
+    )
+    # Units of one size are interchangeable, so the running totals need a row for each shard and size only.
+    larger = Window.partitionBy("to").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
+    taken = (
+        asks.groupBy("to", "size").agg(F.count("*").alias("n"))
+        .withColumn("before", F.coalesce(F.sum(F.col("n") * F.col("size")).over(larger), F.lit(0)))
+        .join(F.broadcast(rooms.withColumnRenamed("shard", "to")), "to")
+        .select("to", "size", F.floor((F.col("room") - F.col("before")) / F.col("size")).alias("fit")).where("fit > 0")
+    )
+    return numbered(asks, ["to", "size"], draw, "place").join(taken, ["to", "size"]).where("place < fit").select("unit", "to")
 
 
-def propagate(rows: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
-    """Add `linked` (the row has neighbours) and move linked rows of `rows` towards their neighbours' shards.
+def propagate(rows: DataFrame, shards: int) -> DataFrame:
+    """Move rows towards their neighbours' shards and add `linked`: the row has neighbours, all of them in its shard.
 
-    `rows` has `unit` (rows with the same unit are linked), `spread` (a hash of the row) and `shard`
-    (a first label). In each round a unit asks for the shard where most of it lies already. A shard
-    takes what fits into its quota of rows, chosen by hash, and the others stay and ask again among
-    shards with room. Units larger than half a quota must be split beforehand.
+    `rows` has `unit` (rows with the same unit are linked) and `shard` (a first label, drawn by hash).
+    Rounds go on until every unit lies in one shard or no shard has room for it; large units come
+    first, while there is most room. The rounds work on the number of a unit's rows in each shard, and
+    the rows meet their new shard by unit and first label, so no task gets a large unit whole.
     """
-    spark = rows.sparkSession
-    quota = max(1, rows.count() // shards)
-    for _ in range(rounds):
-        votes = rows.groupBy("unit", "shard").agg(F.count("*").alias("n"))
-        size = Window.partitionBy("unit")
-        votes = written(votes.withColumn("size", F.sum("n").over(size)).where("size > 1"))
-        whole = votes.where("n = size").groupBy("shard").agg(F.sum("n").alias("load"))
-        room = _room(spark, shards, quota, whole)
-        asks = (
-            votes.where("n < size").join(F.broadcast(room.where("room > 0")), "shard")
-            .groupBy("unit", "size").agg(F.max_by("shard", F.struct("n", F.xxhash64("unit", "shard"))).alias("to"))
-        )
-        asked = asks.groupBy(F.col("to").alias("shard")).agg(F.sum("size").alias("asked"))
-        share = room.join(asked, "shard").select(F.col("shard").alias("to"), (F.col("room") / F.col("asked")).alias("share"))
-        # A hash between 0 and 1 decides who fits, so no task has to rank a shard's whole queue.
-        moves = (
-            asks.join(F.broadcast(share), "to")
-            .where(F.pmod(F.xxhash64("unit", F.lit("turn")), F.lit(1 << 20)) < F.col("share") * (1 << 20))
-            .select("unit", "to")
-        )
-        rows = written(rows.join(moves, "unit", "left").withColumn("shard", F.coalesce("to", "shard")).drop("to"))
-    alone = rows.groupBy("unit").agg((F.count("*") > 1).alias("linked"))
-    return written(rows.join(alone, "unit"))
+    quota = rows.count() // shards
+    votes = rows.groupBy("unit", "shard").agg(F.count("*").alias("n"))
+    votes = votes.withColumn("size", F.sum("n").over(Window.partitionBy("unit"))).where("size > 1")
+    first = votes = written(votes)
+    turn = 0
+    for least in (quota // LARGE, 1):
+        while True:
+            turn += 1
+            moves = written(_moves(votes.where(F.col("size") > least), shards, quota, turn))
+            if moves.isEmpty():
+                break
+            stay = votes.join(moves, "unit", "left_anti")
+            whole = votes.groupBy("unit").agg(F.first("size").alias("n")).join(moves, "unit")
+            votes = written(stay.unionByName(whole.select("unit", F.col("to").alias("shard"), "n", F.col("n").alias("size"))))
+    whole = first.select("unit", "shard").join(votes.where("n = size").select("unit", F.col("shard").alias("to")), "unit")
+    return written(
+        rows.join(whole, ["unit", "shard"], "left")
+        .withColumn("linked", F.col("to").isNotNull()).withColumn("shard", F.coalesce("to", "shard")).drop("to")
+    )
 
 
 def level(rows: DataFrame, shards: int) -> DataFrame:
@@ -89,8 +111,8 @@ def level(rows: DataFrame, shards: int) -> DataFrame:
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """Deal documents (doc_id, text) out to `shards` shards: doc_id, size, text_crc32, shard, slot.
 
-    Equal texts count as linked and end in one shard wherever it can hold them; a group of copies
-    larger than half a shard is cut into pieces of up to about that size first. Row counts of shards
+    Equal texts count as linked and end in one shard as long as one has room for them; a group of
+    copies larger than a whole shard is cut into pieces of about 80 % of one first. Row counts of shards
     differ by one at most. A null text counts as empty, size is the text's UTF-8 bytes plus 16,
     repeated rows are dealt out one by one, and an empty table gives an empty result.
     """
@@ -102,11 +124,13 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
         F.xxhash64(text).alias("text_key"),
         F.xxhash64(F.coalesce("doc_id", F.lit(0)), F.monotonically_increasing_id()).alias("spread"),
     ))
-    half = max(1, rows.count() // shards // 2)
-    copies = rows.groupBy("text_key", "size").agg(F.ceil(F.count("*") / half).alias("pieces"))
+    quota = max(1, rows.count() // shards)
+    # Fewer groups than shards are larger than one shard, so this table is small.
+    large = rows.groupBy("text_key", "size").count().where(F.col("count") > quota)
+    large = large.select("text_key", "size", F.ceil(F.col("count") / (0.8 * quota)).alias("pieces"))
     rows = written(
-        rows.join(copies, ["text_key", "size"])
-        .withColumn("unit", F.xxhash64("text_key", "size", F.pmod("spread", "pieces")))
+        rows.join(F.broadcast(large), ["text_key", "size"], "left")
+        .withColumn("unit", F.xxhash64("text_key", "size", F.pmod("spread", F.coalesce("pieces", F.lit(1)))))
         .withColumn("shard", F.pmod(F.xxhash64("spread"), F.lit(shards)).cast("int"))
         .drop("text_key", "pieces")
     )
