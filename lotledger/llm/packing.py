@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -17,20 +18,33 @@ from lotledger.llm.numbering import numbered
 from lotledger.llm.storage import written
 
 CACHED_WORDS = 600_000  # the cache of a worker is emptied beyond that
+SPECIAL = b"\xff"  # no UTF-8 text holds this byte
 _tokenizers: dict[str, tuple] = {}
 
 
 def _word_ids(path: str):
-    """A tokenizer and the ids of words that this worker has seen."""
+    """A tokenizer, a pattern of its special tokens, their ids, and the ids of words that this worker has seen."""
     if path not in _tokenizers:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True  # in texts their strings are ordinary text
-        _tokenizers[path] = (tokenizer, {})
+        special = {t.content: n for n, t in tokenizer.get_added_tokens_decoder().items() if t.special}
+        tokenizer.encode_special_tokens = True  # _words has taken them out, so what is left of them is ordinary text
+        pattern = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
+        _tokenizers[path] = (tokenizer, pattern, {SPECIAL + t.encode(): array("I", [n]).tobytes() for t, n in special.items()}, {})
     return _tokenizers[path]
 
 
+def _words(text: str, special: re.Pattern[str]) -> list[bytes]:
+    """The text's words in small letters; special tokens, which count only as written, stand alone behind SPECIAL."""
+    if not special.search(text):
+        return text.encode().lower().split()
+    words = []
+    for at, part in enumerate(special.split(text)):
+        words += [SPECIAL + part.encode()] if at % 2 else part.encode().lower().split()
+    return words
+
+
 def _stem(word: bytes) -> bytes:
     """The word without a full stop or comma after its last letter, which is a token of its own."""
     return word[:-1] if word[-1:] in (b".", b",") and word[-2:-1].isalpha() else word
@@ -42,10 +56,11 @@ def encode_texts(texts: list[str], path: str) -> list[bytes]:
     The tokenizer drops case and white space and never joins what white space separates, so a
     text's ids are those of its words one after another, and a word is encoded once for many texts.
     """
-    tokenizer, known = _word_ids(path)
-    split = [t.encode().lower().split() for t in texts]
+    tokenizer, special, special_ids, known = _word_ids(path)
+    split = [_words(t, special) for t in texts]
     if len(known) > CACHED_WORDS:
         known.clear()
+    known.update(special_ids)
     new = {w for words in split for w in words if w not in known}
     stems = [w for w in {*map(_stem, new), b".", b","} if w not in known]
     for at in range(0, len(stems), 20_000):

@@ -179,7 +179,6 @@ def test_packing(docs, nothing, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     capacity, want = 256, {}
     for i, t in texts.items():
         ids = tokenizer.encode(t or "", add_special_tokens=False).ids + [0]
@@ -213,6 +212,20 @@ def test_sharding(docs, nothing, texts):
     assert sharding.shard_documents(nothing, 7).count() == 0
 
 
+def test_copies_that_fit_a_shard_stay_together(spark):
+    # Ten shards of 200 rows: five groups of 60 % of a shard, one of a whole third of the rows, pairs, and single texts.
+    texts = [f"group {g}" for g in range(5) for _ in range(120)] + ["hot"] * 667 + [f"pair {g // 2}" for g in range(400)]
+    texts += [f"single {g}" for g in range(2000 - len(texts))]
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 10).collect()
+    assert set(Counter(r.shard for r in rows).values()) == {200}
+    shards: dict[str, set[int]] = {}
+    for r in rows:
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert all(len(s) == 1 for t, s in shards.items() if t.startswith("group"))
+    assert sum(len(s) > 1 for t, s in shards.items() if t.startswith("pair")) <= 2
+    assert len(shards["hot"]) <= 5
+
+
 def test_exact_search(spark):
     rng = np.random.default_rng(4)
     values = np.round(rng.standard_normal((200, 24)) * rng.exponential(1, (200, 1)), 2)
