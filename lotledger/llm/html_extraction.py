@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 FIT_PAGES = 300  # pages whose text the training pages are made of, at most
 FIT_BLOCKS = 200  # blocks of each of them, at most, from all over the page
+NEAREST = 100  # elements around a block that its features see
 FIT_LENGTH = 20_000  # characters at the end of a block; features don't tell longer ones apart
 WIDTH = 1 << 12  # hashed features
 BODY, BOILERPLATE = 1, 0
@@ -31,8 +33,8 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 _WORD = re.compile(r"[a-z]{2,}")
 
 
-#: Comments, tags with their attributes (quotes may hold ">"), and declarations.
-_MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)([^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*|[^>]*)>|<[!?][^>]*>""", re.S)
+#: Comments, tags with their attributes (quotes may hold ">"), and declarations. Nothing is tried twice, so time grows with the text.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*+)([^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+|[^>]*+)>|<[!?][^>]*+>""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _RAW_END = {tag: re.compile(f"</{tag}", re.I) for tag in ("script", "style", "textarea", "title")}
 
@@ -47,66 +49,79 @@ class Block(NamedTuple):
 
 
 def leaf_blocks(html: str) -> list[Block]:
-    """The page's blocks in order, with character references decoded; an empty page has none."""
+    """The page's blocks in order, with character references decoded; an empty page has none.
+
+    A tag without its ">" is text. A block element ends the links that began inside it.
+    """
     blocks: list[Block] = []
-    path: list[tuple[str, tuple[str, ...], bool]] = []
+    path: list[tuple[str, tuple[str, ...], bool]] = []  # open block elements
+    opened: Counter[str] = Counter()
     text: list[str] = []
-    hidden = in_link = linked = at = 0
+    hidden = marked = linked = at = 0
+    link = -1  # number of open elements where the open link began
+    last = html.rfind(">") + 1
 
     def leave(depth: int) -> None:
-        nonlocal hidden, in_link
+        nonlocal hidden, marked, link
         while len(path) > depth:
-            tag = path.pop()[0]
+            tag, _, body = path.pop()
+            opened[tag] -= 1
             hidden -= tag in HIDDEN
-            in_link -= tag == "a"
+            marked -= body
+        if link > depth:
+            link = -1
 
     def end_block() -> None:
         nonlocal linked
         if text:
             if whole := " ".join(unescape("".join(text)).split()):
-                blocks.append(Block(whole, linked, tuple(x[:2] for x in path if x[0] not in INLINE), any(x[2] for x in path)))
+                blocks.append(Block(whole, linked, tuple(x[:2] for x in path[-NEAREST:]), marked > 0))
             text.clear()
             linked = 0
 
     while True:
-        found = _MARKUP.search(html, at)
-        data = html[at : found.start() if found else len(html)]
+        found = _MARKUP.search(html, at, last) if at < last else None
+        end = found.start() if found else len(html)
+        if not found and (comment := html.find("<!--", max(at, last))) >= 0:
+            end = comment
+        data = html[at:end]
         if data and not hidden:
             text.append(data)
-            linked += len(data) * (in_link > 0)
+            linked += len(data) * (link >= 0)
         if not found:
             end_block()
             return blocks
         at = found.end()
         closing, tag, attributes = found.groups()
         if not tag:
+            if at == last and html.startswith("<!--", found.start()) and not html.endswith("-->", found.start() + 4, at):
+                at = last = len(html)  # a comment without an end
             continue
         tag = tag.lower()
-        if tag == "br":
-            text.append(" ")
-        elif tag not in INLINE:
-            end_block()
+        if tag in INLINE:
+            if tag == "br":
+                text.append(" ")
+            elif tag == "a":
+                link = -1 if closing else len(path)
+            continue
+        end_block()
         if closing:
-            for depth in range(len(path) - 1, -1, -1):
-                if path[depth][0] == tag:
-                    leave(depth)
-                    break
-                if tag in INLINE and path[depth][0] not in INLINE:
-                    break
+            if opened[tag]:
+                leave(next(d for d in range(len(path) - 1, -1, -1) if path[d][0] == tag))
             continue
-        if tag not in INLINE:
-            ends = CLOSES.get(tag, ())
-            while path and (path[-1][0] == "p" or path[-1][0] in ends):
-                leave(len(path) - 1)
+        ends = CLOSES.get(tag, ())
+        while path and (path[-1][0] == "p" or path[-1][0] in ends):
+            leave(len(path) - 1)
         if tag in VOID:
             continue
-        names = tuple(w for v in _NAMES.findall(attributes) for w in _WORD.findall(v.lower())) if "=" in attributes and tag not in INLINE else ()
+        names = tuple(w for v in _NAMES.findall(attributes) for w in _WORD.findall(v.lower())) if "=" in attributes else ()
         path.append((tag, names, "data-body" in attributes))
+        opened[tag] += 1
+        marked += path[-1][2]
         hidden += tag in HIDDEN
-        in_link += tag == "a"
         if tag in _RAW_END:
-            end = _RAW_END[tag].search(html, at)
-            at = end.start() if end else len(html)
+            raw_end = _RAW_END[tag].search(html, at)
+            at = raw_end.start() if raw_end else len(html)
 
 
 @lru_cache(100_000)

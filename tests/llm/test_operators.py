@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -203,6 +204,20 @@ def test_two_documents_replace_a_smaller_one():
     assert packing.best_two_fit({6: 1, 3: 1, 2: 2}, 10)[0] == ([6, 2, 2], 1)
 
 
+@pytest.mark.parametrize(("html", "blocks"), [
+    ("<p>one</p><" + "a" * 1_000_000, ["one", "<" + "a" * 1_000_000]),
+    ("<p>one</p>" + "<a" * 500_000, ["one", "<a" * 500_000]),
+    ("<p>one" + "<p><b>x" * 100_000, ["one"] + ["x"] * 100_000),
+    ("<p>1 < 2 &lt; 3<!-- two <p>three</p>", ["1 < 2 < 3"]),
+    ("<p>one</p><!-- two", ["one"]),
+    ("<p title='a > b'>one</p>two</div>", ["one", "two"]),
+])
+def test_broken_markup_takes_time_in_proportion(html, blocks):
+    start = time.monotonic()
+    assert [b.text for b in html_extraction.leaf_blocks(html)] == blocks
+    assert time.monotonic() - start < 20
+
+
 def test_sharding(docs, nothing, texts):
     rows = sharding.shard_documents(docs, 7).collect()
     sizes = Counter(r.shard for r in rows)
