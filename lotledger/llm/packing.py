@@ -8,6 +8,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,18 @@ _tokenizers: dict[str, tuple] = {}
 
 
 def _word_ids(path: str):
-    """A tokenizer, a pattern of its special tokens, their ids, and the ids of words that this worker has seen."""
+    """A tokenizer, which ids end a word, a pattern of special tokens, their ids, and the ids of words that this worker has seen."""
     if path not in _tokenizers:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
         special = {t.content: n for n, t in tokenizer.get_added_tokens_decoder().items() if t.special}
         tokenizer.encode_special_tokens = True  # _words has taken them out, so what is left of them is ordinary text
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        ends = np.zeros(tokenizer.get_vocab_size(), bool)
+        ends[[n for token, n in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         pattern = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
-        _tokenizers[path] = (tokenizer, pattern, {SPECIAL + t.encode(): array("I", [n]).tobytes() for t, n in special.items()}, {})
+        _tokenizers[path] = (tokenizer, ends, pattern, {SPECIAL + t.encode(): array("I", [n]).tobytes() for t, n in special.items()}, {})
     return _tokenizers[path]
 
 
@@ -50,27 +54,43 @@ def _stem(word: bytes) -> bytes:
     return word[:-1] if word[-1:] in (b".", b",") and word[-2:-1].isalpha() else word
 
 
+def _encode_words(tokenizer, ends: np.ndarray, words: list[str]) -> Iterator[tuple[str, bytes]]:
+    """Each word with its ids.
+
+    Words of letters are encoded as one text, which is cut behind each id that ends a word. If that
+    doesn't give one part a word, as with letters that the tokenizer takes apart, each is encoded alone.
+    """
+    letters = [w for w in words if w.isalpha()]
+    ids = np.array(tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+    cuts = [0, *(4 * np.flatnonzero(ends[ids]) + 4).tolist()] if len(ids) else [0]
+    if len(cuts) == len(letters) + 1:
+        whole = ids.tobytes()
+        yield from zip(letters, (whole[a:b] for a, b in pairwise(cuts)), strict=True)
+        words = [w for w in words if not w.isalpha()]
+    for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+        yield word, array("I", found.ids).tobytes()
+
+
 def encode_texts(texts: list[str], path: str) -> list[bytes]:
     """Each text's ids as little-endian unsigned 32-bit numbers.
 
     The tokenizer drops case and white space and never joins what white space separates, so a
     text's ids are those of its words one after another, and a word is encoded once for many texts.
     """
-    tokenizer, special, special_ids, known = _word_ids(path)
+    tokenizer, ends, special, special_ids, known = _word_ids(path)
     split = [_words(t, special) for t in texts]
     if len(known) > CACHED_WORDS:
         known.clear()
     known.update(special_ids)
-    new = {w for words in split for w in words if w not in known}
+    new = set(chain.from_iterable(split)).difference(known)
     stems = [w for w in {*map(_stem, new), b".", b","} if w not in known]
-    for at in range(0, len(stems), 20_000):
-        part = stems[at : at + 20_000]
-        for stem, found in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False), strict=True):
-            known[stem] = array("I", found.ids).tobytes()
+    for at in range(0, len(stems), 1_000):
+        for stem, ids in _encode_words(tokenizer, ends, [w.decode() for w in stems[at : at + 1_000]]):
+            known[stem.encode()] = ids
     for word in new:
         if word not in known:
             known[word] = known[_stem(word)] + known[word[-1:]]
-    return [b"".join([known[w] for w in words]) for words in split]
+    return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0, keep_ids: bool = True) -> DataFrame:
