@@ -59,7 +59,7 @@ def money_text(cents: Column) -> Column:
     )
     return F.concat(
         F.when(cents < 0, F.lit("-")).otherwise(F.lit("")),
-        (magnitude / F.lit(100)).cast("long").cast("string"),
+        F.call_function("div", magnitude, F.lit(100)).cast("string"),
         F.lit("."),
         frac_text,
     )
