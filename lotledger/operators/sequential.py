@@ -27,9 +27,10 @@ from collections.abc import Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotledger.functions.messages import FINAL, PARTIAL, REFUSAL, UNTOUCHED
@@ -66,46 +67,33 @@ class _Rows:
     def __init__(self, exact: bool):
         self.account = 0
         self.batch = 0
-        self.exact = exact
-        self.cols: dict[str, list] = {f.name: [] for f in walk_schema(exact).fields}
+        self.fields = walk_schema(exact).fields
+        self.rows: list[tuple] = []
 
     def __len__(self) -> int:
-        return len(self.cols["row_kind"])
+        return len(self.rows)
 
     def add(self, kind, order=None, lot=None, before=None, drawn=None, after=None, owed=None, amount=None,
             spent=None, accepted=None, text=None):
-        c = self.cols
-        c["row_kind"].append(kind)
-        c["account_id"].append(self.account)
-        c["withdraw_order"].append(order)
-        c["balance_order"].append(lot)
-        c["batch"].append(self.batch)
-        c["before"].append(before)
-        c["drawn"].append(drawn)
-        c["after"].append(after)
-        c["owed"].append(owed)
-        c["amount"].append(amount)
-        c["spent_before"].append(spent)
-        c["accepted"].append(accepted)
-        if not self.exact:
-            c["validation_result"].append(text)
+        self.rows.append((kind, self.account, order, lot, self.batch, before, drawn, after, owed, amount, spent, accepted, text))
 
     def taken(self) -> pd.DataFrame:
         """The rows added so far, which are then forgotten."""
-        schema = walk_schema(self.exact)
-        out = {}
-        for f in schema.fields:
-            values = self.cols[f.name]
-            if isinstance(f.dataType, T.LongType):
-                out[f.name] = pd.array(values, dtype="Int64")
-            elif isinstance(f.dataType, T.DoubleType):
-                out[f.name] = pd.array([np.nan if v is None else v for v in values], dtype="float64")
-            elif isinstance(f.dataType, T.BooleanType):
-                out[f.name] = pd.array(values, dtype="boolean")
-            else:
-                out[f.name] = pd.array(values, dtype="object")
-            self.cols[f.name] = []
-        return pd.DataFrame(out)
+        columns = list(zip(*self.rows, strict=True)) or [()] * len(self.fields)
+        self.rows = []
+        return pd.DataFrame({f.name: _column(values, f.dataType) for f, values in zip(self.fields, columns, strict=False)})
+
+
+def _column(values: tuple, kind: T.DataType):
+    if isinstance(kind, T.StringType):
+        return pd.array(values, dtype="object")
+    if isinstance(kind, T.DoubleType):
+        return pa.array(values, pa.float64()).to_numpy(zero_copy_only=False)  # NaN for None
+    whole = isinstance(kind, T.LongType)
+    column = pa.array(values, pa.int64() if whole else pa.bool_())
+    missing = column.is_null().to_numpy(zero_copy_only=False)
+    filled = column.fill_null(0 if whole else False).to_numpy(zero_copy_only=False)
+    return (pd.arrays.IntegerArray if whole else pd.arrays.BooleanArray)(filled.copy(), missing)
 
 
 def _walk_account(rows: _Rows, own: Iterator[tuple], exact: bool) -> Iterator[pd.DataFrame]:
@@ -249,27 +237,14 @@ def _walk_stream(batches: Iterator[pd.DataFrame], exact: bool) -> Iterator[pd.Da
     yield rows.taken()
 
 
-def sequential_walk(lots: DataFrame, requests: DataFrame, exact: bool = True) -> DataFrame:
-    """Walk every account of the inputs, Spark-side.
-
-    ``lots``: account_id, balance_order, amount, closed. ``requests``:
-    account_id, withdraw_order, amount, batch (requests run in (batch,
-    withdraw_order) order). Amounts are cents (bigint) when ``exact`` else
-    doubles. Lots and requests are unioned, hash-partitioned by account and
-    sorted inside each partition, then folded as one Arrow stream per task, so
-    there is no per-account serialization cost. Returns ledger rows and 'admit'
-    rows in :func:`walk_schema`.
-    """
-    from pyspark.sql import functions as F
-
-    schema = walk_schema(exact)
-    num = "long" if exact else "double"
+def sorted_by_account(lots: DataFrame, requests: DataFrame, amount: str) -> DataFrame:
+    """Lots (kind 0) and requests (kind 1) as one table: hash-partitioned by account, in processing order within it."""
     rows = lots.select(
         "account_id",
         F.lit(0).alias("kind"),
         F.lit(0).cast("long").alias("batch"),
         F.col("balance_order").alias("order"),
-        F.col("amount").cast(num).alias("amount"),
+        F.col("amount").cast(amount).alias("amount"),
         F.col("closed"),
     ).unionByName(
         requests.select(
@@ -277,9 +252,23 @@ def sequential_walk(lots: DataFrame, requests: DataFrame, exact: bool = True) ->
             F.lit(1).alias("kind"),
             F.col("batch").cast("long").alias("batch"),
             F.col("withdraw_order").alias("order"),
-            F.col("amount").cast(num).alias("amount"),
+            F.col("amount").cast(amount).alias("amount"),
             F.lit(False).alias("closed"),
         )
     )
-    ordered = rows.repartition("account_id").sortWithinPartitions("account_id", "kind", "batch", "order")
-    return ordered.mapInPandas(lambda it: _walk_stream(it, exact), schema)
+    return rows.repartition("account_id").sortWithinPartitions("account_id", "kind", "batch", "order")
+
+
+def sequential_walk(lots: DataFrame, requests: DataFrame, exact: bool = True) -> DataFrame:
+    """Walk every account of the inputs, Spark-side.
+
+    ``lots``: account_id, balance_order, amount, closed. ``requests``:
+    account_id, withdraw_order, amount, batch (requests run in (batch,
+    withdraw_order) order). Amounts are cents (bigint) when ``exact`` else
+    doubles. Lots and requests are unioned, hash-partitioned by account and
+    sorted inside each partition, then folded as one Arrow stream per task, so
+    there is no per-account serialization cost. Returns ledger rows and 'admit'
+    rows in :func:`walk_schema`.
+    """
+    ordered = sorted_by_account(lots, requests, "long" if exact else "double")
+    return ordered.mapInPandas(lambda it: _walk_stream(it, exact), walk_schema(exact))

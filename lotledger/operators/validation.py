@@ -92,6 +92,7 @@ def _account_faults(df: DataFrame, order: str, amount: str, check_decimals: bool
         F.sum("_bad").alias(f"bad_{prefix}_rows"),
         F.count(F.when(F.col(order).isNotNull() & (F.col("_n") >= 2), 1)).alias(f"repeated_{prefix}_keys"),
         F.max("_irr").alias(f"_irregular_{prefix}"),
+        F.sum("_n").alias(f"_{prefix}_rows"),
     )
 
 
@@ -121,7 +122,7 @@ def account_quarantine(
 
 
 def account_summary(lots: DataFrame, requests: DataFrame, check_decimals: bool = True) -> DataFrame:
-    """Every non-null account of either table with its fault counts, ``quarantined`` and ``irregular``.
+    """Every non-null account of either table with its fault counts, ``quarantined``, ``irregular`` and ``n_rows``.
 
     ``irregular``: an open lot or a request of zero or below (such accounts take
     the per-account walk). Built from one two-step aggregate per table.
@@ -141,6 +142,7 @@ def account_summary(lots: DataFrame, requests: DataFrame, check_decimals: bool =
         *cols,
         (F.coalesce(F.col("_irregular_lot"), F.lit(0)) + F.coalesce(F.col("_irregular_request"), F.lit(0)) > 0)
         .alias("irregular"),
+        (F.coalesce(F.col("_lot_rows"), F.lit(0)) + F.coalesce(F.col("_request_rows"), F.lit(0))).alias("n_rows"),
     )
     return out.withColumn("quarantined", sum((F.col(c) for c in counts[1:]), F.col(counts[0])) > 0)
 

@@ -3,13 +3,15 @@
 Accounts never interact, so every step is keyed by account. The run:
 
 1. quarantines accounts that break an input rule (they are left out whole);
-2. routes each clean account: *regular* ones (every open lot and request above
-   zero) go through the set-based admission and the money-line sweep; the rest,
-   and every account in double-precision mode, go through the per-account walk;
+2. routes each clean account: *irregular* ones (an open lot or a request of
+   zero or below) and every account in double-precision mode go through the
+   per-account walk. Regular accounts with few rows are allocated in one pass,
+   many at a time; large ones go through the set-based admission and the
+   money-line sweep, which spread one account over many tasks;
 3. unions legs, refusals and untouched lots into the ledger.
 
 Intermediate results that several outputs read (admission, legs, the walk) are
-checkpointed to the session's checkpoint folder, so the run survives lost
+written to the session's checkpoint folder, so the run survives lost
 executors without recomputing from the start, and each is computed once.
 """
 
@@ -29,10 +31,14 @@ from lotledger.operators.allocation import allocate_legs, lot_positions, request
 from lotledger.operators.running import order_block
 from lotledger.operators.conform import select_lots, select_requests
 from lotledger.operators.sequential import ADMIT, sequential_walk
+from lotledger.operators.small_accounts import allocate_small
 from lotledger.operators.validation import account_summary, clean_rows
 from lotledger.session import materialize
 
 KEY = "account_id"
+REGULAR = "NOT irregular"
+SPREAD = "large AND NOT irregular"  # accounts whose rows are spread over blocks
+SMALL = "NOT large AND NOT irregular"
 LEDGER_COLUMNS = ["account_id", "balance_order", "initial_balance", "available_balance", "status", "validation_result"]
 
 
@@ -41,7 +47,8 @@ class Tuning:
     """Knobs for the set-based path; none changes a result.
 
     order_block: consecutive order values per block of a running total (bounds
-      the rows one window task holds for one account).
+      the rows one window task holds for one account). A regular account with no
+      more lots and requests than that is allocated within one task.
     money_block: cents per block of the money-line sweep.
     upper_width: most blocks of one account that a single window over block
       totals may hold; past it the block totals are blocked again.
@@ -99,17 +106,17 @@ class Allocation:
 
     @cached_property
     def lots(self) -> DataFrame:
-        """Clean lots: account_id, balance_order, available_balance, status, amount_c, closed, irregular."""
+        """Clean lots: account_id, balance_order, available_balance, status, amount_c, closed, irregular, large."""
         return self._inputs[0]
 
     @cached_property
     def requests(self) -> DataFrame:
-        """Clean requests: account_id, withdraw_order, withdraw_amount, amount_c, irregular (plus extra columns)."""
+        """Clean requests: account_id, withdraw_order, withdraw_amount, amount_c, irregular, large (plus extra columns)."""
         return self._inputs[1]
 
     @cached_property
     def _inputs(self) -> tuple[DataFrame, DataFrame]:
-        # Quarantine and routing are computed once and checkpointed; every later
+        # Quarantine and routing are computed once and written; every later
         # step reads these two tables instead of re-deriving them from the sources.
         lots = self.raw_lots.where(F.col(KEY).isNotNull()).select(
             "*",
@@ -121,56 +128,55 @@ class Allocation:
             "amount_c", to_cents(F.col("withdraw_amount")) if self.exact else F.lit(None).cast("long")
         )
         if self._quarantine is None:
-            # One per-account table carries both the quarantine and the routing flag.
-            flags = self._summary.where(~F.col("quarantined")).select(
-                KEY, (F.col("irregular") | F.lit(not self.exact)).alias("irregular")
-            )
-            lots = lots.join(flags, KEY)
-            reqs = reqs.join(flags, KEY)
+            # One per-account table carries both the quarantine and the routing flags.
+            flags = self._summary.where(~F.col("quarantined"))
         else:
             lots = clean_rows(lots, self._quarantine)
             reqs = clean_rows(reqs, self._quarantine)
-            irregular = (
-                lots.where(~F.col("closed") & (F.col("available_balance") <= 0)).select(KEY)
-                .unionByName(reqs.where(F.col("withdraw_amount") <= 0).select(KEY))
-                .distinct()
-                .withColumn("irregular", F.lit(True))
+            below = lots.select(KEY, (~F.col("closed") & (F.col("available_balance") <= 0)).alias("_below")).unionByName(
+                reqs.select(KEY, (F.col("withdraw_amount") <= 0).alias("_below"))
+            )
+            flags = below.groupBy(KEY).agg(
+                F.coalesce(F.max("_below"), F.lit(False)).alias("irregular"), F.count(F.lit(1)).alias("n_rows")
             )
-            flag = F.coalesce(F.col("irregular"), F.lit(not self.exact))
-            lots = lots.join(irregular, KEY, "left").withColumn("irregular", flag)
-            reqs = reqs.join(irregular, KEY, "left").withColumn("irregular", flag)
-        return materialize(lots), materialize(reqs)
+        flags = materialize(flags.select(
+            KEY,
+            (F.col("irregular") | F.lit(not self.exact)).alias("irregular"),
+            (F.col("n_rows") > self.tuning.order_block).alias("large"),
+        ))
+        return materialize(lots.join(flags, KEY)), materialize(reqs.join(flags, KEY))
+
+    @cached_property
+    def _any_spread(self) -> bool:
+        """Whether some account is spread over blocks; without one, the set-based steps have nothing to do."""
+        return self.exact and not (self.lots.where(SPREAD).isEmpty() and self.requests.where(SPREAD).isEmpty())
 
     # ---- the two paths ------------------------------------------------------------------------
     @cached_property
     def _walk(self) -> DataFrame:
-        lots = self.lots.where(F.col("irregular"))
-        reqs = self.requests.where(F.col("irregular"))
         if self.exact:
             amount_l, amount_r = F.col("amount_c"), F.col("amount_c")
         else:
             amount_l, amount_r = F.col("available_balance"), F.col("withdraw_amount")
         batch = F.col("batch_id").cast("long") if self.by_batch else F.lit(0).cast("long")
-        walked = sequential_walk(
-            lots.select(KEY, "balance_order", amount_l.alias("amount"), "closed"),
-            reqs.select(KEY, "withdraw_order", amount_r.alias("amount"), batch.alias("batch")),
-            exact=self.exact,
-        )
-        return materialize(walked)
 
-    @cached_property
-    def _regular_lots(self) -> DataFrame:
-        return self.lots.where(~F.col("irregular"))
+        def rows(which: str) -> tuple[DataFrame, DataFrame]:
+            return (
+                self.lots.where(which).select(KEY, "balance_order", amount_l.alias("amount"), "closed"),
+                self.requests.where(which).select(KEY, "withdraw_order", amount_r.alias("amount"), batch.alias("batch")),
+            )
 
-    @cached_property
-    def _undecided(self) -> tuple[DataFrame, DataFrame]:
-        """Requests of regular accounts in processing order, and the capacity of each account."""
-        reqs = self.requests.where(~F.col("irregular")).select(
+        walked = sequential_walk(*rows("irregular"), exact=self.exact)
+        return materialize(walked.unionByName(allocate_small(*rows(SMALL))) if self.exact else walked)
+
+    def _undecided(self, which: str) -> tuple[DataFrame, DataFrame]:
+        """Requests of some regular accounts in processing order, and the capacity of each account."""
+        reqs = self.requests.where(which).select(
             KEY, "withdraw_order", self._seq_and_block()[0].alias("seq"), F.col("amount_c").alias("cents"),
             *(["batch_id"] if self.by_batch else []),
         )
         capacity = (
-            self._regular_lots.where(~F.col("closed"))
+            self.lots.where(which).where(~F.col("closed"))
             .groupBy(KEY)
             .agg(F.sum("amount_c").alias("capacity"))
         )
@@ -178,30 +184,34 @@ class Allocation:
 
     def admission_profile(self) -> DataFrame:
         """Per regular account with requests and admission round: requests, open lots, blocks of requests, and requests still contested."""
-        reqs, capacity = self._undecided
+        reqs, capacity = self._undecided(REGULAR)
         per_account = reqs.groupBy(KEY).agg(F.count(F.lit(1)).alias("request_rows"))
         blocks = reqs.select(KEY, self._block_of_seq().alias("block")).distinct().groupBy(KEY).agg(F.count(F.lit(1)).alias("blocks"))
-        lots = self._regular_lots.where(~F.col("closed")).groupBy(KEY).agg(F.count(F.lit(1)).alias("lot_rows"))
+        lots = self.lots.where(REGULAR).where(~F.col("closed")).groupBy(KEY).agg(F.count(F.lit(1)).alias("lot_rows"))
         rounds = admission_profile(reqs, capacity, self._block_of_seq(), self.levels)
         return rounds.join(per_account, KEY).join(blocks, KEY).join(lots, KEY, "left").select(
             KEY, "round", "request_rows", F.coalesce("lot_rows", F.lit(0)).cast("long").alias("lot_rows"), "blocks", "contested"
         )
 
-    @cached_property
-    def _regular_admission(self) -> DataFrame:
-        admitted = admit_regular(*self._undecided, block=self._block_of_seq(), levels=self.levels, fold_limit=self.tuning.fold_limit)
+    def _admitted(self, which: str) -> DataFrame:
+        admitted = admit_regular(*self._undecided(which), block=self._block_of_seq(), levels=self.levels, fold_limit=self.tuning.fold_limit)
         return materialize(request_positions(admitted, self._block_of_seq(), self.levels))
 
+    @cached_property
+    def _spread_admission(self) -> DataFrame:
+        return self._admitted(SPREAD)
+
     @cached_property
     def levels(self) -> int:
         """Levels of block totals the running totals need: 1 unless some account may have
         more than ``upper_width`` blocks in one of them (then 2, which covers any size).
 
         Blocks per account are at most its rows and at most its order span (or money)
-        over the block width; one small aggregate over the checkpointed inputs bounds them.
+        over the block width; one small aggregate over the written inputs bounds them. Accounts
+        that are not large fit in one task anyway.
         """
         t = self.tuning
-        lots = self.lots.groupBy(KEY).agg(
+        lots = self.lots.where("large").groupBy(KEY).agg(
             F.least(
                 F.count(F.lit(1)),
                 (F.max("balance_order") - F.min("balance_order")) / F.lit(t.order_block) + 1,
@@ -210,7 +220,7 @@ class Allocation:
              / F.lit(t.money_block) + 1).alias("money_blocks"),
         ).agg(F.max("lot_blocks").alias("lot_blocks"), F.max("money_blocks").alias("money_blocks"))
         span = (F.max("withdraw_order") - F.min("withdraw_order")) / F.lit(t.order_block) + 1
-        reqs = self.requests.groupBy(KEY).agg(
+        reqs = self.requests.where("large").groupBy(KEY).agg(
             (F.count(F.lit(1)) if self.by_batch else F.least(F.count(F.lit(1)), span)).alias("req_blocks")
         ).agg(F.max("req_blocks").alias("req_blocks"))
         row = lots.crossJoin(reqs).first()
@@ -228,18 +238,21 @@ class Allocation:
     @cached_property
     def lot_positions(self) -> DataFrame:
         """Open lots of regular accounts on the money line: balance_order, cents, lot_rank, lo, hi."""
-        open_lots = self._regular_lots.where(~F.col("closed")).select(KEY, "balance_order", F.col("amount_c").alias("cents"))
+        return self._placed_lots(REGULAR)
+
+    def _placed_lots(self, which: str) -> DataFrame:
+        open_lots = self.lots.where(which).where(~F.col("closed")).select(KEY, "balance_order", F.col("amount_c").alias("cents"))
         return lot_positions(open_lots, self.tuning.order_block, self.levels)
 
-    @property
+    @cached_property
     def request_positions(self) -> DataFrame:
         """Requests of regular accounts: accepted, spent_before and, if accepted, req_rank, lo, hi."""
-        return self._regular_admission
+        return self._admitted(REGULAR)
 
     @cached_property
-    def _regular_legs(self) -> DataFrame:
+    def _spread_legs(self) -> DataFrame:
         return materialize(
-            allocate_legs(self.lot_positions, self._regular_admission, self.tuning.money_block, self.levels)
+            allocate_legs(self._placed_lots(SPREAD), self._spread_admission, self.tuning.money_block, self.levels)
         )
 
     # ---- outputs (cents in exact mode, doubles in double mode) ------------------------------
@@ -249,10 +262,10 @@ class Allocation:
         walk = self._walk.where(F.col("row_kind") == ADMIT).select(
             KEY, "withdraw_order", "amount", "accepted", "spent_before", "batch"
         )
-        if not self.exact:
+        if not self._any_spread:
             return walk
         batch = F.col("seq.batch_id").cast("long") if self.by_batch else F.lit(0).cast("long")
-        reg = self._regular_admission.select(
+        reg = self._spread_admission.select(
             KEY, "withdraw_order", F.col("cents").alias("amount"), "accepted", "spent_before", batch.alias("batch")
         )
         return reg.unionByName(walk)
@@ -270,8 +283,10 @@ class Allocation:
         )
         if not self.exact:
             return walk.select(*cols, "validation_result")
+        if not self._any_spread:
+            return walk.select(*cols)
         batch = F.col("seq.batch_id").cast("long") if self.by_batch else F.lit(0).cast("long")
-        regular = self._regular_legs.withColumn("batch", batch)
+        regular = self._spread_legs.withColumn("batch", batch)
         return regular.select(*cols).unionByName(walk.select(*cols))
 
     @cached_property
@@ -287,11 +302,11 @@ class Allocation:
     def untouched(self) -> DataFrame:
         """account_id, balance_order, amount: lots whose closing amount equals the opening one."""
         walk = self._walk.where(F.col("row_kind") == UNTOUCHED).select(KEY, "balance_order", "amount")
-        if not self.exact:
+        if not self._any_spread:
             return walk
         # In a regular account every leg moves its lot, so untouched means no leg.
         reg = (
-            self._regular_lots.join(self._regular_legs.select(KEY, "balance_order").distinct(), [KEY, "balance_order"], "left_anti")
+            self.lots.where(SPREAD).join(self._spread_legs.select(KEY, "balance_order").distinct(), [KEY, "balance_order"], "left_anti")
             .select(KEY, "balance_order", F.col("amount_c").alias("amount"))
         )
         return reg.unionByName(walk)

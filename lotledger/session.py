@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,15 +23,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a result that several later steps read.
 
-    Uses a reliable checkpoint in the session's checkpoint folder, so the data
-    survives the loss of an executor and later steps do not recompute it.
-    The output partitioning is kept, so keyed steps after it need no new shuffle.
+    Writes a Parquet table into the session's checkpoint folder, so the data
+    survives the loss of an executor and later steps do not recompute it. They
+    read only the columns and row kinds they need.
     """
-    checkpoint_dir(df.sparkSession)
-    # Without a cache the checkpoint write would compute the plan a second time
-    # after the counting job; the cache is dropped once the files are written.
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
