@@ -106,10 +106,7 @@ def untouched_lots(spark, tables_dir) -> DataFrame:
 def allocate_sequential(spark, tables_dir) -> DataFrame:
     """Ledger rows of irregular accounts, all produced by the per-account walk."""
     run = _run(spark, tables_dir)
-    irregular = run.lots.where(F.col("irregular")).select("account_id").unionByName(
-        run.requests.where(F.col("irregular")).select("account_id")
-    ).distinct()
-    return run.assembled.join(irregular, "account_id", "left_semi").select(*LEDGER_COLUMNS)
+    return run.assembled.join(run.irregular_accounts, "account_id", "left_semi").select(*LEDGER_COLUMNS)
 
 
 # ---- operator views ------------------------------------------------------------------------------

@@ -1,10 +1,11 @@
-"""Allocation of regular accounts that fit in one task, many accounts at a time.
+"""Allocation of accounts that fit in one task, many accounts at a time.
 
 Rows come hash-partitioned by account and sorted, so each account is read once. The accounts of a
 frame are laid end to end on one money line: account after account, its open lots in order. An
 accepted request covers a stretch of its account's part of that line, and has a leg on every lot that
 the stretch touches. Admission runs in the rounds that :mod:`lotledger.operators.admission` describes,
-for all accounts of the frame at once.
+for all accounts of the frame at once. Accounts with an open lot or a request of zero or below are walked
+one by one instead.
 """
 
 from __future__ import annotations
@@ -56,12 +57,31 @@ def _rows(kind: int, n: int, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=_SCHEMA)
 
 
+def _walked(frame: pa.Table) -> Iterator[pa.RecordBatch]:
+    for rows in _walk_stream(iter([frame.to_pandas()]), exact=True):
+        yield pa.RecordBatch.from_pandas(rows, schema=_SCHEMA, preserve_index=False)
+
+
 def _allocated(frame: pa.Table) -> Iterator[pa.RecordBatch]:
     """The decisions, legs and untouched lots of whole accounts, sorted by (account, kind, batch, order)."""
+    irregular = np.isin(frame["account_id"].to_numpy(), _irregular(frame))
+    if irregular.any():
+        yield from _walked(frame.filter(pa.array(irregular)))
+        frame = frame.filter(pa.array(~irregular))
+    if len(frame):
+        yield from _allocated_regular(frame)
+
+
+def _irregular(frame: pa.Table) -> np.ndarray:
+    """Accounts with an open lot or a request of zero or below."""
+    below = (frame["amount"].to_numpy() <= 0) & ~frame["closed"].to_numpy()
+    return np.unique(frame["account_id"].to_numpy()[below])
+
+
+def _allocated_regular(frame: pa.Table) -> Iterator[pa.RecordBatch]:
     account, kind, batch, order, cents, closed = (c.to_numpy() for c in frame.columns)
     if cents.astype(float).sum() > LINE_END:
-        for rows in _walk_stream(iter([frame.to_pandas()]), exact=True):
-            yield pa.RecordBatch.from_pandas(rows, schema=_SCHEMA, preserve_index=False)
+        yield from _walked(frame)
         return
     index = np.cumsum(np.diff(account, prepend=account[:1]) != 0)
     lot, request = np.flatnonzero((kind == 0) & ~closed), np.flatnonzero(kind == 1)
@@ -118,7 +138,7 @@ def _stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def allocate_small(lots: DataFrame, requests: DataFrame) -> DataFrame:
-    """Allocate regular accounts, each of which a task can hold.
+    """Allocate accounts, each of which a task can hold.
 
     Inputs and rows are those of :func:`lotledger.operators.sequential.sequential_walk` in exact mode; a
     refusal is only an 'admit' row that isn't accepted.

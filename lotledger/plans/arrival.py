@@ -7,15 +7,15 @@ need all batches take that run; none passes over the lots once a batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import cents_to_amount
 from lotledger.operators.conform import select_lots
-from lotledger.operators.running import order_block, running_sums
 from lotledger.operators.validation import account_quarantine, clean_rows
 from lotledger.plans import intake
 from lotledger.plans.batch import Allocation, Tuning
+from lotledger.session import materialize
 
 KEY = "account_id"
 
@@ -23,7 +23,7 @@ KEY = "account_id"
 def arrival_run(lots: DataFrame, requests: DataFrame, tuning: Tuning | None = None) -> Allocation:
     """The allocation of every request that the intake rules let pass, batch after batch."""
     raw_lots = select_lots(lots)
-    bad_lots = account_quarantine(raw_lots, None)
+    bad_lots = materialize(account_quarantine(raw_lots, None))
     nobody = lots.sparkSession.createDataFrame([], f"{KEY} bigint")
     return Allocation(clean_rows(raw_lots, bad_lots), intake.processed_requests(requests, bad_lots), by_batch=True, quarantine=nobody, tuning=tuning)
 
@@ -36,20 +36,21 @@ def account_statement_by_batch(run: Allocation) -> DataFrame:
     batches, not over its requests.
     """
     paid = F.when(F.col("accepted"), F.col("amount")).otherwise(F.lit(0))
-    batches = run.admission.groupBy(KEY, "batch").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("accepted"), 1)).alias("accepted"),
-        F.sum(paid).alias("paid"),
-        F.sum(F.col("amount") - paid).alias("refused"),
+    none = F.lit(0).cast("long")
+
+    def sums(rows: DataFrame, batch: Column, **amounts: Column) -> DataFrame:
+        names = ("requests", "accepted", "paid", "refused", "put_in")
+        return rows.select(KEY, batch.alias("batch"), *(amounts.get(n, none).cast("long").alias(n) for n in names))
+
+    asked = sums(run.admission, F.col("batch"), requests=F.lit(1), accepted=F.col("accepted"), paid=paid, refused=F.col("amount") - paid)
+    moved = sums(run.legs, F.col("batch"), put_in=F.col("after") - F.col("before"))
+    opening = sums(run.lots.where(~F.col("closed")), F.lit(None).cast("long"), put_in=F.col("amount_c"))  # before any batch
+    batches = asked.unionByName(moved).unionByName(opening).groupBy(KEY, "batch").agg(
+        *(F.sum(name).alias(name) for name in ("requests", "accepted", "paid", "refused", "put_in"))
     )
-    moved = run.legs.groupBy(KEY, "batch").agg(F.sum(F.col("before") - F.col("after")).alias("moved"))
-    opening = run.lots.where(~F.col("closed")).groupBy(KEY).agg(F.sum("amount_c").alias("opening"))
+    so_far = Window.partitionBy(KEY).orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A leg's batch always has its request, so the batches with requests cover all movements.
-    rows, _ = running_sums(
-        batches.join(moved, [KEY, "batch"], "left"), KEY, ["batch"], {"moved_so_far": F.coalesce(F.col("moved"), F.lit(0))},
-        order_block(F.col("batch"), 1 << 12), attach=opening, levels=1,
-    )
-    return rows.select(
+    return batches.withColumn("open_after", F.sum("put_in").over(so_far)).where("requests > 0").select(
         KEY,
         F.col("batch").alias("batch_id"),
         "requests",
@@ -57,5 +58,5 @@ def account_statement_by_batch(run: Allocation) -> DataFrame:
         (F.col("requests") - F.col("accepted")).alias("refused"),
         cents_to_amount(F.col("paid")).alias("paid"),
         cents_to_amount(F.col("refused")).alias("refused_amount"),
-        cents_to_amount(F.coalesce(F.col("opening"), F.lit(0)) - F.col("moved_so_far")).alias("open_after"),
+        cents_to_amount(F.col("open_after")).alias("open_after"),
     )

@@ -3,11 +3,11 @@
 Accounts never interact, so every step is keyed by account. The run:
 
 1. quarantines accounts that break an input rule (they are left out whole);
-2. routes each clean account: *irregular* ones (an open lot or a request of
-   zero or below) and every account in double-precision mode go through the
-   per-account walk. Regular accounts with few rows are allocated in one pass,
-   many at a time; large ones go through the set-based admission and the
-   money-line sweep, which spread one account over many tasks;
+2. routes each clean account: those with few rows are allocated in one pass,
+   many at a time. Large ones go through the set-based admission and the
+   money-line sweep, which spread one account over many tasks, unless they are
+   *irregular* (an open lot or a request of zero or below): these and every
+   account in double-precision mode go through the per-account walk;
 3. unions legs, refusals and untouched lots into the ledger.
 
 Intermediate results that several outputs read (admission, legs, the walk) are
@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.messages import FINAL, PARTIAL, REFUSAL, UNTOUCHED, leg_message, refusal_message
@@ -36,12 +36,19 @@ from lotledger.operators.validation import account_summary, clean_rows
 from lotledger.session import materialize
 
 KEY = "account_id"
-REGULAR = "NOT irregular"
+REGULAR = "regular"
 SPREAD = "large AND NOT irregular"  # accounts whose rows are spread over blocks
-SMALL = "NOT large AND NOT irregular"
 LEDGER_COLUMNS = ["account_id", "balance_order", "initial_balance", "available_balance", "status", "validation_result"]
 
 
+def _below_lot() -> Column:
+    return ~F.col("closed") & (F.col("available_balance") <= 0)
+
+
+def _below_request() -> Column:
+    return F.col("withdraw_amount") <= 0
+
+
 @dataclass(frozen=True)
 class Tuning:
     """Knobs for the set-based path; none changes a result.
@@ -106,18 +113,24 @@ class Allocation:
 
     @cached_property
     def lots(self) -> DataFrame:
-        """Clean lots: account_id, balance_order, available_balance, status, amount_c, closed, irregular, large."""
-        return self._inputs[0]
+        """Clean lots: account_id, balance_order, available_balance, status, amount_c, closed, large, irregular (for large accounts)."""
+        return self._with_routes(self._inputs[0])
 
     @cached_property
     def requests(self) -> DataFrame:
-        """Clean requests: account_id, withdraw_order, withdraw_amount, amount_c, irregular, large (plus extra columns)."""
-        return self._inputs[1]
+        """Clean requests: account_id, withdraw_order, withdraw_amount, amount_c, large, irregular (for large accounts), plus extra columns."""
+        return self._with_routes(self._inputs[1])
+
+    @cached_property
+    def _flagged(self) -> DataFrame:
+        """The accounts to leave out and the large ones. All others need no row here, so that it stays small."""
+        return materialize(
+            self._summary.select(KEY, "quarantined", "irregular", "n_rows").where(F.col("quarantined") | (F.col("n_rows") > self.tuning.order_block))
+        )
 
     @cached_property
     def _inputs(self) -> tuple[DataFrame, DataFrame]:
-        # Quarantine and routing are computed once and written; every later
-        # step reads these two tables instead of re-deriving them from the sources.
+        # Written once; every later step reads these two tables instead of re-deriving them from the sources.
         lots = self.raw_lots.where(F.col(KEY).isNotNull()).select(
             "*",
             (to_cents(F.col("available_balance")) if self.exact else F.lit(None).cast("long")).alias("amount_c"),
@@ -127,29 +140,42 @@ class Allocation:
         reqs = reqs.withColumn(
             "amount_c", to_cents(F.col("withdraw_amount")) if self.exact else F.lit(None).cast("long")
         )
+        left_out = self._flagged.where("quarantined") if self._quarantine is None else self._quarantine
+        return materialize(clean_rows(lots, left_out)), materialize(clean_rows(reqs, left_out))
+
+    @cached_property
+    def _large(self) -> DataFrame:
+        """Accounts with more rows than one task should hold, and whether they are irregular."""
+        width = self.tuning.order_block
         if self._quarantine is None:
-            # One per-account table carries both the quarantine and the routing flags.
-            flags = self._summary.where(~F.col("quarantined"))
-        else:
-            lots = clean_rows(lots, self._quarantine)
-            reqs = clean_rows(reqs, self._quarantine)
-            below = lots.select(KEY, (~F.col("closed") & (F.col("available_balance") <= 0)).alias("_below")).unionByName(
-                reqs.select(KEY, (F.col("withdraw_amount") <= 0).alias("_below"))
-            )
-            flags = below.groupBy(KEY).agg(
-                F.coalesce(F.max("_below"), F.lit(False)).alias("irregular"), F.count(F.lit(1)).alias("n_rows")
-            )
-        flags = materialize(flags.select(
-            KEY,
-            (F.col("irregular") | F.lit(not self.exact)).alias("irregular"),
-            (F.col("n_rows") > self.tuning.order_block).alias("large"),
-        ))
-        return materialize(lots.join(flags, KEY)), materialize(reqs.join(flags, KEY))
+            return self._flagged.where(~F.col("quarantined")).select(KEY, "irregular")
+        lots, reqs = self._inputs
+        below = lots.select(KEY, _below_lot().alias("_below")).unionByName(reqs.select(KEY, _below_request().alias("_below")))
+        counted = below.groupBy(KEY).agg(F.coalesce(F.max("_below"), F.lit(False)).alias("irregular"), F.count(F.lit(1)).alias("n_rows"))
+        return materialize(counted.where(F.col("n_rows") > width).select(KEY, "irregular"))
+
+    def _with_routes(self, rows: DataFrame) -> DataFrame:
+        if not self.exact:  # every account takes the walk
+            return rows.withColumn("large", F.lit(False)).withColumn("irregular", F.lit(True))
+        # At most one large account for each order_block rows of input.
+        large = F.broadcast(self._large.withColumn("large", F.lit(True)))
+        return rows.join(large, KEY, "left").withColumn("large", F.coalesce("large", F.lit(False)))
+
+    @cached_property
+    def irregular_accounts(self) -> DataFrame:
+        """account_id of each account with an open lot or a request of zero or below; in double mode, of all."""
+        lots, reqs = self._inputs
+        if self.exact:
+            lots, reqs = lots.where(_below_lot()), reqs.where(_below_request())
+        return lots.select(KEY).unionByName(reqs.select(KEY)).distinct()
+
+    def _of(self, rows: DataFrame, which: str) -> DataFrame:
+        return rows.join(self.irregular_accounts, KEY, "left_anti") if which == REGULAR else rows.where(which)
 
     @cached_property
     def _any_spread(self) -> bool:
         """Whether some account is spread over blocks; without one, the set-based steps have nothing to do."""
-        return self.exact and not (self.lots.where(SPREAD).isEmpty() and self.requests.where(SPREAD).isEmpty())
+        return self.exact and not self._large.where("NOT irregular").isEmpty()
 
     # ---- the two paths ------------------------------------------------------------------------
     @cached_property
@@ -166,17 +192,21 @@ class Allocation:
                 self.requests.where(which).select(KEY, "withdraw_order", amount_r.alias("amount"), batch.alias("batch")),
             )
 
-        walked = sequential_walk(*rows("irregular"), exact=self.exact)
-        return materialize(walked.unionByName(allocate_small(*rows(SMALL))) if self.exact else walked)
+        if not self.exact:
+            return materialize(sequential_walk(*rows("true"), exact=False))
+        walked = allocate_small(*rows("NOT large"))
+        if not self._large.where("irregular").isEmpty():
+            walked = walked.unionByName(sequential_walk(*rows("large AND irregular")))
+        return materialize(walked)
 
     def _undecided(self, which: str) -> tuple[DataFrame, DataFrame]:
         """Requests of some regular accounts in processing order, and the capacity of each account."""
-        reqs = self.requests.where(which).select(
+        reqs = self._of(self.requests, which).select(
             KEY, "withdraw_order", self._seq_and_block()[0].alias("seq"), F.col("amount_c").alias("cents"),
             *(["batch_id"] if self.by_batch else []),
         )
         capacity = (
-            self.lots.where(which).where(~F.col("closed"))
+            self._of(self.lots, which).where(~F.col("closed"))
             .groupBy(KEY)
             .agg(F.sum("amount_c").alias("capacity"))
         )
@@ -187,7 +217,7 @@ class Allocation:
         reqs, capacity = self._undecided(REGULAR)
         per_account = reqs.groupBy(KEY).agg(F.count(F.lit(1)).alias("request_rows"))
         blocks = reqs.select(KEY, self._block_of_seq().alias("block")).distinct().groupBy(KEY).agg(F.count(F.lit(1)).alias("blocks"))
-        lots = self.lots.where(REGULAR).where(~F.col("closed")).groupBy(KEY).agg(F.count(F.lit(1)).alias("lot_rows"))
+        lots = self._of(self.lots, REGULAR).where(~F.col("closed")).groupBy(KEY).agg(F.count(F.lit(1)).alias("lot_rows"))
         rounds = admission_profile(reqs, capacity, self._block_of_seq(), self.levels)
         return rounds.join(per_account, KEY).join(blocks, KEY).join(lots, KEY, "left").select(
             KEY, "round", "request_rows", F.coalesce("lot_rows", F.lit(0)).cast("long").alias("lot_rows"), "blocks", "contested"
@@ -241,7 +271,7 @@ class Allocation:
         return self._placed_lots(REGULAR)
 
     def _placed_lots(self, which: str) -> DataFrame:
-        open_lots = self.lots.where(which).where(~F.col("closed")).select(KEY, "balance_order", F.col("amount_c").alias("cents"))
+        open_lots = self._of(self.lots, which).where(~F.col("closed")).select(KEY, "balance_order", F.col("amount_c").alias("cents"))
         return lot_positions(open_lots, self.tuning.order_block, self.levels)
 
     @cached_property

@@ -28,5 +28,5 @@ def materialize(df: DataFrame) -> DataFrame:
     read only the columns and row kinds they need.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -182,3 +182,8 @@ def test_drift_report_lists_rows_that_doubles_change(spark, tables, made):
     differ = {k for k in exact.keys() | double.keys() if (exact.get(k) or [None] * 8)[7] != (double.get(k) or [None] * 8)[7]}
     listed = {(r.account_id, r.withdraw_order, r.balance_order) for r in got.select("account_id", "withdraw_order", "balance_order").collect()}
     assert differ and differ <= listed <= differ | {k for k in exact if k in double and exact[k] != double[k]}
+
+
+def test_statement_by_batch_shuffles_its_rows_once_and_their_sums_once(spark, tables):
+    plan = jobs.account_statement_by_batch(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2

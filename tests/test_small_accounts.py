@@ -37,3 +37,12 @@ def test_same_rows_as_the_walk(monkeypatch, largest, frame_rows):
     batches = pa.Table.from_pandas(rows, preserve_index=False).to_batches(max_chunksize=7)
     got = [batch.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get) for batch in small_accounts._stream(iter(batches))]
     assert bag(got) == bag(list(sequential._walk_stream(iter([rows]), exact=True)))
+
+
+def test_accounts_with_amounts_of_zero_or_below_are_walked():
+    rows = regular_accounts(400)
+    some = rows.account_id % 3 == 0
+    rows.loc[some & (rows.order % 4 == 1), "amount"] *= -1
+    rows.loc[some & (rows.order % 4 == 2), "amount"] = 0
+    got = [batch.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get) for batch in small_accounts._stream(iter(pa.Table.from_pandas(rows, preserve_index=False).to_batches()))]
+    assert bag(got) == bag(list(sequential._walk_stream(iter([rows]), exact=True)))
