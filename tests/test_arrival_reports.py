@@ -187,3 +187,9 @@ def test_drift_report_lists_rows_that_doubles_change(spark, tables, made):
 def test_statement_by_batch_shuffles_its_rows_once_and_their_sums_once(spark, tables):
     plan = jobs.account_statement_by_batch(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_batch_job_reads_its_requests_once(spark, tables):
+    job = jobs._incremental(spark, tables)
+    for rows in (job.classified, job.processed, job.rejected):
+        assert not any("withdrawal_requests" in file for file in rows.inputFiles())
