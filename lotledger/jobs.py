@@ -256,8 +256,7 @@ def balance_history(spark, tables_dir) -> DataFrame:
 def refusals_by_batch(spark, tables_dir) -> DataFrame:
     """Per intake batch: rows received and rejected, requests processed and refused, money refused and paid."""
     job = _incremental(spark, tables_dir)
-    classified = intake.classify(job.requests, job.lot_quarantine)
-    intake_counts = classified.groupBy("batch_id").agg(
+    intake_counts = job.classified.groupBy("batch_id").agg(
         F.sum("copies").alias("received"),
         F.coalesce(F.sum(F.when(F.col("reason").isNotNull(), F.col("copies"))), F.lit(0)).alias("rejected"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("processed"),

@@ -193,3 +193,7 @@ def test_batch_job_reads_its_requests_once(spark, tables):
     job = jobs._incremental(spark, tables)
     for rows in (job.classified, job.processed, job.rejected):
         assert not any("withdrawal_requests" in file for file in rows.inputFiles())
+
+
+def test_refusals_by_batch_take_the_decisions_of_the_batch_job(spark, tables):
+    assert not any("withdrawal_requests" in file for file in jobs.refusals_by_batch(spark, tables).inputFiles())
