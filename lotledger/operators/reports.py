@@ -246,7 +246,7 @@ def refusal_shortfalls(alloc: Allocation) -> DataFrame:
     """
     capacity = alloc.lots.where(~F.col("closed")).groupBy(KEY).agg(F.sum("amount_c").alias("_capacity"))
     lost_credits = alloc.admission.where(F.col("accepted") & (F.col("amount") < 0)).join(
-        alloc.legs.select(KEY, "withdraw_order"), [KEY, "withdraw_order"], "left_anti"
+        alloc.legs.where(F.col("amount") < 0).select(KEY, "withdraw_order"), [KEY, "withdraw_order"], "left_anti"
     )
     emptied = lost_credits.groupBy(KEY).agg(F.min("withdraw_order").alias("_emptied"))
     left = F.coalesce(F.col("_capacity"), F.lit(0)) - F.col("spent_before")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -197,3 +198,8 @@ def test_batch_job_reads_its_requests_once(spark, tables):
 
 def test_refusals_by_batch_take_the_decisions_of_the_batch_job(spark, tables):
     assert not any("withdrawal_requests" in file for file in jobs.refusals_by_batch(spark, tables).inputFiles())
+
+
+def test_refusal_shortfalls_look_for_lost_credits_among_credits_only(spark, tables):
+    plan = jobs.refusal_shortfalls(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"amount#\d+L < 0", plan)) == 2  # the credits and their legs
