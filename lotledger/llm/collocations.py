@@ -9,12 +9,12 @@ table of bits. A last pass counts the marked phrases exactly.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +29,9 @@ EVENTS = 3_000_000  # hashed n-grams that a task sorts at a time
 PARTITION_BYTES = 16 << 20  # text for each hash partition of the summaries
 KEY_BITS = 40  # of a hash, in the summaries: two n-grams with the same bits count as one there, which can only let more survive
 MARK_BITS = 27  # the table of survivors has 2^27 bits; a fuller table lets more rare phrases into the exact count, no fewer frequent ones
-HELD_PHRASES = 150_000
+HELD_PHRASES = 250_000  # different phrases that a task counts before it sends them
+HELD_BYTES = 1 << 28
+RANKED_PARTS = 64  # of each language, whose first phrases are found side by side
 
 _PIECE_ENDS = np.zeros(256, bool)
 _PIECE_ENDS[list(b".,;:!?\n\v\f\r")] = True
@@ -162,11 +164,16 @@ def _survivors(docs: DataFrame, parts: int, least: int, marks: np.ndarray | None
     def merge(table: pa.Table) -> pa.Table:
         capacity = sum(table.column("mass").to_pylist()) // least + 1
         keys, counts, lost = np.empty(0, U64), np.empty(0, np.int64), 0
-        for batch in table.to_batches(1):
+        more, n = [], 0
+        for i, batch in enumerate(rows := table.to_batches(1), 1):
             row = batch.to_pylist()[0]
-            more = np.cumsum(unpacked(row["keys"], U64, row["n"])), unpacked(row["counts"], np.uint32, row["n"]).astype(np.int64)
-            keys, counts, cut = trimmed(*distinct(np.append(keys, more[0]), np.append(counts, more[1])), capacity)
-            lost += cut
+            more.append((np.cumsum(unpacked(row["keys"], U64, row["n"])), unpacked(row["counts"], np.uint32, row["n"]).astype(np.int64)))
+            n += row["n"]
+            if n >= min(4 * capacity, EVENTS) or i == len(rows):  # sorting more at a time than the summary holds keeps the work in proportion
+                added = [np.concatenate(x) for x in zip((keys, counts), *more, strict=True)]
+                keys, counts, cut = trimmed(*distinct(*added), capacity)
+                lost += cut
+                more, n = [], 0
         part, size = table.column("part")[0].as_py(), (1 << MARK_BITS) // parts
         found = np.zeros(size, bool)
         found[(keys[counts + lost >= least] >> U64(KEY_BITS - MARK_BITS)).astype(np.int64) - part * size] = True
@@ -175,11 +182,65 @@ def _survivors(docs: DataFrame, parts: int, least: int, marks: np.ndarray | None
     summaries = docs.mapInArrow(summarise, "part long, n long, mass long, keys binary, counts binary")
     size = (1 << MARK_BITS) // 8 // parts
     out = np.zeros(parts * size, np.uint8)
-    for row in summaries.groupBy("part").applyInArrow(merge, "part long, bits binary").toLocalIterator():
+    # All tables together have 2^MARK_BITS bits, however much text there is. One job merges them side by side.
+    for row in summaries.groupBy("part").applyInArrow(merge, "part long, bits binary").collect():
         out[row.part * size : (row.part + 1) * size] = np.frombuffer(pa.decompress(bytes(row.bits), size, "zstd"), np.uint8)
     return out if marks is None else out | marks
 
 
+class Phrases(NamedTuple):
+    """Phrases with the number of their language and how often they occur. Keys are hashes of both."""
+
+    keys: np.ndarray
+    langs: np.ndarray
+    counts: np.ndarray
+    texts: pa.LargeBinaryArray
+
+
+def added_up(held: list[Phrases]) -> Phrases:
+    """Each phrase once, with all its occurrences."""
+    keys, one, back = np.unique(np.concatenate([x.keys for x in held]), return_index=True, return_inverse=True)
+    counts = np.zeros(len(keys), np.int64)
+    np.add.at(counts, back, np.concatenate([x.counts for x in held]))
+    return Phrases(keys, np.concatenate([x.langs for x in held])[one], counts, pa.concat_arrays([x.texts for x in held]).take(pa.array(one)))
+
+
+def all_words(words: Words, langs: np.ndarray, names: list[str]) -> Phrases:
+    """How many words each language has, under the phrase ''."""
+    counts = np.bincount(langs[words.texts], minlength=len(names)).astype(np.int64)
+    found = np.flatnonzero(counts)
+    keys = np.array([_seed(names[lang]) for lang in found], U64)
+    return Phrases(keys, found, counts[found], pa.array([b""] * len(found), pa.large_binary()))
+
+
+def marked_phrases(words: Words, langs: np.ndarray, marks: np.ndarray, longest: int) -> Phrases:
+    """The marked words, and phrases of marked words, with one space between words."""
+    words = in_marked_pairs(words.where(marked(marks, words.hashes)), marks)
+    found = []
+    for n, first, hashes in [(1, np.arange(len(words.hashes)), words.hashes), *phrases_of(words, 2, longest)]:
+        known = marked(marks, hashes)
+        keys, one, counts = np.unique(hashes[known], return_index=True, return_counts=True)
+        found.append((keys, first[known][one], counts, np.full(len(keys), n)))
+    keys, first, counts, n_words = (np.concatenate(x) for x in zip(*found, strict=True))
+    # With a single space after each word, a phrase is one stretch of the text.
+    ends = np.cumsum(words.ends - words.starts + 1)
+    starts = np.append(0, ends)
+    text = np.full(starts[-1], 32, np.uint8)
+    inner = np.ones(len(text), bool)
+    inner[ends - 1] = False
+    text[inner] = words.data[stretches(words.starts, words.ends)]
+    a, b = starts[first], ends[first + n_words - 1] - 1
+    offsets = np.append(0, np.cumsum(b - a))
+    texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(text[stretches(a, b)])])
+    return Phrases(keys, langs[words.texts[first]], counts, texts)
+
+
+def stretches(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The positions from each start up to its end, one stretch after another."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def _counts(docs: DataFrame, parts: int, least: int, marks: np.ndarray, longest: int) -> DataFrame:
     """(lang, phrase, f) of the marked words and phrases that occur `least` times or more; the phrase '' counts all words.
 
@@ -188,47 +249,50 @@ def _counts(docs: DataFrame, parts: int, least: int, marks: np.ndarray, longest:
     bits = parts.bit_length() - 1
     table = docs.sparkSession.sparkContext.broadcast(marks)  # of fixed size
 
-    def rows(held: dict[int, list]) -> Iterator[pa.RecordBatch]:
-        groups: dict[tuple[str, int], list] = {}
-        for key, (lang, phrase, f) in held.items():
-            groups.setdefault((lang, key >> (64 - bits)), []).append((phrase, f))
-        for (lang, part), found in groups.items():
-            phrases, counts = zip(*sorted(found), strict=True)  # neighbours share their first words, which compresses well
-            text = b"\n".join(phrases)
-            columns = [lang], [part], [len(found)], [packed(np.array(counts, np.int64))], [len(text)], [pa.compress(text, "zstd", asbytes=True)]
+    def rows(held: Phrases, langs: list[str]) -> Iterator[pa.RecordBatch]:
+        order = pc.array_sort_indices(held.texts).to_numpy()  # neighbours share their first words, which compresses well
+        groups = held.langs * parts + (held.keys >> U64(64 - bits)).astype(np.int64) if bits else held.langs
+        order = order[np.argsort(groups[order], kind="stable")]
+        groups, counts, texts = groups[order], held.counts[order], held.texts.take(pa.array(order))
+        cuts = np.append(np.flatnonzero(np.diff(groups, prepend=-1)), len(groups))
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            text = pc.binary_join(pa.LargeListArray.from_arrays([0, b - a], texts[a:b]), pa.scalar(b"\n", pa.large_binary()))[0].as_py()
+            lang, part = divmod(int(groups[a]), parts)
+            columns = [langs[lang]], [part], [b - a], [packed(counts[a:b])], [len(text)], [pa.compress(text, "zstd", asbytes=True)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["lang", "part", "n", "counts", "size", "phrases"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}  # by hash: language, phrase, occurrences
         marks = table.value
+        numbers: dict[str, int] = {}  # of languages
+        held, n, size = [], 0, 0
         for words, langs in _texts(batches):
-            for text, n in zip(*np.unique(words.texts, return_counts=True), strict=True):
-                held.setdefault(_seed(langs[text]), [langs[text], b"", 0])[2] += int(n)
-            words = in_marked_pairs(words.where(marked(marks, words.hashes)), marks)
-            for n, first, hashes in [(1, np.arange(len(words.hashes)), words.hashes), *phrases_of(words, 2, longest)]:
-                known = marked(marks, hashes)
-                keys, one, times = np.unique(hashes[known], return_index=True, return_counts=True)
-                for key, at, f in zip(keys.tolist(), first[known][one].tolist(), times.tolist(), strict=True):
-                    entry = held.get(key)
-                    if entry is None:
-                        spans = zip(words.starts[at : at + n].tolist(), words.ends[at : at + n].tolist(), strict=True)
-                        held[key] = [langs[words.texts[at]], b" ".join([words.data[a:b].tobytes() for a, b in spans]), f]
-                    else:
-                        entry[2] += f
-            if len(held) >= HELD_PHRASES:
-                yield from rows(held)
-                held.clear()
-        yield from rows(held)
+            own = np.array([numbers.setdefault(lang, len(numbers)) for lang in langs], np.int64)
+            new = [all_words(words, own, list(numbers)), marked_phrases(words, own, marks, longest)]
+            held += new
+            n += sum(len(x.keys) for x in new)
+            size += sum(x.texts.nbytes for x in new)
+            if n >= 4 * HELD_PHRASES or size >= HELD_BYTES:
+                held = [added_up(held)]
+                n, size = len(held[0].keys), held[0].texts.nbytes
+                if n >= HELD_PHRASES or 2 * size >= HELD_BYTES:
+                    yield from rows(held[0], list(numbers))
+                    held, n, size = [], 0, 0
+        if n:
+            yield from rows(added_up(held), list(numbers))
 
     def add_up(group: pa.Table) -> pa.Table:
-        total: Counter[bytes] = Counter()
-        for batch in group.to_batches(1):
+        total, more, n = None, [], 0
+        for i, batch in enumerate(sent := group.to_batches(1), 1):
             row = batch.to_pylist()[0]
-            phrases = pa.decompress(row["phrases"], row["size"], "zstd", asbytes=True).split(b"\n")
-            for phrase, f in zip(phrases, unpacked(row["counts"], np.int64, row["n"]).tolist(), strict=True):
-                total[phrase] += f
-        found = [(group.column("lang")[0].as_py(), phrase, f) for phrase, f in total.items() if f >= least or not phrase]
-        return pa.table([pa.array([x[c] for x in found], k) for c, k in enumerate((pa.string(), pa.binary(), pa.int64()))], ["lang", "phrase", "f"])
+            text = pa.array([pa.decompress(row["phrases"], row["size"], "zstd", asbytes=True)], pa.large_binary())
+            more.append(pa.table({"phrase": pc.split_pattern(text, "\n").flatten(), "f": unpacked(row["counts"], np.int64, row["n"])}))
+            n += row["n"]
+            if n >= HELD_PHRASES or i == len(sent):
+                total = pa.concat_tables([total, *more] if total else more).group_by("phrase").aggregate([("f", "sum")]).rename_columns({"f_sum": "f"})
+                more, n = [], 0
+        total = total.filter(pc.or_(pc.greater_equal(total["f"], least), pc.equal(pc.binary_length(total["phrase"]), 0)))
+        lang = pa.array([group.column("lang")[0].as_py()] * len(total), pa.string())
+        return pa.table({"lang": lang, "phrase": total["phrase"].cast(pa.binary()), "f": total["f"]})
 
     sent = docs.mapInArrow(count, "lang string, part long, n long, counts binary, size long, phrases binary")
     return sent.groupBy("lang", "part").applyInArrow(add_up, "lang string, phrase binary, f long").withColumn("phrase", F.col("phrase").cast("string"))
@@ -275,5 +339,8 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, to
     inner = phrases.where("n_words > 2").select("lang", "f", F.explode(F.array(
         F.expr("substring_index(phrase, ' ', n_words - 1)"), F.expr("substring(phrase, locate(' ', phrase) + 1)"))).alias("phrase"))
     kept = lowest.select("lang", "phrase", "x.*").join(inner.withColumnRenamed("f", "a"), ["lang", "phrase", "a"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return kept.withColumn("rank", rank).where(F.col("rank") <= top).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    part_of = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
+    first = kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part_of).orderBy(*order))).where(F.col("rank") <= top)
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
+    return ranked.where(F.col("rank") <= top).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -155,6 +155,20 @@ def test_summaries_keep_every_frequent_key():
     assert 0 < lost < least and frequent <= set(keys[counts + lost >= least].tolist())
 
 
+def test_summaries_are_merged_in_one_job(spark, docs, monkeypatch):
+    monkeypatch.setattr(collocations, "PARTITION_BYTES", 20_000)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # which would put so few rows into one partition
+    context = spark.sparkContext
+    context.setJobGroup("summaries", "merging")
+    try:
+        marks = collocations._survivors(docs.na.fill("und", ["lang"]).select("lang", "text"), 16, 5, None, 1, 1)
+        jobs = context.statusTracker().getJobIdsForGroup("summaries")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert marks.any() and len(jobs) == 1
+
+
 def test_collocations_without_rows(nothing):
     assert collocations.collocations(nothing).count() == 0
 
