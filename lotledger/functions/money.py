@@ -17,16 +17,29 @@ def is_finite(amount: Column) -> Column:
     return ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
 
 
+def _nearest_cents(amount: Column) -> Column:
+    """The amount in whole cents, as a DOUBLE: halves go away from zero.
+
+    Only an amount in the middle between two cents takes Spark's decimal rounding, which is many times slower.
+    """
+    cents = amount * F.lit(100)
+    near = F.rint(cents)
+    return F.when(F.abs(cents - near) < F.lit(0.5), near).otherwise(F.round(cents))
+
+
 def has_excess_decimals(amount: Column) -> Column:
     """True when the shortest decimal text of a finite amount has more than two decimals.
 
     The amount rounded to two decimals and read back as a double equals the
     amount exactly when a text with at most two decimals reads back to it.
-    Amounts too large for DECIMAL(38, 2) are whole numbers in practice and pass.
+    Amounts too large for DECIMAL(38, 2) are whole numbers in practice and pass. Below 1e13, doubles tell
+    cents apart well enough to round without decimals.
     """
     rounded = amount.try_cast("decimal(38,2)").cast("double")
-    return F.when(F.abs(amount) >= F.lit(1e35), F.lit(False)).otherwise(
-        F.coalesce(rounded != amount, F.lit(True))
+    return (
+        F.when(F.abs(amount) < F.lit(1e13), F.rint(amount * F.lit(100)) / F.lit(100.0) != amount)
+        .when(F.abs(amount) >= F.lit(1e35), F.lit(False))
+        .otherwise(F.coalesce(rounded != amount, F.lit(True)))
     )
 
 
@@ -38,7 +51,7 @@ def to_cents(amount: Column) -> Column:
     """
     too_large = is_finite(amount) & (F.abs(amount) >= F.lit(9.2e16))
     error = F.raise_error(F.concat(F.lit("amount too large for exact cents: "), amount.cast("string"))).cast("long")
-    return F.when(too_large, error).otherwise(F.round(amount * F.lit(100)).try_cast("long"))
+    return F.when(too_large, error).otherwise(_nearest_cents(amount).try_cast("long"))
 
 
 def cents_to_amount(cents: Column) -> Column:
