@@ -91,6 +91,13 @@ def test_daily_changes_lead_from_each_ledger_to_the_next(spark, made):
     assert any(r.change == "removed" and r.account_id == 1 and r.day == 2 for r in got)
 
 
+def test_daily_changes_compare_numbers_and_word_only_what_changed(spark, made):
+    lots, rows = made
+    changes = ledger_daily_changes(lots_df(spark, lots), spark.createDataFrame(rows, ARRIVAL_SCHEMA))
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()  # what comes last is printed first
+    assert 0 < plan.rindex("partially successful") < plan.index("Window [")
+
+
 def test_daily_changes_without_requests(spark, made):
     assert ledger_daily_changes(lots_df(spark, made[0]), spark.createDataFrame([], ARRIVAL_SCHEMA)).count() == 0
 
