@@ -82,7 +82,8 @@ def outcome_messages(spark, tables_dir) -> DataFrame:
 
 
 def ordered_ledger(spark, tables_dir) -> DataFrame:
-    return audit_ordered(_run(spark, tables_dir).assembled)
+    run = _run(spark, tables_dir)
+    return audit_ordered(run.movements.drop("batch"), run.worded)
 
 
 def leg_rows(spark, tables_dir) -> DataFrame:

@@ -17,6 +17,7 @@ executors without recomputing from the start, and each is computed once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -450,12 +451,17 @@ def ordered(df: DataFrame, keys: list, seq: str = "seq") -> DataFrame:
     return out.withColumn(seq, (F.col("_off") + local + 1).cast("long")).drop("_pid", "_mid", "_off")
 
 
-def audit_ordered(assembled: DataFrame) -> DataFrame:
-    """The ledger with ``seq``: legs and refusals by (account, request, lot), then untouched lots by (account, lot)."""
+def audit_ordered(rows: DataFrame, worded: Callable[..., DataFrame] | None = None) -> DataFrame:
+    """The ledger with ``seq``: legs and refusals by (account, request, lot), then untouched lots by (account, lot).
+
+    ``rows`` are an allocation's assembled ledger, or its movements with its ``worded``: numbers take less
+    room than texts while they are sorted and written.
+    """
     keys = [
         (F.col("row_kind") == UNTOUCHED).asc(),
         F.col("account_id").asc(),
         F.col("withdraw_order").asc_nulls_first(),
         F.col("balance_order").asc_nulls_first(),
     ]
-    return ordered(assembled, keys).select("seq", *LEDGER_COLUMNS)
+    sorted_rows = ordered(rows, keys)
+    return (worded(sorted_rows, "seq") if worded else sorted_rows).select("seq", *LEDGER_COLUMNS)

@@ -195,6 +195,13 @@ def test_sequence_is_gapless(spark):
     assert sorted(seqs) == list(range(1, len(seqs) + 1))
 
 
+def test_rows_are_put_in_order_before_they_get_texts(spark):
+    run = Allocation(*_combined(spark))
+    ledger = audit_ordered(run.movements, run.worded)
+    assert "validation_result" not in spark.read.parquet(*ledger.inputFiles()).columns
+    assert sorted(map(str, ledger.collect())) == sorted(map(str, audit_ordered(run.assembled).collect()))
+
+
 def test_double_mode_drifts_like_sequential_doubles(spark):
     lots = lots_df(spark, [(1, 1, 0.3, A)])
     reqs = requests_df(spark, [(1, 1, 0.1), (1, 2, 0.2)])
