@@ -51,7 +51,7 @@ def withdrawal_funding(alloc: Allocation) -> DataFrame:
 
 def admit_withdrawals(alloc: Allocation) -> DataFrame:
     adm = alloc.admission
-    return adm.join(alloc.requests.select(KEY, "withdraw_order", "withdraw_amount"), [KEY, "withdraw_order"]).select(
+    return adm.join(alloc.allocated[1].select(KEY, "withdraw_order", "withdraw_amount"), [KEY, "withdraw_order"]).select(
         KEY, "withdraw_order", "withdraw_amount", "accepted", _amount(alloc, F.col("spent_before")).alias("spent_before")
     )
 
@@ -111,7 +111,7 @@ def lot_status_report(alloc: Allocation) -> DataFrame:
 
 
 def account_statement(alloc: Allocation) -> DataFrame:
-    closing = alloc.closing.join(alloc.lots.select(KEY, "balance_order", "closed"), [KEY, "balance_order"])
+    closing = alloc.closing.join(alloc.allocated[0].select(KEY, "balance_order", "closed"), [KEY, "balance_order"])
     per_lot = closing.groupBy(KEY).agg(
         F.sum(F.when(~F.col("closed"), F.col("opening_raw"))).alias("_open_in"),
         F.sum(F.when(~is_closed_text(F.col("status")), F.col("closing_raw"))).alias("_open_out"),
@@ -162,7 +162,7 @@ def accepted_after_refusal(alloc: Allocation) -> DataFrame:
         ranked_ref.select(KEY, F.col("_n").alias("_refusals"), F.col("_ro").alias("last_refused_order")),
         [KEY, "_refusals"],
     )
-    return nearest.join(alloc.requests.select(KEY, "withdraw_order", "withdraw_amount"), [KEY, "withdraw_order"]).select(
+    return nearest.join(alloc.allocated[1].select(KEY, "withdraw_order", "withdraw_amount"), [KEY, "withdraw_order"]).select(
         KEY, "withdraw_order", "withdraw_amount", F.col("_refusals").alias("earlier_refusals"), "last_refused_order"
     )
 
@@ -204,7 +204,7 @@ def lot_exhaustion(alloc: Allocation) -> DataFrame:
         F.min("withdraw_order").alias("first_drawn_by"),
         F.count(F.lit(1)).alias("leg_count"),
     )
-    lots = alloc.lots.where(~F.col("closed")).select(
+    lots = alloc.allocated[0].where(~F.col("closed")).select(
         KEY, "balance_order", F.col("available_balance").alias("opening_balance")
     )
     return lots.join(per_lot.where(F.col("_last_after") == 0), [KEY, "balance_order"]).select(
@@ -219,7 +219,7 @@ def request_outcomes(alloc: Allocation) -> DataFrame:
         F.max("balance_order").alias("last_lot"),
         F.sum("drawn").alias("_drawn"),
     )
-    reqs = alloc.requests.select(KEY, "withdraw_order", "batch_id", "received_at", "withdraw_amount")
+    reqs = alloc.allocated[1].select(KEY, "withdraw_order", "batch_id", "received_at", "withdraw_amount")
     return (
         reqs.join(alloc.admission.select(KEY, "withdraw_order", "accepted"), [KEY, "withdraw_order"])
         .join(per_req, [KEY, "withdraw_order"], "left")
@@ -244,7 +244,7 @@ def refusal_shortfalls(alloc: Allocation) -> DataFrame:
     at_hand is the account's open capacity less what earlier accepted requests took. A credit that
     found no open lot reached none: every lot is closed from then on, so at_hand is 0 after it.
     """
-    capacity = alloc.lots.where(~F.col("closed")).groupBy(KEY).agg(F.sum("amount_c").alias("_capacity"))
+    capacity = alloc.allocated[0].where(~F.col("closed")).groupBy(KEY).agg(F.sum("amount_c").alias("_capacity"))
     lost_credits = alloc.admission.where(F.col("accepted") & (F.col("amount") < 0)).join(
         alloc.legs.where(F.col("amount") < 0).select(KEY, "withdraw_order"), [KEY, "withdraw_order"], "left_anti"
     )

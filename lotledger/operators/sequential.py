@@ -237,8 +237,8 @@ def _walk_stream(batches: Iterator[pd.DataFrame], exact: bool) -> Iterator[pd.Da
     yield rows.taken()
 
 
-def sorted_by_account(lots: DataFrame, requests: DataFrame, amount: str) -> DataFrame:
-    """Lots (kind 0) and requests (kind 1) as one table: hash-partitioned by account, in processing order within it."""
+def by_account(lots: DataFrame, requests: DataFrame, amount: str) -> DataFrame:
+    """Lots (kind 0) and requests (kind 1) as one table, hash-partitioned by account."""
     rows = lots.select(
         "account_id",
         F.lit(0).alias("kind"),
@@ -256,7 +256,7 @@ def sorted_by_account(lots: DataFrame, requests: DataFrame, amount: str) -> Data
             F.lit(False).alias("closed"),
         )
     )
-    return rows.repartition("account_id").sortWithinPartitions("account_id", "kind", "batch", "order")
+    return rows.repartition("account_id")
 
 
 def sequential_walk(lots: DataFrame, requests: DataFrame, exact: bool = True) -> DataFrame:
@@ -270,5 +270,6 @@ def sequential_walk(lots: DataFrame, requests: DataFrame, exact: bool = True) ->
     there is no per-account serialization cost. Returns ledger rows and 'admit'
     rows in :func:`walk_schema`.
     """
-    ordered = sorted_by_account(lots, requests, "long" if exact else "double")
+    rows = by_account(lots, requests, "long" if exact else "double")
+    ordered = rows.sortWithinPartitions("account_id", "kind", "batch", "order")
     return ordered.mapInPandas(lambda it: _walk_stream(it, exact), walk_schema(exact))

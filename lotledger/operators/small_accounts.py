@@ -1,11 +1,13 @@
 """Allocation of accounts that fit in one task, many accounts at a time.
 
-Rows come hash-partitioned by account and sorted, so each account is read once. The accounts of a
+Rows come hash-partitioned and sorted by account, so each account is read once. Spark sorts by a single
+number far faster than by several columns; the order within accounts is made here. The accounts of a
 frame are laid end to end on one money line: account after account, its open lots in order. An
 accepted request covers a stretch of its account's part of that line, and has a leg on every lot that
 the stretch touches. Admission runs in the rounds that :mod:`lotledger.operators.admission` describes,
 for all accounts of the frame at once. Accounts with an open lot or a request of zero or below are walked
-one by one instead.
+one by one instead. Rows that nothing has checked before are checked here, as all rows of an account are
+at hand: it is left out whole if one of them breaks an input rule.
 """
 
 from __future__ import annotations
@@ -14,15 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lotledger.functions.messages import FINAL, PARTIAL, UNTOUCHED
-from lotledger.operators.sequential import ADMIT, _walk_stream, sorted_by_account, walk_schema
+from lotledger.operators.sequential import ADMIT, _walk_stream, by_account, walk_schema
 
 FRAME_ROWS = 50_000  # rows gathered before their accounts are allocated
+QUARANTINED = "quarantined"
 LINE_END = 2.0**62  # more cents than this don't go on one line
 
-_KINDS = pa.array([ADMIT, PARTIAL, FINAL, UNTOUCHED])
+_KINDS = pa.array([ADMIT, PARTIAL, FINAL, UNTOUCHED, QUARANTINED])
 _SCHEMA = pa.schema([
     (f.name, {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_()}[f.dataType.simpleString()])
     for f in walk_schema(True).fields
@@ -62,6 +66,30 @@ def _walked(frame: pa.Table) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pandas(rows, schema=_SCHEMA, preserve_index=False)
 
 
+def _in_processing_order(frame: pa.Table) -> pa.Table:
+    """Sorted by (account, kind, batch, order)."""
+    keys = [frame[name].fill_null(0).to_numpy() for name in ("order", "batch", "kind", "account_id")]
+    return frame.take(pa.array(np.lexsort(keys)))
+
+
+def _faulty(frame: pa.Table) -> np.ndarray:
+    """Accounts with a row that has no order or amount, or with two lots or two requests of the same order."""
+    account, kind, order = (frame[name].fill_null(0).to_numpy() for name in ("account_id", "kind", "order"))
+    faulty = pc.or_(pc.is_null(frame["order"]), pc.is_null(frame["amount"])).to_numpy().copy()
+    faulty[1:] |= (np.diff(account) == 0) & (np.diff(kind) == 0) & (np.diff(order) == 0)
+    return np.unique(account[faulty])
+
+
+def _checked(frame: pa.Table) -> Iterator[pa.RecordBatch]:
+    """As :func:`_allocated`, with a 'quarantined' row instead for each account that breaks an input rule."""
+    faulty = _faulty(frame)
+    if len(faulty):
+        yield _rows(4, len(faulty), account_id=faulty)
+        frame = frame.filter(pa.array(~np.isin(frame["account_id"].to_numpy(), faulty)))
+    if len(frame):
+        yield from _allocated(frame)
+
+
 def _allocated(frame: pa.Table) -> Iterator[pa.RecordBatch]:
     """The decisions, legs and untouched lots of whole accounts, sorted by (account, kind, batch, order)."""
     irregular = np.isin(frame["account_id"].to_numpy(), _irregular(frame))
@@ -119,7 +147,10 @@ def _allocated_regular(frame: pa.Table) -> Iterator[pa.RecordBatch]:
                 before=cents[untouched], after=cents[untouched], amount=cents[untouched])
 
 
-def _stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stream(batches: Iterator[pa.RecordBatch], check: bool = False) -> Iterator[pa.RecordBatch]:
+    def allocated(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        return (_checked if check else _allocated)(_in_processing_order(rows))
+
     held, n = [], 0
     for batch in batches:
         held.append(batch)
@@ -130,17 +161,19 @@ def _stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accounts = frame["account_id"].to_numpy()
         whole = int(np.searchsorted(accounts, accounts[-1], "left"))  # the last account may go on
         if whole:
-            yield from _allocated(frame.slice(0, whole))
+            yield from allocated(frame.slice(0, whole))
         held = frame.slice(whole).to_batches()
         n -= whole
     if n:
-        yield from _allocated(pa.Table.from_batches(held))
+        yield from allocated(pa.Table.from_batches(held))
 
 
-def allocate_small(lots: DataFrame, requests: DataFrame) -> DataFrame:
+def allocate_small(lots: DataFrame, requests: DataFrame, check: bool = False) -> DataFrame:
     """Allocate accounts, each of which a task can hold.
 
     Inputs and rows are those of :func:`lotledger.operators.sequential.sequential_walk` in exact mode; a
-    refusal is only an 'admit' row that isn't accepted.
+    refusal is only an 'admit' row that isn't accepted. With ``check``, an account with a repeated key or a
+    row without order or amount only gets a 'quarantined' row; its requests must all be of one batch.
     """
-    return sorted_by_account(lots, requests, "long").mapInArrow(_stream, walk_schema(True))
+    rows = by_account(lots, requests, "long").sortWithinPartitions("account_id")
+    return rows.mapInArrow(lambda batches: _stream(batches, check), walk_schema(True))

@@ -3,8 +3,8 @@
 Accounts never interact, so every step is keyed by account. The run:
 
 1. quarantines accounts that break an input rule (they are left out whole);
-2. routes each clean account: those with few rows are allocated in one pass,
-   many at a time. Large ones go through the set-based admission and the
+2. routes each clean account: those with few rows are checked and allocated in
+   one pass, many at a time. Large ones go through the set-based admission and the
    money-line sweep, which spread one account over many tasks, unless they are
    *irregular* (an open lot or a request of zero or below): these and every
    account in double-precision mode go through the per-account walk;
@@ -32,13 +32,13 @@ from lotledger.operators.allocation import allocate_legs, lot_positions, request
 from lotledger.operators.running import order_block
 from lotledger.operators.conform import select_lots, select_requests
 from lotledger.operators.sequential import ADMIT, sequential_walk
-from lotledger.operators.small_accounts import allocate_small
-from lotledger.operators.validation import account_summary, clean_rows
+from lotledger.operators.small_accounts import QUARANTINED, allocate_small
+from lotledger.operators.validation import account_summary, clean_rows, row_is_bad
 from lotledger.session import materialize
 
 KEY = "account_id"
 REGULAR = "regular"
-SPREAD = "large AND NOT irregular"  # accounts whose rows are spread over blocks
+SPREAD = "NOT irregular"  # large accounts whose rows are spread over blocks
 LEDGER_COLUMNS = ["account_id", "balance_order", "initial_balance", "available_balance", "status", "validation_result"]
 
 
@@ -130,24 +130,74 @@ class Allocation:
         )
 
     @cached_property
-    def _inputs(self) -> tuple[DataFrame, DataFrame]:
-        # Written once; every later step reads these two tables instead of re-deriving them from the sources.
+    def _typed(self) -> tuple[DataFrame, DataFrame]:
+        """Lots and requests of all non-null accounts, with amount_c and (lots) closed."""
         lots = self.raw_lots.where(F.col(KEY).isNotNull()).select(
             "*",
             (to_cents(F.col("available_balance")) if self.exact else F.lit(None).cast("long")).alias("amount_c"),
             is_closed_text(F.col("status")).alias("closed"),
         )
         reqs = self.raw_requests.withColumn(KEY, F.col(KEY).cast("long")).where(F.col(KEY).isNotNull())
-        reqs = reqs.withColumn(
+        return lots, reqs.withColumn(
             "amount_c", to_cents(F.col("withdraw_amount")) if self.exact else F.lit(None).cast("long")
         )
+
+    @cached_property
+    def _inputs(self) -> tuple[DataFrame, DataFrame]:
+        # Written once; every later step reads these two tables instead of re-deriving them from the sources.
+        lots, reqs = self._typed
         left_out = self._flagged.where("quarantined") if self._quarantine is None else self._quarantine
         return materialize(clean_rows(lots, left_out)), materialize(clean_rows(reqs, left_out))
 
+    @property
+    def _one_pass(self) -> bool:
+        """Whether small accounts are checked where they are allocated, so that no step before has to bring their rows together."""
+        return self.exact and self._quarantine is None and not self.by_batch
+
+    @cached_property
+    def _large_checked(self) -> DataFrame:
+        """account_id, quarantined and irregular of each account with more rows than one task should hold."""
+        lots, reqs = self.raw_lots, self.raw_requests
+        counted = lots.select(KEY).unionByName(reqs.select(KEY)).where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("n_rows"))
+        # At most one large account for each order_block rows of input.
+        large = F.broadcast(materialize(counted.where(F.col("n_rows") > self.tuning.order_block).select(KEY)))
+        summary = account_summary(lots.join(large, KEY, "left_semi"), reqs.join(large, KEY, "left_semi"))
+        return materialize(summary.select(KEY, "quarantined", "irregular"))
+
+    @cached_property
+    def _large_rows(self) -> tuple[DataFrame, DataFrame]:
+        """Clean lots and requests of large accounts, with irregular."""
+        if not self._one_pass:
+            return self.lots.where("large"), self.requests.where("large")
+        clean = F.broadcast(self._large_checked.where("NOT quarantined").select(KEY, "irregular"))
+        lots, reqs = self._typed
+        return materialize(lots.join(clean, KEY)), materialize(reqs.join(clean, KEY))
+
+    @cached_property
+    def left_out(self) -> DataFrame:
+        """account_id of the quarantined accounts, as the allocation has found them; :attr:`quarantine` counts their faults."""
+        if not self._one_pass:
+            return self.quarantine.select(KEY)
+        small = self._walk.where(F.col("row_kind") == QUARANTINED).select(KEY)
+        return materialize(small.unionByName(self._large_checked.where("quarantined").select(KEY)))
+
+    @cached_property
+    def allocated(self) -> tuple[DataFrame, DataFrame]:
+        """Clean lots and requests, as :attr:`lots` and :attr:`requests` have them, for reports that also read the allocation.
+
+        The allocation has found the accounts to leave out by then, so they are not looked for again.
+        """
+        if not self._one_pass:
+            return self.lots, self.requests
+        lots, reqs = self._typed
+        return clean_rows(lots, self.left_out), clean_rows(reqs, self.left_out)
+
     @cached_property
     def _large(self) -> DataFrame:
         """Accounts with more rows than one task should hold, and whether they are irregular."""
         width = self.tuning.order_block
+        if self._one_pass:
+            return self._large_checked.where(~F.col("quarantined")).select(KEY, "irregular")
         if self._quarantine is None:
             return self._flagged.where(~F.col("quarantined")).select(KEY, "irregular")
         lots, reqs = self._inputs
@@ -164,14 +214,18 @@ class Allocation:
 
     @cached_property
     def irregular_accounts(self) -> DataFrame:
-        """account_id of each account with an open lot or a request of zero or below; in double mode, of all."""
-        lots, reqs = self._inputs
+        """account_id of each account with an open lot or a request of zero or below, quarantined or not; in double mode, of all."""
+        lots, reqs = self._typed if self._one_pass else self._inputs
         if self.exact:
             lots, reqs = lots.where(_below_lot()), reqs.where(_below_request())
         return lots.select(KEY).unionByName(reqs.select(KEY)).distinct()
 
-    def _of(self, rows: DataFrame, which: str) -> DataFrame:
-        return rows.join(self.irregular_accounts, KEY, "left_anti") if which == REGULAR else rows.where(which)
+    def _of(self, which: str) -> tuple[DataFrame, DataFrame]:
+        """Lots and requests of all regular accounts, or of the large ones among them."""
+        if which == SPREAD:
+            lots, reqs = self._large_rows
+            return lots.where(SPREAD), reqs.where(SPREAD)
+        return tuple(rows.join(self.irregular_accounts, KEY, "left_anti") for rows in (self.lots, self.requests))
 
     @cached_property
     def _any_spread(self) -> bool:
@@ -187,27 +241,36 @@ class Allocation:
             amount_l, amount_r = F.col("available_balance"), F.col("withdraw_amount")
         batch = F.col("batch_id").cast("long") if self.by_batch else F.lit(0).cast("long")
 
-        def rows(which: str) -> tuple[DataFrame, DataFrame]:
+        def rows(lots: DataFrame, reqs: DataFrame) -> tuple[DataFrame, DataFrame]:
             return (
-                self.lots.where(which).select(KEY, "balance_order", amount_l.alias("amount"), "closed"),
-                self.requests.where(which).select(KEY, "withdraw_order", amount_r.alias("amount"), batch.alias("batch")),
+                lots.select(KEY, "balance_order", amount_l.alias("amount"), "closed"),
+                reqs.select(KEY, "withdraw_order", amount_r.alias("amount"), batch.alias("batch")),
             )
 
         if not self.exact:
-            return materialize(sequential_walk(*rows("true"), exact=False))
-        walked = allocate_small(*rows("NOT large"))
+            return materialize(sequential_walk(*rows(self.lots, self.requests), exact=False))
+        if self._one_pass:
+            large = F.broadcast(self._large_checked.select(KEY))
+            lots, reqs = (r.join(large, KEY, "left_anti") for r in self._typed)
+            # Rows that break a rule lose their amount, which is how the allocation knows them.
+            lots = lots.withColumn("amount_c", F.when(~row_is_bad("balance_order", "available_balance"), F.col("amount_c")))
+            reqs = reqs.withColumn("amount_c", F.when(~row_is_bad("withdraw_order", "withdraw_amount"), F.col("amount_c")))
+            walked = allocate_small(*rows(lots, reqs), check=True)
+        else:
+            walked = allocate_small(*rows(self.lots.where("NOT large"), self.requests.where("NOT large")))
         if not self._large.where("irregular").isEmpty():
-            walked = walked.unionByName(sequential_walk(*rows("large AND irregular")))
+            walked = walked.unionByName(sequential_walk(*rows(*(r.where("irregular") for r in self._large_rows))))
         return materialize(walked)
 
     def _undecided(self, which: str) -> tuple[DataFrame, DataFrame]:
         """Requests of some regular accounts in processing order, and the capacity of each account."""
-        reqs = self._of(self.requests, which).select(
+        lots, reqs = self._of(which)
+        reqs = reqs.select(
             KEY, "withdraw_order", self._seq_and_block()[0].alias("seq"), F.col("amount_c").alias("cents"),
             *(["batch_id"] if self.by_batch else []),
         )
         capacity = (
-            self._of(self.lots, which).where(~F.col("closed"))
+            lots.where(~F.col("closed"))
             .groupBy(KEY)
             .agg(F.sum("amount_c").alias("capacity"))
         )
@@ -218,7 +281,7 @@ class Allocation:
         reqs, capacity = self._undecided(REGULAR)
         per_account = reqs.groupBy(KEY).agg(F.count(F.lit(1)).alias("request_rows"))
         blocks = reqs.select(KEY, self._block_of_seq().alias("block")).distinct().groupBy(KEY).agg(F.count(F.lit(1)).alias("blocks"))
-        lots = self._of(self.lots, REGULAR).where(~F.col("closed")).groupBy(KEY).agg(F.count(F.lit(1)).alias("lot_rows"))
+        lots = self._of(REGULAR)[0].where(~F.col("closed")).groupBy(KEY).agg(F.count(F.lit(1)).alias("lot_rows"))
         rounds = admission_profile(reqs, capacity, self._block_of_seq(), self.levels)
         return rounds.join(per_account, KEY).join(blocks, KEY).join(lots, KEY, "left").select(
             KEY, "round", "request_rows", F.coalesce("lot_rows", F.lit(0)).cast("long").alias("lot_rows"), "blocks", "contested"
@@ -242,7 +305,8 @@ class Allocation:
         that are not large fit in one task anyway.
         """
         t = self.tuning
-        lots = self.lots.where("large").groupBy(KEY).agg(
+        lots, reqs = self._large_rows
+        lots = lots.groupBy(KEY).agg(
             F.least(
                 F.count(F.lit(1)),
                 (F.max("balance_order") - F.min("balance_order")) / F.lit(t.order_block) + 1,
@@ -251,7 +315,7 @@ class Allocation:
              / F.lit(t.money_block) + 1).alias("money_blocks"),
         ).agg(F.max("lot_blocks").alias("lot_blocks"), F.max("money_blocks").alias("money_blocks"))
         span = (F.max("withdraw_order") - F.min("withdraw_order")) / F.lit(t.order_block) + 1
-        reqs = self.requests.where("large").groupBy(KEY).agg(
+        reqs = reqs.groupBy(KEY).agg(
             (F.count(F.lit(1)) if self.by_batch else F.least(F.count(F.lit(1)), span)).alias("req_blocks")
         ).agg(F.max("req_blocks").alias("req_blocks"))
         row = lots.crossJoin(reqs).first()
@@ -272,7 +336,7 @@ class Allocation:
         return self._placed_lots(REGULAR)
 
     def _placed_lots(self, which: str) -> DataFrame:
-        open_lots = self._of(self.lots, which).where(~F.col("closed")).select(KEY, "balance_order", F.col("amount_c").alias("cents"))
+        open_lots = self._of(which)[0].where(~F.col("closed")).select(KEY, "balance_order", F.col("amount_c").alias("cents"))
         return lot_positions(open_lots, self.tuning.order_block, self.levels)
 
     @cached_property
@@ -337,7 +401,7 @@ class Allocation:
             return walk
         # In a regular account every leg moves its lot, so untouched means no leg.
         reg = (
-            self.lots.where(SPREAD).join(self._spread_legs.select(KEY, "balance_order").distinct(), [KEY, "balance_order"], "left_anti")
+            self._of(SPREAD)[0].join(self._spread_legs.select(KEY, "balance_order").distinct(), [KEY, "balance_order"], "left_anti")
             .select(KEY, "balance_order", F.col("amount_c").alias("amount"))
         )
         return reg.unionByName(walk)
@@ -411,7 +475,7 @@ class Allocation:
             F.count(F.lit(1)).alias("leg_count"),
         )
         opening = F.col("amount_c") if self.exact else F.col("available_balance")
-        lots = self.lots.select(KEY, "balance_order", "status", opening.alias("opening_raw"))
+        lots = self.allocated[0].select(KEY, "balance_order", "status", opening.alias("opening_raw"))
         joined = lots.join(per_lot, [KEY, "balance_order"], "left")
         closing_raw = F.coalesce(F.col("closing_raw"), F.col("opening_raw"))
         return joined.select(

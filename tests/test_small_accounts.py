@@ -46,3 +46,23 @@ def test_accounts_with_amounts_of_zero_or_below_are_walked():
     rows.loc[some & (rows.order % 4 == 2), "amount"] = 0
     got = [batch.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get) for batch in small_accounts._stream(iter(pa.Table.from_pandas(rows, preserve_index=False).to_batches()))]
     assert bag(got) == bag(list(sequential._walk_stream(iter([rows]), exact=True)))
+
+
+def test_accounts_that_break_an_input_rule_are_left_out_whole():
+    rows = regular_accounts(400).astype({"order": "Int64", "amount": "Int64"})
+    rows["batch"] = 0
+    at = {account: own.index for account, own in rows.groupby("account_id") if (own.kind == 1).sum() > 2}
+    no_amount, no_order, repeated = list(at)[:3]
+    rows.loc[at[no_amount][-1], "amount"] = None
+    rows.loc[at[no_order][-1], "order"] = None
+    rows.loc[at[repeated][-1], "order"] -= 1
+    rows = rows.sort_values("account_id", kind="stable")
+    faulty = rows.account_id.isin([no_amount, no_order, repeated])
+    batches = pa.Table.from_pandas(rows, preserve_index=False).to_batches(max_chunksize=7)
+    got = pd.concat(
+        [batch.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get) for batch in small_accounts._stream(iter(batches), check=True)]
+    )
+    left_out = got.row_kind == small_accounts.QUARANTINED
+    assert sorted(got.account_id[left_out]) == [no_amount, no_order, repeated]
+    clean = rows[~faulty].astype({"order": "int64", "amount": "int64"})
+    assert bag([got[~left_out]]) == bag(list(sequential._walk_stream(iter([clean]), exact=True)))
