@@ -275,17 +275,17 @@ def accounts_without_open_lots(alloc: Allocation) -> DataFrame:
 
 def ledger_totals(alloc: Allocation) -> DataFrame:
     """One row of run-wide figures; every part is a global aggregate with map-side combine."""
-    kinds = alloc.assembled.groupBy().agg(
+    drawn_c = F.col("drawn") if alloc.exact else F.round(F.col("drawn") * 100)
+    kinds = alloc.movements.groupBy().agg(
         F.count(F.when(F.col("row_kind") == FINAL, 1)).alias("final_legs"),
         F.count(F.when(F.col("row_kind") == PARTIAL, 1)).alias("partial_legs"),
         F.count(F.when(F.col("row_kind") == REFUSAL, 1)).alias("refusals"),
         F.count(F.when(F.col("row_kind") == UNTOUCHED, 1)).alias("untouched"),
+        F.coalesce(F.sum(drawn_c), F.lit(0)).cast("long").alias("drawn_cents"),  # only legs draw money
     )
     accepted = alloc.admission.groupBy().agg(F.count(F.when(F.col("accepted"), 1)).alias("accepted"))
-    closed = alloc.lots.groupBy().agg(F.count(F.when(F.col("closed"), 1)).alias("lots_closed_on_input"))
-    drawn_c = F.col("drawn") if alloc.exact else F.round(F.col("drawn") * 100)
-    drawn = alloc.legs.groupBy().agg(F.coalesce(F.sum(drawn_c), F.lit(0)).cast("long").alias("drawn_cents"))
-    out = kinds.crossJoin(accepted).crossJoin(closed).crossJoin(drawn)
+    closed = alloc.allocated[0].groupBy().agg(F.count(F.when(F.col("closed"), 1)).alias("lots_closed_on_input"))
+    out = kinds.crossJoin(accepted).crossJoin(closed)
     return out.select(
         F.col("final_legs").cast("long"),
         F.col("partial_legs").cast("long"),
