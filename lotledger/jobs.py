@@ -198,7 +198,7 @@ def status_text_profile(spark, tables_dir) -> DataFrame:
 def arithmetic_drift_report(spark, tables_dir) -> DataFrame:
     exact = _run(spark, tables_dir)
     double = Allocation(
-        read_lots(spark, tables_dir), read_requests(spark, tables_dir), exact=False, quarantine=exact.quarantine
+        read_lots(spark, tables_dir), read_requests(spark, tables_dir), exact=False, quarantine=exact.left_out
     )
     return reports.arithmetic_drift_report(exact, double)
 
