@@ -120,3 +120,15 @@ def test_amounts_beyond_exact_cents_are_an_error(spark):
     alloc = Allocation(lots_df(spark, [(1, 1, 1e17, "AVAILABLE")]), requests_df(spark, [(1, 1, 5.0)]))
     with pytest.raises(Exception, match="too large for exact cents"):
         alloc.assembled.collect()
+
+
+def test_the_allocation_leaves_out_the_quarantined_accounts(spark):
+    lots, reqs = _random_accounts(6, 40, True)
+    lots += [(4, None, 1.0, None), (41, 1, 50.0, None), (42, 1, 50.0, None)]
+    reqs += [(3, 99, 0.001), (5, 99, 1.0), (5, 99, 2.0), (41, 5, 1.0)]
+    reqs += [(account, order, 1.0) for account in (41, 42) for order in range(80)]  # two large accounts
+    alloc = Allocation(lots_df(spark, lots), requests_df(spark, reqs), tuning=Tuning(order_block=64))
+    assert {r.account_id for r in alloc.left_out.collect()} == {r.account_id for r in alloc.quarantine.collect()} == {3, 4, 5, 41}
+    for allocated, clean in zip(alloc.allocated, (alloc.lots, alloc.requests), strict=True):
+        columns = allocated.columns
+        assert bag(allocated.collect()) == bag(clean.select(*columns).collect())
